@@ -1,0 +1,16 @@
+"""Broadcast only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int) -> DataFrame:
+    """Return ``broadcast(dim)`` when it holds at most ``max_rows`` rows,
+    else ``dim`` unchanged so the planner shuffles both sides.
+
+    The check is one small bounded job (it stops counting past the bound).
+    """
+    rows = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if rows <= max_rows else dim
