@@ -10,11 +10,11 @@ session's checkpoint folder and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from matchframe.functions import keys
 from matchframe.operators import clean as clean_ops
-from matchframe.operators import features, matches, reports, stats
+from matchframe.operators import (
+    cache, features, limiters, matches, reports, request_log, requests, search, stats,
+)
 from matchframe.plans import pipeline
 from matchframe.sources import tables
 
@@ -177,6 +177,130 @@ def player_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.player_stats(mt.model, mt.players)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in (
-    "DataFrame", "SparkSession", "F", "annotations", "keys", "clean_ops", "features", "matches",
-    "reports", "stats", "pipeline", "tables")]
+# ---------------------------------------------------------------- requests
+
+
+
+def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return requests.parse_api_requests(tables.read_api_requests(spark, tables_dir))
+
+
+def parse_api_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every API call with its JSON body parsed into typed request fields."""
+    return _parsed(spark, tables_dir)
+
+
+def validate_player_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every requested name checked with the web form's rule."""
+    return requests.validate_player_names(_parsed(spark, tables_dir))
+
+
+def format_player_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every requested name formatted as the web form sends it."""
+    return requests.format_player_names(_parsed(spark, tables_dir))
+
+
+def resolve_player(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested names resolved to player ids."""
+    players = pipeline.model_tables(spark, tables_dir).players
+    return requests.resolve_player(_parsed(spark, tables_dir), players)
+
+
+def resolve_surface(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested court surfaces resolved to surface ids."""
+    return requests.resolve_surface(_parsed(spark, tables_dir))
+
+
+def head_to_head_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request-time head-to-head of every resolved prediction request."""
+    mt = pipeline.model_tables(spark, tables_dir)
+    return requests.head_to_head_pair(_parsed(spark, tables_dir), mt.players, mt.model)
+
+
+def matchup_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model rows between the two players of every resolved prediction request."""
+    mt = pipeline.model_tables(spark, tables_dir)
+    return requests.matchup_history(_parsed(spark, tables_dir), mt.players, mt.model)
+
+
+def answer_stats_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The API's answer to every logged player-stats request."""
+    mt = pipeline.model_tables(spark, tables_dir)
+    by_id = stats.player_stats_by_id(mt.model, mt.players)
+    return requests.answer_stats_requests(_parsed(spark, tables_dir), mt.players, by_id)
+
+
+def suggest_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The web app's five suggestions for every typed search term."""
+    players = pipeline.model_tables(spark, tables_dir).players
+    return search.suggest_players(tables.read_player_searches(spark, tables_dir), players)
+
+
+def top_searched_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most suggested players of every week."""
+    players = pipeline.model_tables(spark, tables_dir).players
+    searches = tables.read_player_searches(spark, tables_dir)
+    return search.top_searched_players(searches, search.suggest_players(searches, players))
+
+
+def write_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log records of proxied requests, written as day-partitioned gzip JSON
+    lines and read back."""
+    from matchframe.session import scratch_path
+    from matchframe.sources import log_store
+    path = scratch_path(spark, "request_log")
+    log_store.write_log(request_log.log_records(tables.read_api_requests(spark, tables_dir)), path)
+    return log_store.read_log(spark, path)
+
+
+RETENTION_AS_OF = "2026-03-31"
+
+
+def retain_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log records of the last 14 days as of 2026-03-31, copied into a new
+    log table without the expired day folders."""
+    import datetime
+    from matchframe.session import scratch_path
+    from matchframe.sources import log_store
+    path = scratch_path(spark, "request_log")
+    log_store.write_log(request_log.log_records(tables.read_api_requests(spark, tables_dir)), path)
+    kept = scratch_path(spark, "request_log_retained")
+    log_store.retain_log(spark, path, kept, datetime.date.fromisoformat(RETENTION_AS_OF))
+    return log_store.read_log(spark, kept).select("request_id", "log_date")
+
+
+def daily_endpoint_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, errors, timeouts and mean response time per day and endpoint."""
+    return request_log.daily_endpoint_summary(
+        request_log.log_records(tables.read_api_requests(spark, tables_dir)))
+
+
+def endpoint_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and p95 response time per day and endpoint."""
+    return request_log.endpoint_latency_quantiles(
+        request_log.log_records(tables.read_api_requests(spark, tables_dir)))
+
+
+def daily_distinct_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct clients and browsers per day."""
+    return request_log.daily_distinct_clients(tables.read_api_requests(spark, tables_dir))
+
+
+def reuse_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Browser requests the answer cache would have served, and from which request."""
+    return cache.reuse_answers(tables.read_api_requests(spark, tables_dir))
+
+
+def admit_ttl_counter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Admission by the proxy's per-client, per-path expiring counter."""
+    return limiters.admit_ttl_counter(tables.read_api_requests(spark, tables_dir))
+
+
+def admit_sliding_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Admission by the browser's per-endpoint sliding-window limiter."""
+    return limiters.admit_sliding_log(tables.read_api_requests(spark, tables_dir))
+
+
+def limiter_rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and rejections by each limiter per client and day."""
+    return limiters.limiter_rejection_summary(tables.read_api_requests(spark, tables_dir))
