@@ -304,3 +304,90 @@ def admit_sliding_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def limiter_rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests and rejections by each limiter per client and day."""
     return limiters.limiter_rejection_summary(tables.read_api_requests(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- pages and ingestion
+
+
+def _menu_url(archive_pages: DataFrame) -> str:
+    """The tour menu: the first fetched page that is not an archive page."""
+    from pyspark.sql import functions as F
+    row = (archive_pages.filter(~F.col("url").endswith("/archive/"))
+           .orderBy("page_seq").select("url").first())
+    return row["url"] if row else ""
+
+
+def filter_result_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fetched result page with the reason it was rejected (null when accepted)."""
+    from matchframe.sources import pages
+    return pages.page_verdicts(pages.parse_result_pages(tables.read_result_pages(spark, tables_dir)))
+
+
+def extract_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One raw match row per match element of every accepted result page."""
+    from matchframe.sources import pages
+    return pages.page_matches(pages.parse_result_pages(tables.read_result_pages(spark, tables_dir)))
+
+
+def discover_archive_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tournament archive links of the tour menu page, in menu order."""
+    from matchframe.sources import pages
+    archive_pages = tables.read_archive_pages(spark, tables_dir)
+    return pages.discover_archive_links(archive_pages, _menu_url(archive_pages))
+
+
+def discover_season_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Season result links of every tournament archive page."""
+    from matchframe.sources import pages
+    return pages.discover_season_links(tables.read_archive_pages(spark, tables_dir))
+
+
+def limit_crawl_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The crawl scope: first 20 tournaments of the menu, first 3 seasons each."""
+    from matchframe.sources import pages
+    archive_pages = tables.read_archive_pages(spark, tables_dir)
+    links = pages.discover_archive_links(archive_pages, _menu_url(archive_pages))
+    return pages.limit_crawl_scope(links, archive_pages, pages.discover_season_links(archive_pages))
+
+
+def _seeded_store(spark: SparkSession, tables_dir: str):
+    from matchframe.plans import ingest
+    from matchframe.session import scratch_path
+    root = scratch_path(spark, "match_store")
+    raw = tables.read_raw_matches(spark, tables_dir)
+    ingest.seed_store_from_raw(spark, raw, f"{root}/matches", f"{root}/quarantine")
+    return root, ingest.next_seq_base(raw)
+
+
+def ingest_result_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matches appended to the stored history from the fetched result pages."""
+    from matchframe.plans import ingest
+    root, base = _seeded_store(spark, tables_dir)
+    result = ingest.ingest_result_pages(spark, tables.read_result_pages(spark, tables_dir),
+                                        f"{root}/matches", f"{root}/quarantine", base)
+    return result.appended
+
+
+def refresh_player_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full refresh: ingest the fetched pages into the stored history, rewrite
+    the clean, players and model tables together, and report every player's
+    statistics from the stored tables."""
+    from matchframe.plans import ingest, serving
+    from matchframe.sources import store
+    root, base = _seeded_store(spark, tables_dir)
+    ingest.ingest_result_pages(spark, tables.read_result_pages(spark, tables_dir),
+                               f"{root}/matches", f"{root}/quarantine", base)
+    history = store.read_match_store(spark, f"{root}/matches")
+    release = serving.publish_model_tables(
+        spark, history, tables.read_surface_lookup(spark, tables_dir), f"{root}/release")
+    return stats.player_stats(release.model, release.players)
+
+
+def read_model_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exported players table as the web app loads it."""
+    from matchframe.plans import serving
+    from matchframe.sources import store
+    from matchframe.session import scratch_path
+    path = scratch_path(spark, "players")
+    store.write_players(pipeline.model_tables(spark, tables_dir).players, path)
+    return serving.web_players(store.read_players(spark, path))
