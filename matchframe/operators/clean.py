@@ -97,12 +97,40 @@ def enrich_surface(df: DataFrame, lookup: DataFrame, max_broadcast_rows: int = 1
     return df.join(dim, "event_name", "left")
 
 
-def clean_matches(matches: DataFrame, lookup: DataFrame, cutoff: int = DEFAULT_MIN_YEAR) -> DataFrame:
+def title_dimension(history: DataFrame, lookup: DataFrame, cutoff: int = DEFAULT_MIN_YEAR,
+                    max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Per title: whether it is kept, its event name and court surface.
+
+    Every cleaning rule above the row level depends on the title alone, plus
+    the set of event names of the titles that survive. One aggregation over
+    the history gives each title's flags (a row with an incomplete date, a
+    row from the cutoff season on); names and surfaces are then assigned on
+    this small table instead of on every match row.
+    """
+    completed = keys.complete_match_date(F.col("event_id"), F.col("match_date"))
+    flags = (history.groupBy("event_id").agg(
+        F.max((~keys.is_complete_date(completed)).cast("int")).alias("_incomplete"),
+        F.max((keys.match_year(completed) >= F.lit(cutoff)).cast("int")).alias("_recent")))
+    kept = flags.filter(~((F.col("_incomplete") == 1) & keys.title_year(F.col("event_id")).isNull())
+                        & (F.col("_recent") == 1)).select("event_id")
+    names = distinct_event_names(kept)
+    named = assign_event_name(kept, names)
+    return enrich_surface(named, lookup, max_broadcast_rows)
+
+
+def clean_matches(matches: DataFrame, lookup: DataFrame, cutoff: int = DEFAULT_MIN_YEAR,
+                  max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """The cleaned match history, in order: complete dates, drop yearless
-    events, keep seasons from the cutoff, attach event name and surface."""
-    kept = filter_min_year(drop_yearless_events(complete_match_date(matches)), cutoff)
-    named = assign_event_name(kept, distinct_event_names(kept))
-    return enrich_surface(named, lookup).select(
+    events, keep seasons from the cutoff, attach event name and surface.
+
+    Row-level steps are narrow expressions; the title-level steps come from
+    :func:`title_dimension`, joined back on the exact title (broadcast when
+    the title count is within ``max_broadcast_rows``).
+    """
+    titles = bounded_broadcast(title_dimension(matches, lookup, cutoff, max_broadcast_rows),
+                               max_broadcast_rows)
+    rows = filter_min_year(complete_match_date(matches), cutoff)
+    return rows.join(titles, "event_id").select(
         "match_id", "seq", "event_id", "match_date", "player1", "player1_country",
         "player2", "player2_country", "winner", "loser", "match_year", "event_name",
         "court_surface")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchframe.operators import clean as clean_ops
 from matchframe.operators import features, matches
 from matchframe.sources import tables
+from matchframe.sources.staging import stage
 
 
 def match_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,10 +21,16 @@ def match_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matches.build_match_history(tables.read_raw_matches(spark, tables_dir))
 
 
+def staged_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The match table written once and read back, for plans that read it
+    more than once."""
+    return stage(match_history(spark, tables_dir), "match_history")
+
+
 def cleaned_history(spark: SparkSession, tables_dir: str, cutoff: int = clean_ops.DEFAULT_MIN_YEAR,
                     history: DataFrame | None = None) -> DataFrame:
     """Cleaned match history (dates, yearless events, seasons, names, surfaces)."""
-    history = match_history(spark, tables_dir) if history is None else history
+    history = staged_history(spark, tables_dir) if history is None else history
     return clean_ops.clean_matches(history, tables.read_surface_lookup(spark, tables_dir), cutoff)
 
 
@@ -37,8 +44,13 @@ class ModelTables:
 
 
 def model_tables(spark: SparkSession, tables_dir: str, history: DataFrame | None = None) -> ModelTables:
-    """Players table and model table derived from the cleaned history."""
-    clean = cleaned_history(spark, tables_dir, history=history)
-    players = features.player_index(clean)
+    """Players table and model table derived from the cleaned history.
+
+    The cleaned history feeds the player ids, the head-to-head sums and the
+    model rows, and the players table feeds two joins, so both are stored
+    once and read back rather than recomputed per use.
+    """
+    clean = stage(cleaned_history(spark, tables_dir, history=history), "clean_matches")
+    players = stage(features.player_index(clean), "players")
     model = features.prepare_model_table(clean, players)
     return ModelTables(clean=clean, players=players, model=model)

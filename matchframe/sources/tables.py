@@ -11,9 +11,31 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows feed Python work (page parsing), and the id column they
+# are spread by when they arrive in fewer splits than there are cores.
+SPREAD_KEYS = {
+    "result_pages": "page_seq",
+}
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread a scan over all cores when it has fewer splits than cores.
+
+    A large input already arrives in many file splits and is returned as it
+    is; a small input stored as one row group would otherwise put every
+    narrow step before the first shuffle into a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet input table with its declared schema (no inference)."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    key = SPREAD_KEYS.get(name)
+    return spread(df, key) if key else df
 
 
 def read_raw_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
