@@ -391,3 +391,65 @@ def read_model_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_path(spark, "players")
     store.write_players(pipeline.model_tables(spark, tables_dir).players, path)
     return serving.web_players(store.read_players(spark, path))
+
+
+# ---------------------------------------------------------------- forest
+
+
+def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six-number feature vector and label of every model row."""
+    from matchframe.operators import model
+    return model.assemble_features(pipeline.model_tables(spark, tables_dir).model)
+
+
+def split_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeatable 80/20 train/test assignment of every model row."""
+    from matchframe.operators import model
+    return model.split_train_test(pipeline.model_tables(spark, tables_dir).model)
+
+
+def balance_class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class weights that make both classes count equally."""
+    from matchframe.operators import model
+    return model.class_weights(pipeline.model_tables(spark, tables_dir).model)
+
+
+def train_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit (or load) and save the 500-tree matchup forest; summary row."""
+    from matchframe.operators import model
+    from matchframe.plans import forest
+    return forest.train_summary(forest.ensure_release(spark, tables_dir), model.NUM_TREES)
+
+
+def holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy of the saved forest on its held-out rows (optimistic)."""
+    from matchframe.operators import model
+    from matchframe.plans import forest
+    release = forest.ensure_release(spark, tables_dir)
+    from pyspark.sql import functions as F
+    return model.holdout_accuracy(release.fitted, release.model_rows.filter(F.col("split") == "test"))
+
+
+def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance of each of the six features in the saved forest."""
+    from matchframe.operators import model
+    from matchframe.plans import forest
+    release = forest.ensure_release(spark, tables_dir)
+    return spark.createDataFrame(model.feature_importance(release.fitted),
+                                 "position int, feature string, importance double")
+
+
+def predict_matchups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saved-forest predictions for every (player1, player2, surface) of the model table."""
+    from matchframe.operators import model
+    from matchframe.plans import forest
+    release = forest.ensure_release(spark, tables_dir)
+    matchups = release.model_rows.select("player1_id", "player2_id", "surface_id").distinct()
+    return model.predict_matchups(release.fitted, matchups, release.players, release.model_rows)
+
+
+def answer_prediction_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The API's answer to every logged winner-prediction request."""
+    from matchframe.plans import forest
+    release = forest.ensure_release(spark, tables_dir)
+    return forest.answer_prediction_requests(_parsed(spark, tables_dir), release)
