@@ -86,40 +86,67 @@ def with_sessions(requests: DataFrame, gap_ms: int = WINDOW_MS) -> DataFrame:
                     F.col("_s.sid").alias("s_id")))
 
 
+class TtlCounter:
+    """The proxy's expiring counter for one key (times in microseconds)."""
+
+    def __init__(self, count: int = 0, last: int | None = None):
+        self.count, self.last = count, last
+
+    def offer(self, t: int) -> bool:
+        if self.last is not None and t - self.last > WINDOW_MS * 1000:
+            self.count = 0
+        if self.count > BURST:
+            return False
+        self.count += 1
+        self.last = t
+        return True
+
+    def idle_at(self, t: int) -> bool:
+        """True when a request at ``t`` or later would find a fresh counter."""
+        return self.last is None or t - self.last > WINDOW_MS * 1000
+
+    def state(self) -> tuple:
+        return self.count, self.last, []
+
+
+class SlidingLog:
+    """The browser's sliding log for one key (times in microseconds)."""
+
+    def __init__(self, recent: list | None = None):
+        self.recent = deque(recent or [])
+
+    def offer(self, t: int) -> bool:
+        while self.recent and t - self.recent[0] >= WINDOW_MS * 1000:
+            self.recent.popleft()
+        if len(self.recent) < SLIDING_LIMIT:
+            self.recent.append(t)
+            return True
+        return False
+
+    def idle_at(self, t: int) -> bool:
+        return all(t - r >= WINDOW_MS * 1000 for r in self.recent)
+
+    def state(self) -> tuple:
+        return 0, None, list(self.recent)
+
+
+def new_limiter(kind: str, count: int = 0, last: int | None = None, recent: list | None = None):
+    return TtlCounter(count, last) if kind == TTL_COUNTER else SlidingLog(recent)
+
+
 def _decide_batches(kind: str, batches):
     """Decide requests sorted by (session, t, request_id), carrying state
     across Arrow batches of one partition."""
-    window_us = WINDOW_MS * 1000
-    current = None
-    count, last = 0, None
-    recent: deque = deque()
+    current, limiter = None, None
     for batch in batches:
         cols = batch.to_pydict()
         ids = cols["request_id"]
         admitted = []
         for i in range(len(ids)):
             session = (cols["k1"][i], cols["k2"][i], cols["s_t"][i], cols["s_id"][i])
-            t = cols["t"][i]
             if session != current:
-                current, count, last = session, 0, None
-                recent = deque()
-            if kind == TTL_COUNTER:
-                if last is not None and t - last > window_us:
-                    count = 0
-                if count > BURST:
-                    admitted.append(False)
-                else:
-                    count += 1
-                    last = t
-                    admitted.append(True)
-            else:
-                while recent and t - recent[0] >= window_us:
-                    recent.popleft()
-                if len(recent) < SLIDING_LIMIT:
-                    recent.append(t)
-                    admitted.append(True)
-                else:
-                    admitted.append(False)
+                current, limiter = session, new_limiter(kind)
+            admitted.append(limiter.offer(cols["t"][i]))
         yield pa.RecordBatch.from_arrays(
             [pa.array(ids, pa.int64()), pa.array(admitted, pa.bool_())],
             ["request_id", "admitted"])

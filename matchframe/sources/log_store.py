@@ -11,6 +11,8 @@ from matchframe.schemas import REQUEST_LOG
 
 # Upper bound of records per output file, standing in for a byte cap per file.
 MAX_RECORDS_PER_FILE = 100_000
+# Timestamps are written with microseconds and an explicit offset.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def write_log(records: DataFrame, path: str, mode: str = "append",
@@ -22,14 +24,14 @@ def write_log(records: DataFrame, path: str, mode: str = "append",
     (records.select(*REQUEST_LOG.fieldNames()).repartition("log_date")
      .write.mode(mode).partitionBy("log_date")
      .option("compression", "gzip").option("maxRecordsPerFile", max_records_per_file)
-     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+     .option("timestampFormat", TIMESTAMP_FORMAT)
      .json(path))
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """Read the log with its explicit schema (``log_date`` from the folders)."""
     return (spark.read.schema(REQUEST_LOG)
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+            .option("timestampFormat", TIMESTAMP_FORMAT)
             .json(path).select(*REQUEST_LOG.fieldNames()))
 
 
