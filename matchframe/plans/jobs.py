@@ -22,8 +22,12 @@ from matchframe.sources import tables
 
 
 def drop_malformed_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every raw match row with its integer scores and rejection reason."""
-    return matches.drop_malformed_matches(tables.read_raw_matches(spark, tables_dir))
+    """Every raw match row with its integer scores and rejection reason; the
+    rejected rows are also written to a quarantine table."""
+    from matchframe.session import scratch_path
+    raw = tables.read_raw_matches(spark, tables_dir)
+    matches.rejected_matches(raw).write.parquet(scratch_path(spark, "quarantine/raw_matches"))
+    return matches.drop_malformed_matches(raw)
 
 
 def match_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,8 +48,15 @@ def dedupe_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_match_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The deduplicated match table."""
-    return pipeline.match_history(spark, tables_dir)
+    """The deduplicated match table, written (with the quarantine of rejected
+    raw rows) and read back."""
+    from matchframe.plans import ingest
+    from matchframe.session import scratch_path
+    from matchframe.sources import store
+    root = scratch_path(spark, "match_history")
+    ingest.seed_store_from_raw(spark, tables.read_raw_matches(spark, tables_dir), f"{root}/matches",
+                               f"{root}/quarantine")
+    return store.read_match_store(spark, f"{root}/matches")
 
 
 def conflicting_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,8 +139,13 @@ def distinct_players(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def player_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The players table, written as a header CSV (overwriting) and returned."""
-    return features.player_index(pipeline.cleaned_history(spark, tables_dir))
+    """The players table, written as a header CSV (overwriting any previous
+    export) and read back."""
+    from matchframe.session import stable_path
+    from matchframe.sources import store
+    path = stable_path(spark, "exports/players")
+    store.write_players(features.player_index(pipeline.cleaned_history(spark, tables_dir)), path)
+    return store.read_players(spark, path)
 
 
 def head_to_head_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,9 +159,20 @@ def matchup_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.matchup_hash(clean, features.player_index(clean))
 
 
+def _release(spark: SparkSession, tables_dir: str):
+    """Publish clean, players, surfaces and model tables to a new release
+    folder and load them back with explicit schemas."""
+    from matchframe.plans import serving
+    from matchframe.session import scratch_path
+    return serving.publish_model_tables(spark, pipeline.staged_history(spark, tables_dir),
+                                        tables.read_surface_lookup(spark, tables_dir),
+                                        scratch_path(spark, "release"))
+
+
 def prepare_model_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The model table."""
-    return pipeline.model_tables(spark, tables_dir).model
+    """The model table, published with the players and surfaces tables and
+    read back."""
+    return _release(spark, tables_dir).model
 
 
 def player_perspective(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,8 +213,15 @@ def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_api_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every API call with its JSON body parsed into typed request fields."""
-    return _parsed(spark, tables_dir)
+    """Every API call with its JSON body parsed into typed request fields;
+    calls with an invalid body are also written to a quarantine table."""
+    from pyspark.sql import functions as F
+    from matchframe.session import scratch_path
+    parsed = _parsed(spark, tables_dir)
+    invalid = tables.read_api_requests(spark, tables_dir).join(
+        parsed.filter(~F.col("valid")).select("request_id", "error"), "request_id", "left_semi")
+    invalid.distinct().write.parquet(scratch_path(spark, "quarantine/api_requests"))
+    return parsed
 
 
 def validate_player_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,10 +258,11 @@ def matchup_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def answer_stats_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The API's answer to every logged player-stats request."""
-    mt = pipeline.model_tables(spark, tables_dir)
-    by_id = stats.player_stats_by_id(mt.model, mt.players)
-    return requests.answer_stats_requests(_parsed(spark, tables_dir), mt.players, by_id)
+    """The API's answer to every logged player-stats request, from the
+    published players and model tables."""
+    release = _release(spark, tables_dir)
+    by_id = stats.player_stats_by_id(release.model, release.players)
+    return requests.answer_stats_requests(_parsed(spark, tables_dir), release.players, by_id)
 
 
 def suggest_players(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -165,3 +165,103 @@ LEFT JOIN rival r ON r.player_id = p.player_id
 LEFT JOIN players o ON o.player_id = r.opponent_id
 LEFT JOIN fav f ON f.player_id = p.player_id
 """
+
+# The stable key of every raw row with all three key parts.
+MATCH_KEY_SQL = """SELECT seq, sha256(event_id || source_match_id || match_date) AS match_id
+FROM raw_matches WHERE event_id IS NOT NULL AND source_match_id IS NOT NULL AND match_date IS NOT NULL"""
+
+# Winner, loser and recoded countries of every valid raw row.
+DERIVE_WINNER_LOSER_SQL = f"""WITH {_HISTORY}
+SELECT seq, winner, loser, player1_country, player2_country FROM match_rows"""
+
+# Kept flag and kept seq of every valid raw row.
+DEDUPE_MATCHES_SQL = f"""WITH {_HISTORY}
+SELECT seq, match_id, seq = min(seq) OVER (PARTITION BY match_id) AS kept,
+       min(seq) OVER (PARTITION BY match_id) AS first_seq
+FROM match_rows"""
+
+# Matches held by several valid rows and the copies disagreeing with the kept one.
+CONFLICTING_DUPLICATES_SQL = f"""WITH {_HISTORY}, keyed AS (
+  SELECT j.*, sha256(event_id || source_match_id || match_date) AS match_id FROM judged j WHERE reason IS NULL
+), kept AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY seq) AS rn FROM keyed) WHERE rn = 1
+)
+SELECT k.match_id, count(*) AS copies, min(p.seq) AS kept_seq,
+       count(*) FILTER (WHERE k.seq <> p.seq AND (
+         k.player1 IS DISTINCT FROM p.player1 OR k.player2 IS DISTINCT FROM p.player2
+         OR k.player1_country IS DISTINCT FROM p.player1_country
+         OR k.player2_country IS DISTINCT FROM p.player2_country
+         OR k.sets1_value IS DISTINCT FROM p.sets1_value OR k.sets2_value IS DISTINCT FROM p.sets2_value))
+         AS differing_copies
+FROM keyed k JOIN kept p ON p.match_id = k.match_id
+GROUP BY k.match_id HAVING count(*) >= 2"""
+
+# Completed date of every match.
+COMPLETE_MATCH_DATE_SQL = f"WITH {_CLEAN}\nSELECT match_id, match_date FROM completed"
+
+# Matches left after dropping events without a year.
+DROP_YEARLESS_EVENTS_SQL = f"""WITH {_CLEAN}
+SELECT match_id, event_id, match_date FROM completed WHERE event_id NOT IN (SELECT event_id FROM bad_titles)"""
+
+# Matches from the cutoff season on.
+FILTER_MIN_YEAR_SQL = f"WITH {_CLEAN}\nSELECT match_id, match_year FROM recent"
+
+# Distinct event names of the recent titles.
+DISTINCT_EVENT_NAMES_SQL = f"WITH {_CLEAN}\nSELECT event_name FROM event_names"
+
+# Event name of every recent match.
+ASSIGN_EVENT_NAME_SQL = f"WITH {_CLEAN}\nSELECT match_id, event_name FROM named"
+
+# Court surface of every recent match.
+ENRICH_SURFACE_SQL = f"WITH {_CLEAN}\nSELECT match_id, court_surface FROM clean"
+
+# Events without a surface after cleaning.
+EVENTS_WITHOUT_SURFACE_SQL = f"""WITH {_CLEAN}
+SELECT event_name, count(*) AS match_count, count(DISTINCT event_id) AS title_count
+FROM clean WHERE court_surface IS NULL GROUP BY event_name"""
+
+# Matches and distinct players per season and surface.
+SEASON_SURFACE_COUNTS_SQL = f"""WITH {_CLEAN}
+SELECT match_year, court_surface, count(*) AS matches,
+       (SELECT count(DISTINCT p) FROM (
+          SELECT player1 AS p FROM clean c2 WHERE c2.match_year = c.match_year
+            AND c2.court_surface IS NOT DISTINCT FROM c.court_surface
+          UNION ALL SELECT player2 FROM clean c2 WHERE c2.match_year = c.match_year
+            AND c2.court_surface IS NOT DISTINCT FROM c.court_surface)) AS players
+FROM clean c GROUP BY match_year, court_surface"""
+
+# Distinct player names of the cleaned history.
+DISTINCT_PLAYERS_SQL = f"""WITH {_CLEAN}
+SELECT player1 AS player FROM clean UNION SELECT player2 FROM clean"""
+
+# Stored head-to-head of every cleaned match.
+HEAD_TO_HEAD_FEATURE_SQL = f"WITH {_MODEL}\nSELECT match_id, head_to_head FROM with_h2h"
+
+# Winner-loser hash of every cleaned match.
+MATCHUP_HASH_SQL = f"""WITH {_MODEL}
+SELECT match_id, winner_id, loser_id,
+       ('0x' || substr(sha256(CAST(winner_id AS VARCHAR) || '#' || CAST(loser_id AS VARCHAR)), 1, 12))::BIGINT
+         AS winner_loser_hash
+FROM encoded"""
+
+# Every model row from both sides.
+PLAYER_PERSPECTIVE_SQL = f"""WITH {_MODEL}
+SELECT seq, 1 AS side, player1_id AS player_id, player2_id AS opponent_id, target AS won, surface_id, head_to_head
+FROM model
+UNION ALL
+SELECT seq, 2, player2_id, player1_id, 1 - target, surface_id, head_to_head FROM model"""
+
+# The stats lookup's win total for every player with model rows.
+LOOKUP_TOTAL_WINS_SQL = f"WITH {_STATS}\nSELECT player_id, own_total AS total_wins FROM first_total"
+
+# Every player's nemesis, score and side.
+NEMESIS_SQL = f"""WITH {_STATS}
+SELECT p.player, o.player AS nemesis, r.score, r.side
+FROM rival r JOIN players p ON p.player_id = r.player_id JOIN players o ON o.player_id = r.opponent_id"""
+
+# Every winning player's favourite surface.
+FAVORITE_SURFACE_SQL = f"""WITH {_STATS}
+SELECT p.player, f.surface_id,
+       CASE f.surface_id WHEN 1 THEN 'Hard Court' WHEN 2 THEN 'Clay' WHEN 3 THEN 'Grass' END AS favorite_surface,
+       f.wins AS wins_on_surface
+FROM fav f JOIN players p ON p.player_id = f.player_id"""

@@ -200,3 +200,58 @@ s(k, i, recent, admitted) AS (
   FROM s JOIN q ON q.k = s.k AND q.i = s.i + 1
 )
 SELECT q.request_id, s.admitted FROM s JOIN q ON q.k = s.k AND q.i = s.i"""
+
+# Model rows between the two players of every resolved prediction request.
+MATCHUP_HISTORY_SQL = f"""WITH {_RESOLVED}, pairs AS (
+  SELECT a.request_id, a.player_id AS a, b.player_id AS b
+  FROM resolved a JOIN resolved b ON a.request_id = b.request_id
+  WHERE a.field = 'player1' AND b.field = 'player2' AND a.player_id IS NOT NULL AND b.player_id IS NOT NULL
+)
+SELECT p.request_id, m.match_id, m.seq, m.player1_id, m.player2_id, m.target, m.surface_id
+FROM pairs p JOIN model m
+  ON (m.player1_id = p.a AND m.player2_id = p.b) OR (m.player1_id = p.b AND m.player2_id = p.a)"""
+
+# The ten most suggested players of every Monday-starting week.
+TOP_SEARCHED_PLAYERS_SQL = SUGGEST_PLAYERS_SQL.replace(
+    "SELECT search_id, rank, player, total_wins FROM hits WHERE rank <= 5",
+    """, weekly AS (
+  SELECT CAST(date_trunc('week', s.typed_at) AS DATE) AS week_start, h.player, count(*) AS suggestions
+  FROM hits h JOIN player_searches s ON s.search_id = h.search_id WHERE h.rank <= 5
+  GROUP BY 1, 2
+)
+SELECT week_start, rank, player, suggestions FROM (
+  SELECT *, row_number() OVER (PARTITION BY week_start ORDER BY suggestions DESC, player) AS rank FROM weekly)
+WHERE rank <= 10""")
+
+# Requests and rejections by each limiter per client and day.
+LIMITER_REJECTION_SUMMARY_SQL = ("WITH RECURSIVE " + _LIMITER_INPUT.format(
+    key="client_ip || chr(0) || path", extra="") + """,
+s(k, i, n, last_t, admitted) AS (
+  SELECT k, i, 1, t, true FROM q WHERE i = 1
+  UNION ALL
+  SELECT q.k, q.i,
+         CASE WHEN q.t - s.last_t > 60000000 THEN 1 WHEN s.n <= 10 THEN s.n + 1 ELSE s.n END,
+         CASE WHEN q.t - s.last_t > 60000000 OR s.n <= 10 THEN q.t ELSE s.last_t END,
+         q.t - s.last_t > 60000000 OR s.n <= 10
+  FROM s JOIN q ON q.k = s.k AND q.i = s.i + 1
+), ttl AS (SELECT q.request_id, s.admitted FROM s JOIN q ON q.k = s.k AND q.i = s.i),
+q2 AS (
+  SELECT request_id, browser_id || chr(0) || path AS k, epoch_us(received_at) AS t,
+         row_number() OVER (PARTITION BY browser_id, path ORDER BY received_at, request_id) AS i
+  FROM (SELECT DISTINCT * FROM api_requests WHERE method = 'POST' AND browser_id IS NOT NULL)
+), s2(k, i, recent, admitted) AS (
+  SELECT k, i, [t], true FROM q2 WHERE i = 1
+  UNION ALL
+  SELECT q2.k, q2.i,
+         CASE WHEN len(s2.recent) < 10 OR q2.t - s2.recent[10] >= 60000000
+              THEN list_prepend(q2.t, s2.recent)[1:10] ELSE s2.recent END,
+         len(s2.recent) < 10 OR q2.t - s2.recent[10] >= 60000000
+  FROM s2 JOIN q2 ON q2.k = s2.k AND q2.i = s2.i + 1
+), sliding AS (SELECT q2.request_id, s2.admitted FROM s2 JOIN q2 ON q2.k = s2.k AND q2.i = s2.i)
+SELECT l.client_ip, CAST(l.received_at AS DATE) AS day, count(*) AS requests,
+       count(*) FILTER (WHERE NOT t.admitted) AS ttl_rejected,
+       count(*) FILTER (WHERE NOT sl.admitted) AS sliding_rejected
+FROM (SELECT DISTINCT * FROM api_requests WHERE method = 'POST') l
+LEFT JOIN ttl t ON t.request_id = l.request_id
+LEFT JOIN sliding sl ON sl.request_id = l.request_id
+GROUP BY 1, 2""")

@@ -181,6 +181,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, kind: st
         final_rows, kept = pending.filter(F.col("t") < limit_t), pending.filter(F.col("t") >= limit_t)
     decisions, new_states, stepped = _decide(final_rows, states, kind, limit_t)
     decisions.unionByName(late).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+    late.agg(F.count(F.lit(1)).alias("late_lines")).write.mode("overwrite").parquet(
+        f"{state_dir}/late_counts/batch_id={batch_id}")
     kept.write.mode("overwrite").parquet(f"{state_dir}/buffer/batch_id={batch_id}")
     spark.createDataFrame([(top,)], WATERMARK).write.mode("overwrite").parquet(
         f"{state_dir}/watermark/batch_id={batch_id}")

@@ -8,6 +8,25 @@ from tests.compare import assert_same, duck
 
 CASES = [
     (jobs.drop_malformed_matches, ref.DROP_MALFORMED_MATCHES_SQL),
+    (jobs.match_key, ref.MATCH_KEY_SQL),
+    (jobs.derive_winner_loser, ref.DERIVE_WINNER_LOSER_SQL),
+    (jobs.dedupe_matches, ref.DEDUPE_MATCHES_SQL),
+    (jobs.conflicting_duplicates, ref.CONFLICTING_DUPLICATES_SQL),
+    (jobs.complete_match_date, ref.COMPLETE_MATCH_DATE_SQL),
+    (jobs.drop_yearless_events, ref.DROP_YEARLESS_EVENTS_SQL),
+    (jobs.filter_min_year, ref.FILTER_MIN_YEAR_SQL),
+    (jobs.distinct_event_names, ref.DISTINCT_EVENT_NAMES_SQL),
+    (jobs.assign_event_name, ref.ASSIGN_EVENT_NAME_SQL),
+    (jobs.enrich_surface, ref.ENRICH_SURFACE_SQL),
+    (jobs.events_without_surface, ref.EVENTS_WITHOUT_SURFACE_SQL),
+    (jobs.season_surface_counts, ref.SEASON_SURFACE_COUNTS_SQL),
+    (jobs.distinct_players, ref.DISTINCT_PLAYERS_SQL),
+    (jobs.head_to_head_feature, ref.HEAD_TO_HEAD_FEATURE_SQL),
+    (jobs.matchup_hash, ref.MATCHUP_HASH_SQL),
+    (jobs.player_perspective, ref.PLAYER_PERSPECTIVE_SQL),
+    (jobs.lookup_total_wins, ref.LOOKUP_TOTAL_WINS_SQL),
+    (jobs.nemesis, ref.NEMESIS_SQL),
+    (jobs.favorite_surface, ref.FAVORITE_SURFACE_SQL),
     (jobs.build_match_history, ref.MATCH_HISTORY_SQL),
     (jobs.clean_matches, ref.CLEAN_MATCHES_SQL),
     (jobs.player_index, ref.PLAYER_INDEX_SQL),

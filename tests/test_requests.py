@@ -20,6 +20,9 @@ CASES = [
     (jobs.reuse_answers, ref.REUSE_ANSWERS_SQL),
     (jobs.admit_ttl_counter, ref.ADMIT_TTL_COUNTER_SQL),
     (jobs.admit_sliding_log, ref.ADMIT_SLIDING_LOG_SQL),
+    (jobs.matchup_history, ref.MATCHUP_HISTORY_SQL),
+    (jobs.top_searched_players, ref.TOP_SEARCHED_PLAYERS_SQL),
+    (jobs.limiter_rejection_summary, ref.LIMITER_REJECTION_SUMMARY_SQL),
 ]
 
 
