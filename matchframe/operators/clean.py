@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from matchframe.functions import keys
 from matchframe.functions.text import ascii_lower
 from matchframe.operators.dimensions import bounded_broadcast
+from matchframe.sources.staging import stage
 
 DEFAULT_MIN_YEAR = 2010
 
@@ -124,11 +125,11 @@ def clean_matches(matches: DataFrame, lookup: DataFrame, cutoff: int = DEFAULT_M
     events, keep seasons from the cutoff, attach event name and surface.
 
     Row-level steps are narrow expressions; the title-level steps come from
-    :func:`title_dimension`, joined back on the exact title (broadcast when
-    the title count is within ``max_broadcast_rows``).
+    :func:`title_dimension`, stored once and joined back on the exact title
+    (broadcast when the title count is within ``max_broadcast_rows``).
     """
-    titles = bounded_broadcast(title_dimension(matches, lookup, cutoff, max_broadcast_rows),
-                               max_broadcast_rows)
+    titles = bounded_broadcast(stage(title_dimension(matches, lookup, cutoff, max_broadcast_rows),
+                                     "titles"), max_broadcast_rows)
     rows = filter_min_year(complete_match_date(matches), cutoff)
     return rows.join(titles, "event_id").select(
         "match_id", "seq", "event_id", "match_date", "player1", "player1_country",

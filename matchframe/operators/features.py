@@ -8,8 +8,6 @@ reduced map-side) followed by equi-joins on the aggregated keys.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,15 +54,15 @@ def dense_rank_by(df: DataFrame, side_col: str, seq_col: str, out_col: str,
     Rows fall into at most ``2 * buckets`` ordered buckets by seq range; each
     bucket is ranked in its own partition and offset by the running total of
     earlier bucket sizes, which is the only single-partition step and is
-    bounded by the bucket count.
+    bounded by the bucket count. The seq range comes from a one-row aggregate
+    joined back on a constant key, so nothing is collected to the driver.
     """
-    bounds = df.agg(F.min(seq_col).alias("lo"), F.max(seq_col).alias("hi")).first()
-    lo, hi = (bounds["lo"] or 0), (bounds["hi"] or 0)
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    keyed = df.withColumn(
-        "_bucket",
-        (F.col(side_col) - 1) * F.lit(buckets + 1) + F.floor((F.col(seq_col) - F.lit(lo)) / F.lit(width)),
-    )
+    bounds = df.agg(F.min(seq_col).alias("_lo"), F.max(seq_col).alias("_hi")).withColumn("_one", F.lit(1))
+    width = F.greatest(F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.lit(buckets)), F.lit(1))
+    keyed = (df.withColumn("_one", F.lit(1)).join(F.broadcast(bounds), "_one")
+             .withColumn("_bucket", (F.col(side_col) - 1) * F.lit(buckets + 1)
+                         + F.floor((F.col(seq_col) - F.col("_lo")) / width))
+             .drop("_one", "_lo", "_hi"))
     sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_bucket",

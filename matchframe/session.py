@@ -11,6 +11,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Post-shuffle work here is CPU-heavy per byte (regexes, hashes, sort
+    # aggregates), so aim for small partitions rather than the 64 MB default.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",

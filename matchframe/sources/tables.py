@@ -11,10 +11,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-# Tables whose rows feed Python work (page parsing), and the id column they
-# are spread by when they arrive in fewer splits than there are cores.
+# Fact tables and the id column they are spread by when they arrive in fewer
+# splits than there are cores (the narrow per-row work before the first
+# shuffle -- regexes, hashes, JSON parsing, HTML parsing -- then uses every core).
 SPREAD_KEYS = {
+    "raw_matches": "seq",
     "result_pages": "page_seq",
+    "api_requests": "request_id",
+    "player_searches": "search_id",
 }
 
 
