@@ -15,9 +15,9 @@ from matchframe.functions.keys import matchup_hash as matchup_hash_expr
 from matchframe.functions.keys import surface_id
 from matchframe.operators.dimensions import bounded_broadcast
 
-# Upper bound on the number of id-ranking buckets per side; their sizes are
-# the only data ranked in a single partition.
-RANK_BUCKETS = 4096
+# Id ranking: seq values per bucket, and buckets per group of the second level.
+RANK_BUCKET_WIDTH = 1 << 16
+RANK_FAN_OUT = 1 << 12
 
 
 def with_target(clean: DataFrame) -> DataFrame:
@@ -47,32 +47,33 @@ def _player_appearances(clean: DataFrame) -> DataFrame:
 
 
 def dense_rank_by(df: DataFrame, side_col: str, seq_col: str, out_col: str,
-                  buckets: int = RANK_BUCKETS) -> DataFrame:
+                  width: int = RANK_BUCKET_WIDTH, fan_out: int = RANK_FAN_OUT) -> DataFrame:
     """Number rows 1..N by ``(side, seq)`` (unique per row) without a global
-    single-partition sort.
-
-    Rows fall into at most ``2 * buckets`` ordered buckets by seq range; each
-    bucket is ranked in its own partition and offset by the running total of
-    earlier bucket sizes, which is the only single-partition step and is
-    bounded by the bucket count. The seq range comes from a one-row aggregate
-    joined back on a constant key, so nothing is collected to the driver.
+    single-partition sort, a driver action or a cross join.
+
+    Rows fall into ordered buckets of ``width`` consecutive seq values and are
+    ranked inside their bucket. A bucket's offset is the number of rows in
+    earlier buckets, found in two levels: running totals over buckets grouped
+    ``fan_out`` at a time, plus running totals over those groups. Only the
+    group totals (seq range / (width * fan_out) rows) are ordered in a single
+    partition.
     """
-    bounds = df.agg(F.min(seq_col).alias("_lo"), F.max(seq_col).alias("_hi")).withColumn("_one", F.lit(1))
-    width = F.greatest(F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.lit(buckets)), F.lit(1))
-    keyed = (df.withColumn("_one", F.lit(1)).join(F.broadcast(bounds), "_one")
-             .withColumn("_bucket", (F.col(side_col) - 1) * F.lit(buckets + 1)
-                         + F.floor((F.col(seq_col) - F.col("_lo")) / width))
-             .drop("_one", "_lo", "_hi"))
-    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_bucket",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket")
-                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("_offset"))
-    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(side_col, seq_col))
-    return (keyed.join(F.broadcast(offsets), "_bucket")
+    keyed = df.withColumn("_b", F.floor(F.col(seq_col) / F.lit(width)))
+    sizes = (keyed.groupBy(side_col, "_b").agg(F.count(F.lit(1)).alias("_n"))
+             .withColumn("_g", F.floor(F.col("_b") / F.lit(fan_out))))
+    before = Window.unboundedPreceding
+    groups = (sizes.groupBy(side_col, "_g").agg(F.sum("_n").alias("_gn"))
+              .withColumn("_goff", F.coalesce(F.sum("_gn").over(
+                  Window.orderBy(side_col, "_g").rowsBetween(before, -1)), F.lit(0)))
+              .drop("_gn"))
+    offsets = (sizes.withColumn("_boff", F.coalesce(F.sum("_n").over(
+        Window.partitionBy(side_col, "_g").orderBy("_b").rowsBetween(before, -1)), F.lit(0)))
+        .join(groups, [side_col, "_g"])
+        .select(side_col, "_b", (F.col("_goff") + F.col("_boff")).alias("_offset")))
+    local = F.row_number().over(Window.partitionBy(side_col, "_b").orderBy(seq_col))
+    return (keyed.join(offsets, [side_col, "_b"])
             .withColumn(out_col, (F.col("_offset") + local).cast("long"))
-            .drop("_bucket", "_offset"))
+            .drop("_b", "_offset"))
 
 
 def player_index(clean: DataFrame) -> DataFrame:

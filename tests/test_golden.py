@@ -168,3 +168,15 @@ def test_limiter_sessions_split_bursts(spark):
     assert _pattern(limiters.admit_ttl_counter(api)) == "AAAAAAAAAAARR" * 4
     sessions = limiters.with_sessions(limiters.ttl_requests(api)).select("s_t", "s_id").distinct().count()
     assert sessions == 4
+
+
+def test_dense_rank_matches_a_global_sort(spark):
+    import random
+    from pyspark.sql import Window
+    rnd = random.Random(1)
+    rows = [(rnd.choice([1, 2]), s) for s in rnd.sample(range(-10**9, 10**12), 5000)]
+    df = spark.createDataFrame(rows, "side int, seq long")
+    expected = sorted(map(tuple, df.withColumn("id", F.row_number().over(Window.orderBy("side", "seq"))).collect()))
+    for width, fan_out in [(1 << 16, 1 << 12), (7, 3), (1, 2)]:
+        got = features.dense_rank_by(df, "side", "seq", "id", width, fan_out)
+        assert sorted(map(tuple, got.select("side", "seq", "id").collect())) == expected
