@@ -265,3 +265,12 @@ SELECT p.player, f.surface_id,
        CASE f.surface_id WHEN 1 THEN 'Hard Court' WHEN 2 THEN 'Clay' WHEN 3 THEN 'Grass' END AS favorite_surface,
        f.wins AS wins_on_surface
 FROM fav f JOIN players p ON p.player_id = f.player_id"""
+
+# Matches, wins, losses and win rate per player and surface over the model table.
+PLAYER_SURFACE_RECORDS_SQL = f"""WITH {_STATS}
+SELECT p.player, s.surface_id,
+       CASE s.surface_id WHEN 1 THEN 'Hard Court' WHEN 2 THEN 'Clay' WHEN 3 THEN 'Grass' END AS court_surface,
+       count(*) AS matches, sum(s.won)::BIGINT AS wins, count(*) - sum(s.won)::BIGINT AS losses,
+       sum(s.won) / count(*) AS win_rate
+FROM seat s JOIN players p ON p.player_id = s.player_id
+GROUP BY p.player, s.player_id, s.surface_id"""

@@ -488,3 +488,9 @@ def answer_prediction_requests(spark: SparkSession, tables_dir: str) -> DataFram
     from matchframe.plans import forest
     release = forest.ensure_release(spark, tables_dir)
     return forest.answer_prediction_requests(_parsed(spark, tables_dir), release)
+
+
+def player_surface_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matches, wins, losses and win rate of every player on every surface."""
+    mt = pipeline.model_tables(spark, tables_dir)
+    return stats.player_surface_records(mt.model, mt.players)

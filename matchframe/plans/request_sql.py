@@ -6,7 +6,7 @@ recursive walk for the limiters) so the tests can compare the distributed
 jobs against an independent formulation.
 """
 
-from matchframe.plans.reference_sql import _PY_WS, _STATS
+from matchframe.plans.history_sql import _PY_WS, _STATS
 
 # JavaScript white space (trim and regex \s), as an RE2 character class body.
 _JS_WS = r"\t\n\x0B\f\r \x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}"

@@ -3,7 +3,7 @@
 import pytest
 
 from matchframe.plans import jobs
-from matchframe.plans import reference_sql as ref
+from matchframe.plans import history_sql as ref
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -27,6 +27,7 @@ CASES = [
     (jobs.lookup_total_wins, ref.LOOKUP_TOTAL_WINS_SQL),
     (jobs.nemesis, ref.NEMESIS_SQL),
     (jobs.favorite_surface, ref.FAVORITE_SURFACE_SQL),
+    (jobs.player_surface_records, ref.PLAYER_SURFACE_RECORDS_SQL),
     (jobs.build_match_history, ref.MATCH_HISTORY_SQL),
     (jobs.clean_matches, ref.CLEAN_MATCHES_SQL),
     (jobs.player_index, ref.PLAYER_INDEX_SQL),
