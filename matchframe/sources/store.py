@@ -19,6 +19,8 @@ CSV_OPTIONS = {
     "escape": '"',
     "encoding": "UTF-8",
 }
+# Reading also accepts quoted fields that span lines.
+CSV_READ_OPTIONS = dict(CSV_OPTIONS, multiLine="true")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -51,7 +53,7 @@ def write_players(players: DataFrame, path: str) -> None:
 
 def read_players(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported players table with its explicit schema."""
-    return spark.read.schema(PLAYERS).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(PLAYERS).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def surfaces_table(spark: SparkSession) -> DataFrame:
@@ -65,7 +67,7 @@ def write_surfaces(spark: SparkSession, path: str) -> None:
 
 
 def read_surfaces(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SURFACES).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(SURFACES).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def write_model_rows(model: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -74,7 +76,7 @@ def write_model_rows(model: DataFrame, path: str, mode: str = "errorifexists") -
 
 
 def read_model_rows(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(MODEL_ROWS).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(MODEL_ROWS).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def read_match_store(spark: SparkSession, path: str) -> DataFrame:
