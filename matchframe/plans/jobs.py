@@ -453,16 +453,13 @@ def train_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit (or load) and save the 500-tree matchup forest; summary row."""
     from matchframe.operators import model
     from matchframe.plans import forest
-    return forest.train_summary(forest.ensure_release(spark, tables_dir), model.NUM_TREES)
+    return forest.train_summary(spark, forest.ensure_release(spark, tables_dir), model.NUM_TREES)
 
 
 def holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy of the saved forest on its held-out rows (optimistic)."""
-    from matchframe.operators import model
     from matchframe.plans import forest
-    release = forest.ensure_release(spark, tables_dir)
-    from pyspark.sql import functions as F
-    return model.holdout_accuracy(release.fitted, release.model_rows.filter(F.col("split") == "test"))
+    return forest.holdout(spark, forest.ensure_release(spark, tables_dir))
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -470,7 +467,7 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     from matchframe.operators import model
     from matchframe.plans import forest
     release = forest.ensure_release(spark, tables_dir)
-    return spark.createDataFrame(model.feature_importance(release.fitted),
+    return spark.createDataFrame(model.part_importances(release.parts),
                                  "position int, feature string, importance double")
 
 
@@ -480,7 +477,8 @@ def predict_matchups(spark: SparkSession, tables_dir: str) -> DataFrame:
     from matchframe.plans import forest
     release = forest.ensure_release(spark, tables_dir)
     matchups = release.model_rows.select("player1_id", "player2_id", "surface_id").distinct()
-    return model.predict_matchups(release.fitted, matchups, release.players, release.model_rows)
+    return model.predict_matchups_parts(release.parts, matchups, release.players, release.model_rows,
+                                        release.scratch(spark, "matchups"))
 
 
 def answer_prediction_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

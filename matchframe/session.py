@@ -46,18 +46,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this must be set (a shared file system or object store).
     Only a local-mode session without one gets a private folder, so tests and
-    single-machine runs still work.
+    single-machine runs still work. The session's RDD checkpoint folder is
+    set under it when missing, so ``DataFrame.checkpoint`` works too.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
-        root = sc.getConf().get("spark.checkpoint.dir", None)
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="matchframe-checkpoints-")
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
     return root.rstrip("/")
 
 
@@ -67,5 +66,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def stable_path(spark: SparkSession, name: str) -> str:
-    """A deterministic folder under the checkpoint root, shared by later runs."""
+    """A deterministic folder under the checkpoint root, shared by later
+    runs and applications (saved models, exports)."""
     return f"{checkpoint_root(spark)}/matchframe/{name}"

@@ -56,3 +56,21 @@ def test_class_weights_balance(spark):
     rows = spark.createDataFrame([(1,)] * 30 + [(0,)] * 10, "target int")
     weights = {r.target: (r.rows, r.weight) for r in model.class_weights(rows).collect()}
     assert weights == {1: (30, 40 / 60), 0: (10, 40 / 20)}
+
+
+def test_forest_in_parts(spark, tmp_path):
+    assert model.part_sizes(500, 43) == [25] * 20 and model.part_sizes(500, 500) == [500]
+    assert sum(model.part_sizes(500, 7)) == 500
+    rows = _planted(spark, n=1500).withColumn("split", model.split_column())
+    train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
+    parts = model.fit_forest_parts(train, str(tmp_path / "forest"), num_trees=12, per_part=4)
+    assert len(parts) == 3
+    acc = model.holdout_accuracy_parts(parts, test, str(tmp_path / "scores")).first()
+    majority = test.groupBy("target").count().agg(F.max("count")).first()[0] / acc.test_rows
+    assert acc.accuracy > majority
+    importances = model.part_importances(parts)
+    assert abs(sum(v for _, _, v in importances) - 1.0) < 1e-9
+    players = spark.createDataFrame([(f"P{i}", i, i) for i in range(1, 61)], PLAYERS)
+    scored = model.predict_matchups_parts(parts, rows, players, rows, str(tmp_path / "matchups"))
+    assert scored.filter(~F.col("winner_id").isin(F.col("player1_id"), F.col("player2_id"))).count() == 0
+    assert scored.filter((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
