@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from matchframe.functions.keys import matchup_hash as matchup_hash_expr
 from matchframe.functions.keys import surface_id
-from matchframe.operators.dimensions import bounded_broadcast
 
 # Id ranking: seq values per bucket, and buckets per group of the second level.
 RANK_BUCKET_WIDTH = 1 << 16
@@ -172,5 +171,5 @@ def player_perspective(model: DataFrame) -> DataFrame:
 
 __all__ = [
     "with_target", "distinct_players", "player_index", "head_to_head_feature", "matchup_hash",
-    "prepare_model_table", "player_perspective", "dense_rank_by", "bounded_broadcast",
+    "prepare_model_table", "player_perspective", "dense_rank_by",
 ]
