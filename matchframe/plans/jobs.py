@@ -9,14 +9,18 @@ session's checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchframe.operators import clean as clean_ops
 from matchframe.operators import (
-    cache, features, limiters, matches, reports, request_log, requests, search, stats,
+    cache, features, limiters, matches, model, reports, request_log, requests, search, stats,
 )
-from matchframe.plans import pipeline
-from matchframe.sources import tables
+from matchframe.plans import forest, ingest, pipeline, serving
+from matchframe.session import scratch_path, stable_path
+from matchframe.sources import log_store, pages, store, tables
 
 # ---------------------------------------------------------------- match history
 
@@ -24,7 +28,6 @@ from matchframe.sources import tables
 def drop_malformed_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw match row with its integer scores and rejection reason; the
     rejected rows are also written to a quarantine table."""
-    from matchframe.session import scratch_path
     raw = tables.read_raw_matches(spark, tables_dir)
     matches.rejected_matches(raw).write.parquet(scratch_path(spark, "quarantine/raw_matches"))
     return matches.drop_malformed_matches(raw)
@@ -50,9 +53,6 @@ def dedupe_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_match_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The deduplicated match table, written (with the quarantine of rejected
     raw rows) and read back."""
-    from matchframe.plans import ingest
-    from matchframe.session import scratch_path
-    from matchframe.sources import store
     root = scratch_path(spark, "match_history")
     ingest.seed_store_from_raw(spark, tables.read_raw_matches(spark, tables_dir), f"{root}/matches",
                                f"{root}/quarantine")
@@ -108,8 +108,6 @@ def enrich_surface(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned match history, written partitioned by season and read back."""
-    from matchframe.sources import store
-    from matchframe.session import scratch_path
     path = scratch_path(spark, "clean_matches")
     store.write_clean_matches(pipeline.cleaned_history(spark, tables_dir), path)
     return store.read_clean_matches(spark, path)
@@ -141,8 +139,6 @@ def distinct_players(spark: SparkSession, tables_dir: str) -> DataFrame:
 def player_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The players table, written as a header CSV (overwriting any previous
     export) and read back."""
-    from matchframe.session import stable_path
-    from matchframe.sources import store
     path = stable_path(spark, "exports/players")
     store.write_players(features.player_index(pipeline.cleaned_history(spark, tables_dir)), path)
     return store.read_players(spark, path)
@@ -162,8 +158,6 @@ def matchup_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _release(spark: SparkSession, tables_dir: str):
     """Publish clean, players, surfaces and model tables to a new release
     folder and load them back with explicit schemas."""
-    from matchframe.plans import serving
-    from matchframe.session import scratch_path
     return serving.publish_model_tables(spark, pipeline.staged_history(spark, tables_dir),
                                         tables.read_surface_lookup(spark, tables_dir),
                                         scratch_path(spark, "release"))
@@ -215,8 +209,6 @@ def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_api_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every API call with its JSON body parsed into typed request fields;
     calls with an invalid body are also written to a quarantine table."""
-    from pyspark.sql import functions as F
-    from matchframe.session import scratch_path
     parsed = _parsed(spark, tables_dir)
     invalid = tables.read_api_requests(spark, tables_dir).join(
         parsed.filter(~F.col("valid")).select("request_id", "error"), "request_id", "left_semi")
@@ -281,8 +273,6 @@ def top_searched_players(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log records of proxied requests, written as day-partitioned gzip JSON
     lines and read back."""
-    from matchframe.session import scratch_path
-    from matchframe.sources import log_store
     path = scratch_path(spark, "request_log")
     log_store.write_log(request_log.log_records(tables.read_api_requests(spark, tables_dir)), path)
     return log_store.read_log(spark, path)
@@ -294,9 +284,6 @@ RETENTION_AS_OF = "2026-03-31"
 def retain_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log records of the last 14 days as of 2026-03-31, copied into a new
     log table without the expired day folders."""
-    import datetime
-    from matchframe.session import scratch_path
-    from matchframe.sources import log_store
     path = scratch_path(spark, "request_log")
     log_store.write_log(request_log.log_records(tables.read_api_requests(spark, tables_dir)), path)
     kept = scratch_path(spark, "request_log_retained")
@@ -346,7 +333,6 @@ def limiter_rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def _menu_url(archive_pages: DataFrame) -> str:
     """The tour menu: the first fetched page that is not an archive page."""
-    from pyspark.sql import functions as F
     row = (archive_pages.filter(~F.col("url").endswith("/archive/"))
            .orderBy("page_seq").select("url").first())
     return row["url"] if row else ""
@@ -354,40 +340,33 @@ def _menu_url(archive_pages: DataFrame) -> str:
 
 def filter_result_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every fetched result page with the reason it was rejected (null when accepted)."""
-    from matchframe.sources import pages
     return pages.page_verdicts(pages.parse_result_pages(tables.read_result_pages(spark, tables_dir)))
 
 
 def extract_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One raw match row per match element of every accepted result page."""
-    from matchframe.sources import pages
     return pages.page_matches(pages.parse_result_pages(tables.read_result_pages(spark, tables_dir)))
 
 
 def discover_archive_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tournament archive links of the tour menu page, in menu order."""
-    from matchframe.sources import pages
     archive_pages = tables.read_archive_pages(spark, tables_dir)
     return pages.discover_archive_links(archive_pages, _menu_url(archive_pages))
 
 
 def discover_season_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Season result links of every tournament archive page."""
-    from matchframe.sources import pages
     return pages.discover_season_links(tables.read_archive_pages(spark, tables_dir))
 
 
 def limit_crawl_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The crawl scope: first 20 tournaments of the menu, first 3 seasons each."""
-    from matchframe.sources import pages
     archive_pages = tables.read_archive_pages(spark, tables_dir)
     links = pages.discover_archive_links(archive_pages, _menu_url(archive_pages))
     return pages.limit_crawl_scope(links, archive_pages, pages.discover_season_links(archive_pages))
 
 
 def _seeded_store(spark: SparkSession, tables_dir: str):
-    from matchframe.plans import ingest
-    from matchframe.session import scratch_path
     root = scratch_path(spark, "match_store")
     raw = tables.read_raw_matches(spark, tables_dir)
     ingest.seed_store_from_raw(spark, raw, f"{root}/matches", f"{root}/quarantine")
@@ -396,7 +375,6 @@ def _seeded_store(spark: SparkSession, tables_dir: str):
 
 def ingest_result_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matches appended to the stored history from the fetched result pages."""
-    from matchframe.plans import ingest
     root, base = _seeded_store(spark, tables_dir)
     result = ingest.ingest_result_pages(spark, tables.read_result_pages(spark, tables_dir),
                                         f"{root}/matches", f"{root}/quarantine", base)
@@ -407,8 +385,6 @@ def refresh_player_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full refresh: ingest the fetched pages into the stored history, rewrite
     the clean, players and model tables together, and report every player's
     statistics from the stored tables."""
-    from matchframe.plans import ingest, serving
-    from matchframe.sources import store
     root, base = _seeded_store(spark, tables_dir)
     ingest.ingest_result_pages(spark, tables.read_result_pages(spark, tables_dir),
                                f"{root}/matches", f"{root}/quarantine", base)
@@ -420,9 +396,6 @@ def refresh_player_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_model_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exported players table as the web app loads it."""
-    from matchframe.plans import serving
-    from matchframe.sources import store
-    from matchframe.session import scratch_path
     path = scratch_path(spark, "players")
     store.write_players(pipeline.model_tables(spark, tables_dir).players, path)
     return serving.web_players(store.read_players(spark, path))
@@ -433,39 +406,31 @@ def read_model_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six-number feature vector and label of every model row."""
-    from matchframe.operators import model
     return model.assemble_features(pipeline.model_tables(spark, tables_dir).model)
 
 
 def split_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeatable 80/20 train/test assignment of every model row."""
-    from matchframe.operators import model
     return model.split_train_test(pipeline.model_tables(spark, tables_dir).model)
 
 
 def balance_class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class weights that make both classes count equally."""
-    from matchframe.operators import model
     return model.class_weights(pipeline.model_tables(spark, tables_dir).model)
 
 
 def train_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit (or load) and save the 500-tree matchup forest; summary row."""
-    from matchframe.operators import model
-    from matchframe.plans import forest
     return forest.train_summary(spark, forest.ensure_release(spark, tables_dir), model.NUM_TREES)
 
 
 def holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy of the saved forest on its held-out rows (optimistic)."""
-    from matchframe.plans import forest
     return forest.holdout(spark, forest.ensure_release(spark, tables_dir))
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Importance of each of the six features in the saved forest."""
-    from matchframe.operators import model
-    from matchframe.plans import forest
     release = forest.ensure_release(spark, tables_dir)
     return spark.createDataFrame(model.part_importances(release.parts),
                                  "position int, feature string, importance double")
@@ -473,8 +438,6 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def predict_matchups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saved-forest predictions for every (player1, player2, surface) of the model table."""
-    from matchframe.operators import model
-    from matchframe.plans import forest
     release = forest.ensure_release(spark, tables_dir)
     matchups = release.model_rows.select("player1_id", "player2_id", "surface_id").distinct()
     return model.predict_matchups_parts(release.parts, matchups, release.players, release.model_rows,
@@ -483,7 +446,6 @@ def predict_matchups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def answer_prediction_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The API's answer to every logged winner-prediction request."""
-    from matchframe.plans import forest
     release = forest.ensure_release(spark, tables_dir)
     return forest.answer_prediction_requests(_parsed(spark, tables_dir), release)
 

@@ -11,6 +11,7 @@ from matchframe.schemas import MODEL_ROWS, PLAYERS
 
 
 def _planted(spark, n=3000, seed=7):
+    """Model rows made up for the test: player 1 wins when their total is higher, plus noise."""
     rnd = random.Random(seed)
     rows = []
     for i in range(n):

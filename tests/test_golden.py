@@ -19,6 +19,7 @@ def _clean_rows(spark, rows):
     return spark.createDataFrame(data, CLEAN_MATCHES)
 
 
+# Players, titles, dates and request times below are made up for the tests.
 GOLDEN = [
     (1, "Alba A.", "Berg B.", 1, "Hard Court"),
     (2, "Alba A.", "Berg B.", 1, "Clay"),
