@@ -1,0 +1 @@
+"""Column expressions (keys, hashes, dates, names) and the HTML element tree."""
