@@ -1,8 +1,9 @@
 """Benchmark decontamination: find and remove test passages in training text.
 
 The benchmark's n-grams are normalised, grouped and broadcast as a hash table.
-The token windows of every document probe it with their full words, so a hit is
-verified by the lookup itself. Only the hits leave the scan.
+A bitmap of their first words tells which token windows of a document are worth
+a probe; those are looked up by their full words, so the lookup verifies the
+hit. Only the hits leave the scan.
 """
 
 from __future__ import annotations
@@ -14,15 +15,19 @@ from matchframe.llm.words import ascii_lower, whole_text
 from matchframe.sources.staging import stage
 
 # After lower-casing, a word is a run of a-z, 0-9 and non-ASCII characters.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# (Naming the characters in a word is much faster than naming the others.)
+WORD = r"[0-9a-z\x80-\x{10FFFF}]+"
 # The same runs in a text that still has its capitals.
-CASED_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+CASED_WORD = r"[0-9A-Za-z\x80-\x{10FFFF}]+"
 WINDOW = 10
 # Documents are scanned in pieces of so many words, to bound a task's memory.
 PIECE_WORDS = 2048
 # A broadcast table holds at most so many bytes of n-grams; a larger benchmark
 # is looked up block by block.
 BLOCK_BYTES = 64 << 20
+# So many words of a window are looked up in the bitmap, which has 2^BITMAP_BITS bits.
+LEAD_WORDS = 3
+BITMAP_BITS = 20
 
 
 def word_list(text: Column) -> Column:
@@ -40,6 +45,22 @@ def _windows(words: Column, length: Column) -> Column:
                   F.transform(starts, lambda i: F.array_join(F.slice(words, i, length), " ")))
 
 
+def _lead_bit(words: Column, start: Column, length: Column) -> Column:
+    """The bitmap's bit for a window, from its first words. (A slice of the words
+    would take several times as long.)"""
+    lead = [F.when(length > i, F.get(words, start + (i - 1))) for i in range(1, LEAD_WORDS)]
+    return F.shiftrightunsigned(F.xxhash64(F.get(words, start - 1), *lead), 64 - BITMAP_BITS)
+
+
+def _lead_bitmap(grams: DataFrame) -> Column:
+    """The bits of all n-grams, 64 to a number, as a constant array."""
+    bit = grams.select(_lead_bit(F.split("gram", " "), F.lit(1), F.col("length")).alias("bit"))
+    cells = bit.groupBy(F.shiftright("bit", 6).cast("int").alias("cell")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 AS int))")).alias("bits"))
+    numbers = dict.fromkeys(range(1 << (BITMAP_BITS - 6)), 0) | {row["cell"]: row["bits"] for row in cells.collect()}
+    return F.split(F.lit(",".join(map(str, numbers.values()))), ",").cast("array<bigint>")
+
+
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """One row per distinct n-gram: ``gram``, its ``length`` in words and the
     ``items`` that hold it. An item with fewer words than ``window`` is one
@@ -69,20 +90,29 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WIN
     begins = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(PIECE_WORDS))
     pieces = docs.select("doc_id", "text_hash", F.explode(F.transform(begins, lambda b: F.struct(
         b.alias("begin"), F.slice("words", b + 1, PIECE_WORDS + max(lengths) - 1).alias("words")))).alias("piece"))
-    windows = pieces.select(
-        "doc_id", "text_hash", "piece", F.explode(F.array(*map(F.lit, lengths))).alias("length")).select(
-        "doc_id", "text_hash", "length", F.col("piece.begin").alias("begin"),
-        _windows(F.col("piece.words"), F.col("length")).alias("grams")).select(
-        "doc_id", "text_hash", "length", "begin", F.posexplode("grams").alias("offset", "gram"))
+    pieces = pieces.select("doc_id", "text_hash", "piece.begin", "piece.words",
+                           F.explode(F.array(*map(F.lit, lengths))).alias("length"))
 
     hits = None
     for block in range(blocks):
-        part = grams.filter(F.pmod(F.xxhash64("gram"), F.lit(blocks)) == block).select("gram", "items")
-        found = windows.join(F.broadcast(part), "gram")
+        part = grams.filter(F.pmod(F.xxhash64("gram"), F.lit(blocks)) == block)
+        bitmap = _lead_bitmap(part)
+
+        def worth_a_probe(start: Column) -> Column:
+            bit = _lead_bit(F.col("words"), start, F.col("length"))
+            cell = F.get(bitmap, F.shiftright(bit, 6).cast("int"))
+            return F.getbit(cell, (bit % 64).cast("int")) == 1
+
+        starts = F.filter(F.sequence(F.lit(1), F.size("words") - F.col("length") + 1), worth_a_probe)
+        windows = pieces.filter(F.size("words") >= F.col("length")).select(
+            "doc_id", "text_hash", "length", F.explode(F.transform(starts, lambda start: F.struct(
+                (F.col("begin") + start - 1).alias("begin"),
+                F.array_join(F.slice("words", start, F.col("length")), " ").alias("gram")))).alias("window")).select(
+            "doc_id", "text_hash", "length", "window.begin", "window.gram")
+        found = windows.join(F.broadcast(part.select("gram", "items")), "gram")
         hits = found if hits is None else hits.unionByName(found)
-    begin = F.col("begin") + F.col("offset")
     per_document = hits.groupBy("doc_id", "text_hash").agg(
-        F.array_sort(F.collect_set(F.struct(begin.alias("begin"), (begin + F.col("length")).alias("end")))).alias("found"),
+        F.array_sort(F.collect_set(F.struct("begin", (F.col("begin") + F.col("length")).alias("end")))).alias("found"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
     # A hit adds the words that no earlier hit has covered.
     nothing = F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("words"))

@@ -7,8 +7,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Runs of anything but the ASCII white space characters.
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
+# Runs of anything but the ASCII white space characters (\s in Java means no others).
+SPACED_WORD = r"\S+"
 
 
 def whole_text(text: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from matchframe.llm import decontamination, jobs
 
-WORD = re.compile(decontamination.WORD)
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
 def words_of(text):
