@@ -13,7 +13,7 @@ COMPLETE_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}.[0-9]{2}"
 # The first run of four ASCII digits in a page title is the season year.
 YEAR_RUN_PATTERN = r"([0-9]{4})"
 # An event name sits between "ATP", one white-space character, and a year.
-EVENT_NAME_PATTERN = r"ATP\s(.+?)\s\d{4}"
+EVENT_NAME_PATTERN = rf"ATP[{PY_WHITESPACE}](.+?)[{PY_WHITESPACE}]\d{{4}}"
 # A set score after surrounding white space is removed: optional sign, ASCII digits.
 SCORE_PATTERN = r"^[+-]?[0-9]+$"
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from matchframe.functions import keys
 from matchframe.functions.text import ascii_lower
-from matchframe.operators.dimensions import bounded_broadcast
 from matchframe.sources.staging import stage
 
 DEFAULT_MIN_YEAR = 2010
@@ -92,14 +91,12 @@ def surface_dimension(lookup: DataFrame) -> DataFrame:
             .groupBy("event_name").agg(F.max(surface).alias("court_surface")))
 
 
-def enrich_surface(df: DataFrame, lookup: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def enrich_surface(df: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add ``court_surface`` by exact event name (a null name gives null)."""
-    dim = bounded_broadcast(surface_dimension(lookup), max_broadcast_rows)
-    return df.join(dim, "event_name", "left")
+    return df.join(surface_dimension(lookup), "event_name", "left")
 
 
-def title_dimension(history: DataFrame, lookup: DataFrame, cutoff: int = DEFAULT_MIN_YEAR,
-                    max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def title_dimension(history: DataFrame, lookup: DataFrame, cutoff: int = DEFAULT_MIN_YEAR) -> DataFrame:
     """Per title: whether it is kept, its event name and court surface.
 
     Every cleaning rule above the row level depends on the title alone, plus
@@ -116,20 +113,18 @@ def title_dimension(history: DataFrame, lookup: DataFrame, cutoff: int = DEFAULT
                         & (F.col("_recent") == 1)).select("event_id")
     names = distinct_event_names(kept)
     named = assign_event_name(kept, names)
-    return enrich_surface(named, lookup, max_broadcast_rows)
+    return enrich_surface(named, lookup)
 
 
-def clean_matches(matches: DataFrame, lookup: DataFrame, cutoff: int = DEFAULT_MIN_YEAR,
-                  max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def clean_matches(matches: DataFrame, lookup: DataFrame, cutoff: int = DEFAULT_MIN_YEAR) -> DataFrame:
     """The cleaned match history, in order: complete dates, drop yearless
     events, keep seasons from the cutoff, attach event name and surface.
 
     Row-level steps are narrow expressions; the title-level steps come from
     :func:`title_dimension`, stored once and joined back on the exact title
-    (broadcast when the title count is within ``max_broadcast_rows``).
+    (as a stored table its size is known, so Spark picks the join by it).
     """
-    titles = bounded_broadcast(stage(title_dimension(matches, lookup, cutoff, max_broadcast_rows),
-                                     "titles"), max_broadcast_rows)
+    titles = stage(title_dimension(matches, lookup, cutoff), "titles")
     rows = filter_min_year(complete_match_date(matches), cutoff)
     return rows.join(titles, "event_id").select(
         "match_id", "seq", "event_id", "match_date", "player1", "player1_country",

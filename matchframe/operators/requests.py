@@ -34,6 +34,14 @@ def distinct_lines(api: DataFrame) -> DataFrame:
     return api.distinct()
 
 
+def is_one_json_value(body: Column) -> Column:
+    """Whether a text is one JSON value and nothing more. The parser ignores what
+    follows a value; inside a list and inside an object it can't."""
+    in_list = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), body, F.lit("}")))
+    return in_list.isNotNull() & in_object.isNotNull()
+
+
 def parse_api_requests(api: DataFrame) -> DataFrame:
     """One row per API call (POST to one of the two endpoints) with typed
     request fields, ``valid`` and ``error``.
@@ -44,7 +52,7 @@ def parse_api_requests(api: DataFrame) -> DataFrame:
     endpoints = [f"/{PREDICT}", f"/{STATS}"]
     calls = (distinct_lines(api.filter((F.col("method") == "POST") & F.col("path").isin(endpoints)))
              .withColumn("endpoint", F.substring(F.col("path"), 2, 1 << 20))
-             .withColumn("_v", F.expr("try_parse_json(body)")))
+             .withColumn("_v", F.when(is_one_json_value(F.col("body")), F.expr("try_parse_json(body)"))))
     is_object = F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False))
 
     def field(name: str) -> Column:

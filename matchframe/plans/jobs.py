@@ -139,7 +139,7 @@ def distinct_players(spark: SparkSession, tables_dir: str) -> DataFrame:
 def player_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The players table, written as a header CSV (overwriting any previous
     export) and read back."""
-    path = stable_path(spark, "exports/players")
+    path = stable_path(spark, f"exports/{forest.input_fingerprint(spark, tables_dir)}/players")
     store.write_players(features.player_index(pipeline.cleaned_history(spark, tables_dir)), path)
     return store.read_players(spark, path)
 
@@ -210,9 +210,9 @@ def parse_api_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every API call with its JSON body parsed into typed request fields;
     calls with an invalid body are also written to a quarantine table."""
     parsed = _parsed(spark, tables_dir)
-    invalid = tables.read_api_requests(spark, tables_dir).join(
-        parsed.filter(~F.col("valid")).select("request_id", "error"), "request_id", "left_semi")
-    invalid.distinct().write.parquet(scratch_path(spark, "quarantine/api_requests"))
+    invalid = requests.distinct_lines(tables.read_api_requests(spark, tables_dir)).join(
+        parsed.filter(~F.col("valid")).select("request_id", "error"), "request_id")
+    invalid.write.parquet(scratch_path(spark, "quarantine/api_requests"))
     return parsed
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -11,9 +13,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Post-shuffle work here is CPU-heavy per byte (regexes, hashes, sort
-    # aggregates), so aim for small partitions rather than the 64 MB default.
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
@@ -38,9 +37,22 @@ def build_session(master: str | None = None, app_name: str = "matchframe",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers, which may not have it installed."""
+    package = Path(__file__).resolve().parent
+    if any(f"{package.name}-package" in name for name in spark.sparkContext.listFiles):
+        return
+    archive = Path(tempfile.mkdtemp(prefix=f"{package.name}-")) / f"{package.name}-package.zip"
+    with zipfile.ZipFile(archive, "w") as packed:
+        for module in sorted(package.rglob("*.py")):
+            packed.write(module, module.relative_to(package.parent))
+    spark.sparkContext.addPyFile(str(archive))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

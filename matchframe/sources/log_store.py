@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchframe.operators.request_log import retain
 from matchframe.schemas import REQUEST_LOG
@@ -19,9 +20,10 @@ def write_log(records: DataFrame, path: str, mode: str = "append",
               max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
     """Append records as gzip JSON lines partitioned by ``log_date``.
 
-    Records are clustered by day first so each task writes few day folders.
+    Records are clustered by day first so each task writes few day folders; a
+    large day is split over several tasks.
     """
-    (records.select(*REQUEST_LOG.fieldNames()).repartition("log_date")
+    (records.select(*REQUEST_LOG.fieldNames()).hint("rebalance", F.col("log_date"))
      .write.mode(mode).partitionBy("log_date")
      .option("compression", "gzip").option("maxRecordsPerFile", max_records_per_file)
      .option("timestampFormat", TIMESTAMP_FORMAT)

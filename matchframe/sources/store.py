@@ -37,8 +37,8 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 def write_clean_matches(clean: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write the clean history as Parquet partitioned by season, so season
-    filters prune whole folders."""
-    (clean.select(*CLEAN_MATCHES.fieldNames()).repartition("match_year")
+    filters prune whole folders. A large season is written by several tasks."""
+    (clean.select(*CLEAN_MATCHES.fieldNames()).hint("rebalance", F.col("match_year"))
      .write.mode(mode).partitionBy("match_year").parquet(path))
 
 

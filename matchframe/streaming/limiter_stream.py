@@ -33,7 +33,6 @@ from matchframe.operators import limiters
 from matchframe.streaming.request_streams import request_stream
 
 LATENESS_MS = 15 * 60 * 1000
-FINAL_BATCH = 1 << 62
 ID_BUCKET = 1 << 16
 
 LATE, ADMITTED, REJECTED = "late", "admitted", "rejected"
@@ -151,19 +150,26 @@ def _decide(final_rows: DataFrame, states: DataFrame, kind: str, limit_t: int |
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, kind: str, state_dir: str,
                   out_dir: str) -> None:
-    """One micro-batch: lateness, buffering, decisions and the new state."""
-    prev = _latest_before(spark, state_dir, batch_id)
+    """One micro-batch: lateness, buffering, decisions and the new state.
+
+    Batch n writes version 2n, and an end of input after it version 2n + 1. A
+    batch reads only versions before its own, so a replay decides the same.
+    """
+    version = 2 * batch_id
+    prev = _latest_before(spark, state_dir, version)
     if prev is None:
         carried, buffer, states = None, _empty(spark, PENDING), _empty(spark, KEY_STATE)
     else:
         carried = _read(spark, f"{state_dir}/watermark/batch_id={prev}", WATERMARK).first()["max_t"]
         buffer = _read(spark, f"{state_dir}/buffer/batch_id={prev}", PENDING)
         states = _read(spark, f"{state_dir}/keys/batch_id={prev}", KEY_STATE)
-    lines = batch.distinct().persist()
+    cached = batch.distinct().persist()
+    lines = cached
     bounds = lines.agg(F.min("request_id").alias("lo"), F.max("request_id").alias("hi"),
                        F.max(F.unix_micros("received_at")).alias("top")).first()
     if bounds["lo"] is not None and _versions(spark, out_dir):
         seen = (spark.read.schema(DECISION).parquet(out_dir)
+                .filter(F.col("batch_id") < version)
                 .filter(F.col("request_id").between(bounds["lo"], bounds["hi"])).select("request_id"))
         lines = lines.join(seen.unionByName(buffer.select("request_id")), "request_id", "left_anti")
     lateness = LATENESS_MS * 1000
@@ -180,26 +186,32 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, kind: st
     else:
         final_rows, kept = pending.filter(F.col("t") < limit_t), pending.filter(F.col("t") >= limit_t)
     decisions, new_states, stepped = _decide(final_rows, states, kind, limit_t)
-    decisions.unionByName(late).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+    decisions.unionByName(late).write.mode("overwrite").parquet(f"{out_dir}/batch_id={version}")
     late.agg(F.count(F.lit(1)).alias("late_lines")).write.mode("overwrite").parquet(
-        f"{state_dir}/late_counts/batch_id={batch_id}")
-    kept.write.mode("overwrite").parquet(f"{state_dir}/buffer/batch_id={batch_id}")
+        f"{state_dir}/late_counts/batch_id={version}")
+    kept.write.mode("overwrite").parquet(f"{state_dir}/buffer/batch_id={version}")
     spark.createDataFrame([(top,)], WATERMARK).write.mode("overwrite").parquet(
-        f"{state_dir}/watermark/batch_id={batch_id}")
-    new_states.write.mode("overwrite").parquet(f"{state_dir}/keys/batch_id={batch_id}")
+        f"{state_dir}/watermark/batch_id={version}")
+    new_states.write.mode("overwrite").parquet(f"{state_dir}/keys/batch_id={version}")
     stepped.unpersist()
-    lines.unpersist()
+    cached.unpersist()
 
 
 def finish(spark: SparkSession, kind: str, state_dir: str, out_dir: str) -> None:
-    """End of input: decide every buffered line (no later line can precede it)."""
-    prev = _latest_before(spark, state_dir, FINAL_BATCH)
-    if prev is None:
+    """End of input: decide every buffered line (no later line can precede it)
+    and save what input that comes after all starts from."""
+    prev = _latest_before(spark, state_dir, 1 << 62)
+    if prev is None or prev % 2:
         return
+    version = prev + 1
     buffer = _read(spark, f"{state_dir}/buffer/batch_id={prev}", PENDING)
     states = _read(spark, f"{state_dir}/keys/batch_id={prev}", KEY_STATE)
-    decisions, _, stepped = _decide(buffer, states, kind, None)
-    decisions.write.mode("overwrite").parquet(f"{out_dir}/batch_id={FINAL_BATCH}")
+    decisions, new_states, stepped = _decide(buffer, states, kind, None)
+    decisions.write.mode("overwrite").parquet(f"{out_dir}/batch_id={version}")
+    _empty(spark, PENDING).write.mode("overwrite").parquet(f"{state_dir}/buffer/batch_id={version}")
+    _read(spark, f"{state_dir}/watermark/batch_id={prev}", WATERMARK).write.mode("overwrite").parquet(
+        f"{state_dir}/watermark/batch_id={version}")
+    new_states.write.mode("overwrite").parquet(f"{state_dir}/keys/batch_id={version}")
     stepped.unpersist()
 
 
