@@ -454,3 +454,18 @@ def player_surface_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matches, wins, losses and win rate of every player on every surface."""
     mt = pipeline.model_tables(spark, tables_dir)
     return stats.player_surface_records(mt.model, mt.players)
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected raw rows, result pages and request bodies by reason for each
+    ingest run, to watch the quality of scraping."""
+    raw = matches.drop_malformed_matches(tables.read_raw_matches(spark, tables_dir))
+    judged = (raw.select(F.lit("raw_matches").alias("source"), F.col("seq").alias("id"), "reason")
+              .unionByName(filter_result_pages(spark, tables_dir).select(
+                  F.lit("result_pages").alias("source"), F.col("page_seq").alias("id"), "reason"))
+              .unionByName(_parsed(spark, tables_dir).select(
+                  F.lit("api_requests").alias("source"), F.col("request_id").alias("id"), F.col("error").alias("reason"))))
+    runs = spark.read.parquet(tables.table_path(tables_dir, "ingest_runs"))
+    last_ids = F.array(*[F.struct(F.lit(source).alias("source"), F.col(column).alias("last_id")) for source, column in (
+        ("raw_matches", "last_seq"), ("result_pages", "last_page_seq"), ("api_requests", "last_request_id"))])
+    return reports.quarantine_summary(judged, runs.select("run_id", F.inline(last_ids)))
