@@ -173,3 +173,20 @@ __all__ = [
     "with_target", "distinct_players", "player_index", "head_to_head_feature", "matchup_hash",
     "prepare_model_table", "player_perspective", "dense_rank_by",
 ]
+
+
+def head_to_head_drift(clean: DataFrame, players: DataFrame, model: DataFrame) -> DataFrame:
+    """Per pair in the model table, seen from the smaller id: the ``stored``
+    head-to-head, the one ``requested`` from model rows alone, their ``drift``
+    and the ``dropped_matches`` that cause it (on no known surface)."""
+    low, high = F.least("player1_id", "player2_id"), F.greatest("player1_id", "player2_id")
+    seen = F.when(F.col("player1_id") == low, 1).otherwise(-1)
+    # In a name's matches against itself, wins and losses cancel out.
+    won = F.when(F.col("player1_id") == F.col("player2_id"), 0).otherwise(seen * F.col("target"))
+    pairs = model.groupBy(low.alias("low"), high.alias("high")).agg(
+        F.max(seen * F.col("head_to_head")).alias("stored"), F.sum(won).alias("requested"), F.count(F.lit(1)).alias("kept"))
+    played = _with_player_ids(clean, players).groupBy(low.alias("low"), high.alias("high")).agg(F.count(F.lit(1)).alias("played"))
+    return pairs.join(played, ["low", "high"]).select(
+        F.col("low").alias("player1_id"), F.col("high").alias("player2_id"), F.col("stored").cast("long").alias("stored"),
+        F.col("requested").cast("long").alias("requested"), (F.col("stored") - F.col("requested")).cast("long").alias("drift"),
+        (F.col("played") - F.col("kept")).cast("long").alias("dropped_matches"))

@@ -149,6 +149,12 @@ def head_to_head_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.head_to_head_feature(pipeline.cleaned_history(spark, tables_dir))
 
 
+def head_to_head_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where matches without a surface change the head-to-head of a pair."""
+    mt = pipeline.model_tables(spark, tables_dir)
+    return features.head_to_head_drift(mt.clean, mt.players, mt.model)
+
+
 def matchup_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exported winner-loser hash of every cleaned match."""
     clean = pipeline.cleaned_history(spark, tables_dir)
