@@ -1,11 +1,10 @@
 """Player search suggestions and the weekly most-suggested report.
 
 A suggestion is "the first five players by id whose name contains the
-term". Rather than testing every (term, player) pair, names are indexed by
-their 2-, 3- and 4-character substrings and every distinct term is
-equi-joined on its own leading n-gram; longer terms then check containment
-on those candidates only. Top-k per term uses a window group limit, which
-Spark applies partially before the shuffle.
+term". Rather than testing every (term, player) pair, every substring of a
+name is looked up among the distinct terms typed. The first players of each
+term are kept by a window group limit, which Spark applies before the
+shuffle, so a term that most names contain costs no more than another.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from matchframe.functions.text import js_trim
 
-GRAM_LENGTHS = (2, 3, 4)
+LEAST_TERM = 2
 SUGGESTIONS = 5
 TOP_PLAYERS = 10
 
@@ -27,20 +26,13 @@ def search_names(players: DataFrame) -> DataFrame:
                           "total_wins")
 
 
-def _grams_of_length(name: F.Column, k: int) -> F.Column:
-    """Array of (gram_len, gram) for every k-character substring of ``name``."""
-    def gram(i: F.Column) -> F.Column:
-        return F.struct(F.lit(k).alias("gram_len"), F.substring(name, i, k).alias("gram"))
-    return F.transform(F.sequence(F.lit(1), F.greatest(F.length(name) - (k - 1), F.lit(1))), gram)
-
-
-def _name_grams(names: DataFrame) -> DataFrame:
-    """(gram_len, gram, player_id) for every distinct 2-4 character substring."""
-    grams = F.array_distinct(F.flatten(F.array(
-        *[_grams_of_length(F.col("search_name"), k) for k in GRAM_LENGTHS])))
-    return (names.select("player_id", F.explode(grams).alias("_g"))
-            .select("player_id", "_g.gram_len", "_g.gram")
-            .filter(F.length("gram") == F.col("gram_len")))
+def _substrings(name: F.Column) -> F.Column:
+    """All distinct substrings of a name that are long enough to be searched for."""
+    def of_length(length: F.Column) -> F.Column:
+        return F.transform(F.sequence(F.lit(1), F.length(name) - length + 1),
+                           lambda start: F.substring(name, start, length))
+    lengths = F.sequence(F.lit(LEAST_TERM), F.length(name))
+    return F.when(F.length(name) >= LEAST_TERM, F.array_distinct(F.flatten(F.transform(lengths, of_length))))
 
 
 def suggestions_per_term(terms: DataFrame, players: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
@@ -48,18 +40,12 @@ def suggestions_per_term(terms: DataFrame, players: DataFrame, k: int = SUGGESTI
     by id whose search name contains the lower-cased term (terms of at least
     two characters)."""
     names = search_names(players)
-    low = F.lower(F.col("term"))
-    keyed = (terms.filter(F.length("term") >= 2).select("term").distinct()
-             .withColumn("_low", low)
-             .withColumn("gram_len", F.least(F.length("_low"), F.lit(max(GRAM_LENGTHS))))
-             .withColumn("gram", F.substring("_low", 1, max(GRAM_LENGTHS))))
-    keyed = keyed.filter(F.col("gram_len") >= min(GRAM_LENGTHS))
-    candidates = (keyed.join(_name_grams(names), ["gram_len", "gram"])
-                  .join(names, "player_id")
-                  .filter(F.instr(F.col("search_name"), F.col("_low")) > 0))
-    ranked = candidates.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("term").orderBy("player_id")))
-    return ranked.filter(F.col("rank") <= k).select(
+    typed = terms.filter(F.length("term") >= LEAST_TERM).select("term", F.lower("term").alias("lowered")).distinct()
+    parts = names.select("player_id", F.explode(_substrings(F.col("search_name"))).alias("lowered"))
+    found = parts.join(typed.select("lowered").distinct(), "lowered", "left_semi")
+    rank = F.row_number().over(Window.partitionBy("lowered").orderBy("player_id"))
+    first = found.withColumn("rank", rank).filter(F.col("rank") <= k)
+    return typed.join(first, "lowered").join(names, "player_id").select(
         "term", F.col("rank").cast("int").alias("rank"), "player_id", "player", "total_wins")
 
 

@@ -337,11 +337,8 @@ def limiter_rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame
 # ---------------------------------------------------------------- pages and ingestion
 
 
-def _menu_url(archive_pages: DataFrame) -> str:
-    """The tour menu: the first fetched page that is not an archive page."""
-    row = (archive_pages.filter(~F.col("url").endswith("/archive/"))
-           .orderBy("page_seq").select("url").first())
-    return row["url"] if row else ""
+# The tour menu, where a crawl starts.
+MENU_URL = "https://results.example.test/tennis/"
 
 
 def filter_result_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -354,10 +351,9 @@ def extract_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.page_matches(pages.parse_result_pages(tables.read_result_pages(spark, tables_dir)))
 
 
-def discover_archive_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+def discover_archive_links(spark: SparkSession, tables_dir: str, menu_url: str = MENU_URL) -> DataFrame:
     """Tournament archive links of the tour menu page, in menu order."""
-    archive_pages = tables.read_archive_pages(spark, tables_dir)
-    return pages.discover_archive_links(archive_pages, _menu_url(archive_pages))
+    return pages.discover_archive_links(tables.read_archive_pages(spark, tables_dir), menu_url)
 
 
 def discover_season_links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -365,10 +361,10 @@ def discover_season_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.discover_season_links(tables.read_archive_pages(spark, tables_dir))
 
 
-def limit_crawl_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
+def limit_crawl_scope(spark: SparkSession, tables_dir: str, menu_url: str = MENU_URL) -> DataFrame:
     """The crawl scope: first 20 tournaments of the menu, first 3 seasons each."""
     archive_pages = tables.read_archive_pages(spark, tables_dir)
-    links = pages.discover_archive_links(archive_pages, _menu_url(archive_pages))
+    links = pages.discover_archive_links(archive_pages, menu_url)
     return pages.limit_crawl_scope(links, archive_pages, pages.discover_season_links(archive_pages))
 
 
