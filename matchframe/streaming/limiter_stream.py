@@ -22,7 +22,9 @@ batch replayed after a restart produces the same result.
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -44,8 +46,10 @@ KEY_STATE = StructType([StructField("k1", StringType()), StructField("k2", Strin
                         StructField("recent", ArrayType(LongType()))])
 DECISION = StructType([StructField("request_id", LongType()), StructField("decision", StringType())])
 WATERMARK = StructType([StructField("max_t", LongType())])
-STEP_OUT = StructType([StructField("kind", StringType()), StructField("request_id", LongType()),
-                       StructField("decision", StringType())] + KEY_STATE.fields)
+# What deciding yields: decisions, and the new state of keys (without a request_id).
+STEP_OUT = StructType(DECISION.fields + KEY_STATE.fields)
+STEP_ARROW = pa.schema([("request_id", pa.int64()), ("decision", pa.string()), ("k1", pa.string()), ("k2", pa.string()),
+                        ("count", pa.int32()), ("last", pa.int64()), ("recent", pa.list_(pa.int64()))])
 
 
 def _fs(spark: SparkSession, path: str):
@@ -110,41 +114,40 @@ def prior_maximum(lines: DataFrame, carried: int | None) -> DataFrame:
             .withColumn("_prior", prior).drop("_in", "_before", "_b", "_t"))
 
 
-def _step(kind: str, limit_t: int | None):
-    """Per-key step: decide final rows in order from the key's state and
-    return decisions plus the new state (dropped when idle at ``limit_t``)."""
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        state_rows = pdf[pdf["kind"] == "s"]
-        rows = pdf[pdf["kind"] == "r"].sort_values(["t", "request_id"])
-        k1, k2 = pdf["k1"].iloc[0], pdf["k2"].iloc[0]
-        if len(state_rows):
-            s = state_rows.iloc[0]
-            recent = [] if s["recent"] is None else [int(x) for x in s["recent"]]
-            limiter = limiters.new_limiter(kind, int(s["count"]) if pd.notna(s["count"]) else 0,
-                                           int(s["last"]) if pd.notna(s["last"]) else None, recent)
-        else:
-            limiter = limiters.new_limiter(kind)
+def _step_batches(kind: str, limit_t: int | None, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Decide requests sorted by key and time, each key's saved state before
+    them. A key's new state follows its requests, unless it is idle at ``limit_t``."""
+    key, limiter = None, None
+
+    def new_state() -> list[dict]:
+        if limiter is None or (limit_t is not None and limiter.idle_at(limit_t)):
+            return []
+        count, last, recent = limiter.state()
+        return [{"k1": key[0], "k2": key[1], "count": count, "last": last, "recent": recent}]
+
+    for batch in batches:
         out = []
-        for rid, t in zip(rows["request_id"].tolist(), rows["t"].tolist()):
-            ok = limiter.offer(int(t))
-            out.append(("d", int(rid), ADMITTED if ok else REJECTED, None, None, None, None, None))
-        if limit_t is None or not limiter.idle_at(limit_t):
-            count, last, recent = limiter.state()
-            out.append(("s", None, None, k1, k2, count, last, recent))
-        return pd.DataFrame(out, columns=STEP_OUT.fieldNames())
-    return run
+        for row in batch.to_pylist():
+            if (row["k1"], row["k2"]) != key:
+                out += new_state()
+                key, limiter = (row["k1"], row["k2"]), limiters.new_limiter(kind)
+            if row["request_id"] is None:
+                limiter = limiters.new_limiter(kind, row["count"], row["last"], row["recent"])
+            else:
+                out.append({"request_id": row["request_id"], "decision": ADMITTED if limiter.offer(row["t"]) else REJECTED})
+        yield pa.RecordBatch.from_pylist(out, schema=STEP_ARROW)
+    yield pa.RecordBatch.from_pylist(new_state(), schema=STEP_ARROW)
 
 
 def _decide(final_rows: DataFrame, states: DataFrame, kind: str, limit_t: int | None):
-    tagged = (final_rows.select(F.lit("r").alias("kind"), "request_id", "k1", "k2", "t",
-                                F.lit(None).cast("int").alias("count"), F.lit(None).cast("long").alias("last"),
-                                F.lit(None).cast(ArrayType(LongType())).alias("recent"))
-              .unionByName(states.select(F.lit("s").alias("kind"), F.lit(None).cast("long").alias("request_id"),
-                                         "k1", "k2", F.lit(None).cast("long").alias("t"), "count", "last",
-                                         "recent")))
-    stepped = tagged.groupBy("k1", "k2").applyInPandas(_step(kind, limit_t), STEP_OUT).persist()
-    decisions = stepped.filter(F.col("kind") == "d").select("request_id", "decision")
-    new_states = stepped.filter(F.col("kind") == "s").select(*KEY_STATE.fieldNames())
+    """Decisions on the rows and the new key states. A key's rows are streamed
+    through its task in order, never held together."""
+    keyed = final_rows.select(*PENDING.fieldNames()).unionByName(states, allowMissingColumns=True)
+    ordered = keyed.repartition("k1", "k2").sortWithinPartitions(
+        "k1", "k2", F.col("request_id").isNotNull(), "t", "request_id")
+    stepped = ordered.mapInArrow(lambda batches: _step_batches(kind, limit_t, batches), STEP_OUT).persist()
+    decisions = stepped.filter(F.col("request_id").isNotNull()).select(*DECISION.fieldNames())
+    new_states = stepped.filter(F.col("request_id").isNull()).select(*KEY_STATE.fieldNames())
     return decisions, new_states, stepped
 
 
