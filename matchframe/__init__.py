@@ -7,4 +7,4 @@ validated, rate-limited and summarised -- all as DataFrame, Structured
 Streaming and MLlib jobs that partition their work across a cluster.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -94,13 +94,10 @@ def _pair_sign() -> F.Column:
             .when(F.col("player1") > F.col("player2"), -1).otherwise(0).cast("long"))
 
 
-def head_to_head_feature(clean: DataFrame) -> DataFrame:
-    """``match_id, head_to_head`` for every cleaned match.
-
-    For a match (a, b): wins of a as player 1 against b minus wins of b as
-    player 1 against a, over the whole table. Computed as one signed sum per
-    unordered pair (partially aggregated) joined back on the pair.
-    """
+def _with_head_to_head(clean: DataFrame) -> DataFrame:
+    """Add ``target`` and ``head_to_head``: for a match (a, b), wins of a as
+    player 1 against b minus wins of b as player 1 against a, over the whole
+    table. It is one signed sum per unordered pair, joined back on the pair."""
     signed = (with_target(clean)
               .withColumn("_lo", F.least("player1", "player2"))
               .withColumn("_hi", F.greatest("player1", "player2"))
@@ -108,7 +105,13 @@ def head_to_head_feature(clean: DataFrame) -> DataFrame:
     pair_sums = (signed.groupBy("_lo", "_hi")
                  .agg(F.sum(F.col("_s") * F.col("target")).alias("_d")))
     return (signed.join(pair_sums, ["_lo", "_hi"])
-            .select("match_id", (F.col("_s") * F.col("_d")).cast("long").alias("head_to_head")))
+            .withColumn("head_to_head", (F.col("_s") * F.col("_d")).cast("long"))
+            .drop("_lo", "_hi", "_s", "_d"))
+
+
+def head_to_head_feature(clean: DataFrame) -> DataFrame:
+    """``match_id, head_to_head`` for every cleaned match."""
+    return _with_head_to_head(clean).select("match_id", "head_to_head")
 
 
 def _with_player_ids(clean: DataFrame, players: DataFrame) -> DataFrame:
@@ -142,8 +145,7 @@ def prepare_model_table(clean: DataFrame, players: DataFrame) -> DataFrame:
     Ids, totals and head-to-head are computed over every cleaned match before
     rows with an unknown surface are dropped.
     """
-    h2h = head_to_head_feature(clean)
-    rows = with_target(_with_player_ids(clean, players)).join(h2h, "match_id")
+    rows = _with_player_ids(_with_head_to_head(clean), players)
     home = F.col("target") == 1
     winner_id = F.when(home, F.col("player1_id")).otherwise(F.col("player2_id"))
     loser_id = F.when(home, F.col("player2_id")).otherwise(F.col("player1_id"))

@@ -14,6 +14,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchframe import __version__
 from matchframe.operators import clean as clean_ops
 from matchframe.operators import (
     cache, features, limiters, matches, model, reports, request_log, requests, search, stats,
@@ -139,7 +140,7 @@ def distinct_players(spark: SparkSession, tables_dir: str) -> DataFrame:
 def player_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The players table, written as a header CSV (overwriting any previous
     export) and read back."""
-    path = stable_path(spark, f"exports/{forest.input_fingerprint(spark, tables_dir)}/players")
+    path = stable_path(spark, f"exports/{tables.input_fingerprint(spark, tables_dir)}/players")
     store.write_players(features.player_index(pipeline.cleaned_history(spark, tables_dir)), path)
     return store.read_players(spark, path)
 
@@ -149,9 +150,20 @@ def head_to_head_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.head_to_head_feature(pipeline.cleaned_history(spark, tables_dir))
 
 
+def _release(spark: SparkSession, tables_dir: str) -> serving.Release:
+    """The published clean, players and model tables of these inputs. They are
+    published on first use; later jobs load them."""
+    root = stable_path(spark, f"releases/{__version__}-{tables.input_fingerprint(spark, tables_dir)}")
+    path, finished = serving.find_release(spark, root)
+    if finished:
+        return serving.load_release(spark, path)
+    return serving.publish_model_tables(spark, pipeline.staged_history(spark, tables_dir),
+                                        tables.read_surface_lookup(spark, tables_dir), path)
+
+
 def head_to_head_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where matches without a surface change the head-to-head of a pair."""
-    mt = pipeline.model_tables(spark, tables_dir)
+    mt = _release(spark, tables_dir)
     return features.head_to_head_drift(mt.clean, mt.players, mt.model)
 
 
@@ -161,14 +173,6 @@ def matchup_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.matchup_hash(clean, features.player_index(clean))
 
 
-def _release(spark: SparkSession, tables_dir: str):
-    """Publish clean, players, surfaces and model tables to a new release
-    folder and load them back with explicit schemas."""
-    return serving.publish_model_tables(spark, pipeline.staged_history(spark, tables_dir),
-                                        tables.read_surface_lookup(spark, tables_dir),
-                                        scratch_path(spark, "release"))
-
-
 def prepare_model_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model table, published with the players and surfaces tables and
     read back."""
@@ -177,30 +181,30 @@ def prepare_model_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def player_perspective(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every model row from both players' side."""
-    return features.player_perspective(pipeline.model_tables(spark, tables_dir).model).drop(
+    return features.player_perspective(_release(spark, tables_dir).model).drop(
         "own_total_wins")
 
 
 def lookup_total_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The win total the stats lookup reports for each player with model rows."""
-    return stats.lookup_total_wins(pipeline.model_tables(spark, tables_dir).model)
+    return stats.lookup_total_wins(_release(spark, tables_dir).model)
 
 
 def nemesis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each player's nemesis and its score."""
-    mt = pipeline.model_tables(spark, tables_dir)
+    mt = _release(spark, tables_dir)
     return stats.nemesis(mt.model, mt.players)
 
 
 def favorite_surface(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each winning player's favourite surface."""
-    mt = pipeline.model_tables(spark, tables_dir)
+    mt = _release(spark, tables_dir)
     return stats.favorite_surface(mt.model, mt.players)
 
 
 def player_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every player's total wins, nemesis and favourite surface."""
-    mt = pipeline.model_tables(spark, tables_dir)
+    mt = _release(spark, tables_dir)
     return stats.player_stats(mt.model, mt.players)
 
 
@@ -234,7 +238,7 @@ def format_player_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resolve_player(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requested names resolved to player ids."""
-    players = pipeline.model_tables(spark, tables_dir).players
+    players = _release(spark, tables_dir).players
     return requests.resolve_player(_parsed(spark, tables_dir), players)
 
 
@@ -245,13 +249,13 @@ def resolve_surface(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def head_to_head_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request-time head-to-head of every resolved prediction request."""
-    mt = pipeline.model_tables(spark, tables_dir)
+    mt = _release(spark, tables_dir)
     return requests.head_to_head_pair(_parsed(spark, tables_dir), mt.players, mt.model)
 
 
 def matchup_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model rows between the two players of every resolved prediction request."""
-    mt = pipeline.model_tables(spark, tables_dir)
+    mt = _release(spark, tables_dir)
     return requests.matchup_history(_parsed(spark, tables_dir), mt.players, mt.model)
 
 
@@ -265,13 +269,13 @@ def answer_stats_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def suggest_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The web app's five suggestions for every typed search term."""
-    players = pipeline.model_tables(spark, tables_dir).players
+    players = _release(spark, tables_dir).players
     return search.suggest_players(tables.read_player_searches(spark, tables_dir), players)
 
 
 def top_searched_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most suggested players of every week."""
-    players = pipeline.model_tables(spark, tables_dir).players
+    players = _release(spark, tables_dir).players
     searches = tables.read_player_searches(spark, tables_dir)
     return search.top_searched_players(searches, search.suggest_players(searches, players))
 
@@ -399,7 +403,7 @@ def refresh_player_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_model_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exported players table as the web app loads it."""
     path = scratch_path(spark, "players")
-    store.write_players(pipeline.model_tables(spark, tables_dir).players, path)
+    store.write_players(_release(spark, tables_dir).players, path)
     return serving.web_players(store.read_players(spark, path))
 
 
@@ -408,17 +412,17 @@ def read_model_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six-number feature vector and label of every model row."""
-    return model.assemble_features(pipeline.model_tables(spark, tables_dir).model)
+    return model.assemble_features(_release(spark, tables_dir).model)
 
 
 def split_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeatable 80/20 train/test assignment of every model row."""
-    return model.split_train_test(pipeline.model_tables(spark, tables_dir).model)
+    return model.split_train_test(_release(spark, tables_dir).model)
 
 
 def balance_class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class weights that make both classes count equally."""
-    return model.class_weights(pipeline.model_tables(spark, tables_dir).model)
+    return model.class_weights(_release(spark, tables_dir).model)
 
 
 def train_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -454,7 +458,7 @@ def answer_prediction_requests(spark: SparkSession, tables_dir: str) -> DataFram
 
 def player_surface_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matches, wins, losses and win rate of every player on every surface."""
-    mt = pipeline.model_tables(spark, tables_dir)
+    mt = _release(spark, tables_dir)
     return stats.player_surface_records(mt.model, mt.players)
 
 

@@ -19,7 +19,7 @@ CSV_OPTIONS = {
     "escape": '"',
     "encoding": "UTF-8",
 }
-# Reading also accepts quoted fields that span lines.
+# Names may span lines. (Files read so can't be split: only for small tables.)
 CSV_READ_OPTIONS = dict(CSV_OPTIONS, multiLine="true")
 
 
@@ -76,7 +76,7 @@ def write_model_rows(model: DataFrame, path: str, mode: str = "errorifexists") -
 
 
 def read_model_rows(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(MODEL_ROWS).options(**CSV_READ_OPTIONS).csv(path)
+    return spark.read.schema(MODEL_ROWS).options(**CSV_OPTIONS).csv(path)
 
 
 def read_match_store(spark: SparkSession, path: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.schemas import TABLE_SCHEMAS
@@ -11,35 +14,42 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-# Fact tables and the id column they are spread by when they arrive in fewer
-# splits than there are cores (the narrow per-row work before the first
-# shuffle -- regexes, hashes, JSON parsing, HTML parsing -- then uses every core).
+# What match history, features and models are made from.
+HISTORY_TABLES = ("raw_matches", "surface_lookup")
+
+
+def input_fingerprint(spark: SparkSession, tables_dir: str, names: Iterable[str] = HISTORY_TABLES) -> str:
+    """Identity of input tables: their paths, sizes and modification times."""
+    parts = []
+    for name in names:
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        parts.append(f"{fs.makeQualified(path).toString()}|{fs.getContentSummary(path).getLength()}"
+                     f"|{fs.getFileStatus(path).getModificationTime()}")
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:24]
+
+
+# The id columns that input tables can be spread by.
 SPREAD_KEYS = {
     "raw_matches": "seq",
     "result_pages": "page_seq",
+    "archive_pages": "page_seq",
     "api_requests": "request_id",
     "player_searches": "search_id",
 }
-
-
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-spread a scan over all cores when it has fewer splits than cores.
-
-    A large input already arrives in many file splits and is returned as it
-    is; a small input stored as one row group would otherwise put every
-    narrow step before the first shuffle into a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key)
+# A session setting: spread input tables over so many tasks as they are read.
+# For small tables in one row group, which one task would read and parse. Unset,
+# tables are read in their own splits, without a shuffle.
+INPUT_PARTITIONS = "spark.matchframe.inputPartitions"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet input table with its declared schema (no inference)."""
     df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
-    key = SPREAD_KEYS.get(name)
-    return spread(df, key) if key else df
+    partitions = spark.conf.get(INPUT_PARTITIONS, None)
+    if partitions and name in SPREAD_KEYS:
+        return df.repartition(int(partitions), SPREAD_KEYS[name])
+    return df
 
 
 def read_raw_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
