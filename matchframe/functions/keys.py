@@ -10,6 +10,8 @@ from matchframe.functions.text import PY_WHITESPACE, strip_chars
 # A stored date is complete when it starts with a year, a hyphen, two digits,
 # any one character and two digits (for example 2023-28.03. 19:30).
 COMPLETE_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}.[0-9]{2}"
+# Year, day and month at the start of a completed date.
+DAY_PATTERN = r"^([0-9]{4})-([0-9]{2})\.([0-9]{2})"
 # The first run of four ASCII digits in a page title is the season year.
 YEAR_RUN_PATTERN = r"([0-9]{4})"
 # An event name sits between "ATP", one white-space character, and a year.
@@ -61,6 +63,13 @@ def match_year(completed_date: Column) -> Column:
     return F.when(head.rlike(r"^[0-9]{4}$"), head.cast("int"))
 
 
+def match_day(completed_date: Column) -> Column:
+    """The calendar date that a completed date such as 2023-28.03. 19:30 starts
+    with, or null when it names no real day."""
+    parts = [F.regexp_extract(completed_date, DAY_PATTERN, group) for group in (1, 3, 2)]
+    return F.concat_ws("-", *parts).try_cast("date")
+
+
 def event_name(event_id: Column) -> Column:
     """The event name a title mentions, or null when the title has none."""
     name = F.regexp_extract(event_id, EVENT_NAME_PATTERN, 1)

@@ -24,14 +24,18 @@ def complete_match_date(matches: DataFrame) -> DataFrame:
                               keys.complete_match_date(F.col("event_id"), F.col("match_date")))
 
 
+def yearless_titles(completed: DataFrame) -> DataFrame:
+    """Distinct titles (``event_id``) without a year of which a row still has an
+    incomplete date. Titles compare exactly."""
+    return (completed
+            .filter(keys.title_year(F.col("event_id")).isNull()
+                    & ~keys.is_complete_date(F.col("match_date")))
+            .select("event_id").distinct())
+
+
 def drop_yearless_events(completed: DataFrame) -> DataFrame:
-    """Drop every row of a title that has no year while one of its rows still
-    has an incomplete date. Titles compare exactly."""
-    bad_titles = (completed
-                  .filter(keys.title_year(F.col("event_id")).isNull()
-                          & ~keys.is_complete_date(F.col("match_date")))
-                  .select("event_id").distinct())
-    return completed.join(bad_titles, "event_id", "left_anti")
+    """Drop every row of a yearless title."""
+    return completed.join(yearless_titles(completed), "event_id", "left_anti")
 
 
 def filter_min_year(df: DataFrame, cutoff: int = DEFAULT_MIN_YEAR) -> DataFrame:

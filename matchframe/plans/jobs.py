@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from matchframe import __version__
 from matchframe.operators import clean as clean_ops
 from matchframe.operators import (
-    cache, features, limiters, matches, model, reports, request_log, requests, search, stats,
+    cache, crawl, features, limiters, lineage, matches, model, past_features, ratings, reports, request_log, requests,
+    search, spellings, stats,
 )
-from matchframe.plans import forest, ingest, pipeline, serving
+from matchframe.plans import backtest, forest, ingest, pipeline, serving
 from matchframe.session import scratch_path, stable_path
 from matchframe.sources import log_store, pages, store, tables
 
@@ -475,3 +476,47 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     last_ids = F.array(*[F.struct(F.lit(source).alias("source"), F.col(column).alias("last_id")) for source, column in (
         ("raw_matches", "last_seq"), ("result_pages", "last_page_seq"), ("api_requests", "last_request_id"))])
     return reports.quarantine_summary(judged, runs.select("run_id", F.inline(last_ids)))
+
+
+# ---------------------------------------------------------------- analysis
+
+
+def trace_raw_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each stored raw row reaches the model table, or which step removed it."""
+    return lineage.trace_raw_matches(tables.read_raw_matches(spark, tables_dir), _release(spark, tables_dir).clean)
+
+
+def past_only_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Win totals and head-to-head of every model row as they stood before the match."""
+    release = _release(spark, tables_dir)
+    return past_features.past_only_features(release.clean, release.players)
+
+
+def backtest_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many winners of the latest seasons a forest fitted on earlier ones names."""
+    return backtest.backtest_forest(past_only_features(spark, tables_dir))
+
+
+def rate_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every player's rating by whom they beat."""
+    release = _release(spark, tables_dir)
+    return ratings.rate_players(release.clean, release.players)
+
+
+def crawl_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which listed seasons have their result pages, to plan the next crawl."""
+    fetched = tables.read_result_pages(spark, tables_dir).select("page_seq", "fetched_at")
+    return crawl.crawl_backlog(discover_season_links(spark, tables_dir),
+                               filter_result_pages(spark, tables_dir).join(fetched, "page_seq"))
+
+
+def correct_player_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The player most likely meant by each requested name that matches none."""
+    players = _release(spark, tables_dir).players
+    return spellings.correct_player_names(requests.resolve_player(_parsed(spark, tables_dir), players), players)
+
+
+def unify_player_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of players over all spellings of their names."""
+    release = _release(spark, tables_dir)
+    return spellings.unify_player_records(release.clean, release.players)
