@@ -188,5 +188,7 @@ def extract_main_text(pages: DataFrame, column: str = "text") -> DataFrame:
         return pd.Series(texts, dtype=object)
 
     templates = stage(site_templates(pages), "site-templates")
-    joined = pages.join(templates, page_host(pages["url"]) == templates["template_host"], "left")
-    return joined.withColumn(column, extract("html", "template")).drop("template_host", "template")
+    kept = [name for name in pages.columns if name.lower() != column.lower()]
+    packed = pages.select(F.struct(*kept).alias("page"), page_host(F.col("url")).alias("host"))
+    return packed.join(templates, F.col("host") == F.col("template_host"), "left").select(
+        "page.*", extract("page.html", "template").alias(column))

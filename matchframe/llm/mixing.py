@@ -212,14 +212,15 @@ def take_documents(documents: DataFrame, weights: DataFrame, size: Column, keys:
     """
     added = ["size", "source_size", "target", "copies"]
     measured = F.coalesce(size, F.lit(0)).cast("long")
-    numbered = documents.select(F.struct("*").alias("record"), "source", measured.alias("size"),
+    kept = [name for name in documents.columns if name.lower() not in added]
+    numbered = documents.select(F.struct(*kept).alias("record"), "source", measured.alias("size"),
                                 ticket(keys, seed).alias("ticket"))
     plan = plan_mixture(numbered.select("source", "size", "ticket"), weights, shards, cap, seed)
     plan = plan.withColumnRenamed("source", "planned")
     mine = F.filter("ranges", lambda r: (F.col("ticket") >= r["first"]) & (F.col("ticket") < r["last"]))
-    kept = [F.col("record")[name].alias(name) for name in documents.columns if name.lower() not in added]
     return numbered.join(plan, F.col("source").eqNullSafe(F.col("planned")), "left").select(
-        *kept, "size", "source_size", "target", F.transform(mine, lambda r: r["shard"]).alias("copies"))
+        "record", "size", "source_size", "target", F.transform(mine, lambda r: r["shard"]).alias("copies")).select(
+        "record.*", *added)
 
 
 def draw_mixture(documents: DataFrame, weights: DataFrame, size: Column, keys: list[str], shards: int = 16,

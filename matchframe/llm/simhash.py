@@ -173,5 +173,6 @@ def keep_one_of_each(documents: DataFrame, radius: int = RADIUS, shingle_words:
     smallest = rows.groupBy("fingerprint").agg(first.alias("key"))
     groups = smallest.join(near_duplicates(rows, radius), "fingerprint").groupBy("component")
     heads = groups.agg(F.min(F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key"))["key"].alias("document_key"))
-    kept = documents.withColumn("document_key", key).join(stage(heads.select("document_key"), "kept-documents"), "document_key", "left_semi")
-    return kept.dropDuplicates(["document_key"]).drop("document_key")
+    keyed = documents.select(F.struct("*").alias("document"), key.alias("document_key"))
+    kept = keyed.join(stage(heads.select("document_key"), "kept-documents"), "document_key", "left_semi")
+    return kept.dropDuplicates(["document_key"]).select("document.*")
