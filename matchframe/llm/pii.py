@@ -115,8 +115,10 @@ def rewrites(text: str) -> list[tuple[int, int, str]]:
             found += [(m.start(), m.end(), LOOKALIKE_TABLE[ord(m[0])]) for m in LOOKALIKE.finditer(text)]
     # The patterns are slow; these looks at the plain words tell where one can match.
     plain = text.encode("utf-8", "surrogatepass").translate(PLAIN_WORDS)
-    if b" at " in plain and (b" dot " in plain or BRACKETED_AT.search(text)):
+    dot = b" dot " in plain
+    if b" at " in plain and (dot or BRACKETED_AT.search(text)):
         found += [(m.start(), m.end(), "@") for m in AT.finditer(text)]
+    if dot:
         found += [(m.start(), m.end(), ".") for m in DOT.finditer(text)]
     if b"\1" * LEAST_SPELLED in bytes(map(SPELLED_BYTES.__contains__, plain.split())):
         for run in SPELLED.finditer(text):

@@ -44,6 +44,9 @@ def test_long_runs_take_linear_time():
 @pytest.mark.parametrize("text,found,kind", [
     ("ask jo.roe (at) example [dot] com today", "jo.roe (at) example [dot] com", "email"),
     ("é ask jo at mail dot example dot com", "jo at mail dot example dot com", "email"),
+    ("Frag jo@example dot com dazu", "jo@example dot com", "email"),
+    ("Frag jo@example[dot]com dazu", "jo@example[dot]com", "email"),
+    ("Frag jo[at]example.com dazu", "jo[at]example.com", "email"),
     ("\U0001F600 ｊｏ＠ｅｘａｍｐｌｅ．com", "ｊｏ＠ｅｘａｍｐｌｅ．com", "email"),
     ("call plus four nine, one seven one five five five one two!", "plus four nine, one seven one five five five one two", "phone"),
     ("ip ١٠.0.0.1 there", "١٠.0.0.1", "ip"),
