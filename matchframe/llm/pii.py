@@ -43,15 +43,18 @@ DIGIT_WORDS = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 DIGIT_OF = {word: str(digit) for words in DIGIT_WORDS for digit, word in enumerate(words.split())}
-# Fewer digits in a row than this are left as words.
-LEAST_SPELLED = 7
+# The shortest identifier, an IP address, has so many digits, and the longest IP address so many.
+LEAST_DIGITS = 4
+MOST_IP_DIGITS = 12
 
 _DIGIT_WORD = "(?:" + "|".join(sorted(DIGIT_OF, key=len, reverse=True)) + ")"
-SPELLED = re.compile(rf"\b(?:plus[ \n]+)?{_DIGIT_WORD}(?:[ ,.\n-]{{1,3}}{_DIGIT_WORD}){{{LEAST_SPELLED - 1},}}\b", re.IGNORECASE)
-SPELLED_BYTES = frozenset(word.encode() for word in DIGIT_OF)
+_DOT = r"(?:\s?[\[({<]\s?dot\s?[\])}>]\s?|\s+dot\s+)"
+# Numbers of words and digits, as in "+49 one seven six 555", "one dot 2 dot ..."
+SPELLED = re.compile(rf"\b(?:plus[ \n]+)?(?:{_DIGIT_WORD}|[0-9]++)(?:(?:[ ,.\n()-]{{1,3}}|{_DOT})(?:{_DIGIT_WORD}|[0-9]++))+\b", re.IGNORECASE)
+SPELLED_PART = re.compile(rf"{_DIGIT_WORD}|[0-9]++", re.IGNORECASE)
 # Lower-cases ASCII and turns its punctuation into spaces.
 PLAIN_WORDS = bytes(ord(chr(i).lower()) if chr(i).isalnum() or i > 127 else 32 for i in range(128)) + bytes(range(128, 256))
-SPELLED_PART = re.compile(rf"plus|{_DIGIT_WORD}", re.IGNORECASE)
+SPELLED_BYTES = frozenset(form.encode().translate(PLAIN_WORDS) for word in DIGIT_OF for form in (word, word.upper()))
 BRACKETED_AT = re.compile(r"[\[({<]\s?at", re.IGNORECASE)
 AT = re.compile(r"\s?[\[({<]\s?at\s?[\])}>]\s?|\s+at\s+(?=[a-z0-9-]+(?:\s+dot\s+|\s?[\[({<]\s?dot\s?[\])}>]\s?)[a-z])", re.IGNORECASE)
 DOT = re.compile(r"\s?[\[({<]\s?dot\s?[\])}>]\s?|\s+dot\s+(?=[a-z0-9])", re.IGNORECASE)
@@ -106,6 +109,35 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def _has_spelled_number(words: list[bytes]) -> bool:
+    """Whether a digit word stands next to another, a number or a "dot"."""
+    spelled = bytes(map(SPELLED_BYTES.__contains__, words))
+    at = spelled.find(1)
+    while at >= 0:
+        if any(word in SPELLED_BYTES or word == b"dot" or word.isdigit() for word in (*words[max(at - 1, 0):at], *words[at + 1:at + 2])):
+            return True
+        at = spelled.find(1, at + 1)
+    return False
+
+
+def _spelled_digits(text: str, begin: int, end: int) -> list[tuple[int, int, str]]:
+    """What the words in a number of words and digits stand for."""
+    parts = [(m.start(), m.end(), DIGIT_OF.get(m[0].lower())) for m in SPELLED_PART.finditer(text, begin, end)]
+    size = sum(1 if digit else upto - start for start, upto, digit in parts)
+    if size < LEAST_DIGITS or not any(digit for _, _, digit in parts):
+        return []
+    found = [(begin, parts[0][0], "+")] if parts[0][0] > begin else []
+    last = None  # where the word before ends
+    for start, upto, digit in parts:
+        if digit:
+            gap = "" if last is None else text[last:start]
+            # What parts two words belongs to the second, but for the dots of an IP address.
+            dotted = "dot" in gap.lower() or gap == "." and size <= MOST_IP_DIGITS
+            found.append((start if dotted else start - len(gap), upto, digit))
+        last = upto if digit else None
+    return found
+
+
 def rewrites(text: str) -> list[tuple[int, int, str]]:
     """Disjoint source ranges and what they stand for, in order."""
     found = []
@@ -120,13 +152,9 @@ def rewrites(text: str) -> list[tuple[int, int, str]]:
         found += [(m.start(), m.end(), "@") for m in AT.finditer(text)]
     if dot:
         found += [(m.start(), m.end(), ".") for m in DOT.finditer(text)]
-    if b"\1" * LEAST_SPELLED in bytes(map(SPELLED_BYTES.__contains__, plain.split())):
+    if _has_spelled_number(plain.split()):
         for run in SPELLED.finditer(text):
-            end = None
-            for word in SPELLED_PART.finditer(text, run.start(), run.end()):
-                # What parts two words belongs to the second.
-                found.append((word.start() if end is None else end, word.end(), DIGIT_OF.get(word[0].lower(), "+")))
-                end = word.end()
+            found += _spelled_digits(text, run.start(), run.end())
     found.sort()
     disjoint, done = [], 0
     for begin, end, replacement in found:

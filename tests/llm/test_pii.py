@@ -37,7 +37,8 @@ def test_plain_spans_on_random_texts():
 
 
 def test_long_runs_take_linear_time():
-    for text in ("a" * 300_000, "1" * 300_000, "1.2." * 60_000, "+1 " * 60_000, "a@" * 100_000):
+    for text in ("a" * 300_000, "1" * 300_000, "1.2." * 60_000, "+1 " * 60_000, "a@" * 100_000, "one " * 60_000,
+                 "one 2 dot " * 30_000, "one 1" + " " * 300_000, "one two " + "1" * 300_000 + "x"):
         pii.personal_spans(text)
 
 
@@ -49,6 +50,12 @@ def test_long_runs_take_linear_time():
     ("Frag jo[at]example.com dazu", "jo[at]example.com", "email"),
     ("\U0001F600 ｊｏ＠ｅｘａｍｐｌｅ．com", "ｊｏ＠ｅｘａｍｐｌｅ．com", "email"),
     ("call plus four nine, one seven one five five five one two!", "plus four nine, one seven one five five five one two", "phone"),
+    ("call +49 one seven six 5551234 now", "+49 one seven six 5551234", "phone"),
+    ("call plus 49 one seven six 5551234 now", "plus 49 one seven six 5551234", "phone"),
+    ("card 4111 1111 one one one one 1111 ok", "4111 1111 one one one one 1111", "card"),
+    ("ip one nine two dot one six eight dot zero dot one there", "one nine two dot one six eight dot zero dot one", "ip"),
+    ("ip 192.168.zero.one there", "192.168.zero.one", "ip"),
+    ("ip acht [dot] acht [dot] vier [dot] 4 da", "acht [dot] acht [dot] vier [dot] 4", "ip"),
     ("ip ١٠.0.0.1 there", "١٠.0.0.1", "ip"),
 ])
 def test_disguises_are_found_in_place(text, found, kind):
@@ -57,7 +64,7 @@ def test_disguises_are_found_in_place(text, found, kind):
 
 
 def test_clean_texts_have_none():
-    for text in (None, "", "Look at the dot.", "one two three", "Привет, как дела?", "un deux trois quatre cinq", "1.2.3 and 4-5"):
+    for text in (None, "", "Look at the dot.", "one two three", "Привет, как дела?", "un deux trois quatre cinq", "one of 20 000 000 000 000", "plus 1 000 000 000 euros", "version one dot two dot three", "1.2.3 and 4-5"):
         assert pii.personal_spans(text) == []
 
 
