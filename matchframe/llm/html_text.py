@@ -10,7 +10,7 @@ a passage that many articles quote stays in all of them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 import xxhash
@@ -28,24 +28,38 @@ LEAST_SHARE = 0.2
 SKIPPED_TAGS = frozenset(
     "head title script style noscript template nav aside footer form button select textarea iframe object svg canvas "
     "audio video dialog menu".split())
-# Words in a class or id that mark an element as no article text.
+# Classes and ids that mark an element as no article text.
 SKIPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement banner cookie cookies consent notice notices popup modal newsletter subscribe "
     "promo sponsored sidebar menu nav navbar navigation breadcrumb breadcrumbs footer comment comments related share "
     "social".split())
+# Parts that such a name can have besides, as in "comments-area"; others, as in
+# "no-sidebar" or "has-comments", describe an element that is not the thing itself.
+NEUTRAL_PARTS = frozenset(
+    "area bar block box buttons container form inner item items links list outer posts section site slot top unit widget "
+    "wrap wrapper".split())
 SKIPPED_ROLES = frozenset("navigation banner contentinfo complementary search form alert dialog".split())
 # Elements that begin and end a block of text.
 BLOCK_TAGS = frozenset(
     "address article blockquote body br caption dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header "
     "hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
 MAIN_TAGS = frozenset(("article", "main"))
+PAGE_TAGS = frozenset(("html", "body"))
+
+
+def _is_telling(name: str) -> bool:
+    """Whether a class or id says that an element is no article text."""
+    parts = name.replace("_", "-").split("-")
+    return not SKIPPED_NAMES.isdisjoint(parts) and all(part in SKIPPED_NAMES or part in NEUTRAL_PARTS for part in parts)
 
 
 def _is_boilerplate(node: Node) -> bool:
+    if node.tag in PAGE_TAGS:
+        return False
     if node.tag in SKIPPED_TAGS or node.attrs.get("role", "").lower() in SKIPPED_ROLES or "hidden" in node.attrs:
         return True
     names = f"{node.attrs.get('class') or ''} {node.attrs.get('id') or ''}".lower()
-    return bool(names.strip()) and not SKIPPED_NAMES.isdisjoint(names.replace("-", " ").replace("_", " ").split())
+    return node.tag not in MAIN_TAGS and any(map(_is_telling, names.split()))
 
 
 def _walk(root: Node) -> Iterator[tuple[object, bool]]:
@@ -61,19 +75,28 @@ def _walk(root: Node) -> Iterator[tuple[object, bool]]:
                 stack.extend((child, True) for child in reversed(node.children))
 
 
-def _content_roots(root: Node) -> list[Node]:
-    """The outermost article or main elements outside boilerplate, or the page."""
+def _outermost_main(root: Node, skipped: Callable[[Node], bool]) -> list[Node]:
     roots, walk = [], _walk(root)
     step = next(walk)
     try:
         while True:
             node, entered = step
-            found = entered and isinstance(node, Node) and node.tag in MAIN_TAGS and not _is_boilerplate(node)
-            if found:
-                roots.append(node)
-            step = walk.send(found or entered and isinstance(node, Node) and _is_boilerplate(node))
+            skip = False
+            if entered and isinstance(node, Node):
+                skip = skipped(node)
+                if not skip and node.tag in MAIN_TAGS:
+                    roots.append(node)
+                    skip = True
+            step = walk.send(skip)
     except StopIteration:
-        return roots or [root]
+        return roots
+
+
+def _content_roots(root: Node) -> list[Node]:
+    """The outermost article or main elements outside boilerplate; if all are
+    within, what holds them is none; without any, the page."""
+    return (_outermost_main(root, _is_boilerplate)
+            or _outermost_main(root, lambda node: node.tag in ("template", "noscript") or "hidden" in node.attrs) or [root])
 
 
 def _subtree_hashes(root: Node, content: list[Node]) -> dict[int, int]:

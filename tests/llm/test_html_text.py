@@ -11,6 +11,15 @@ def test_article():
     assert html_text.main_text(PAGE) == "Head & toe\nOne bold word here\nTwo"
 
 
+def test_names_that_only_mention_boilerplate():
+    for page in ("<body class='no-sidebar'>{}</body>", "<div class='with-sidebar'>{}</div>", "<div class='sidebar'>{}</div>",
+                 "<form>{}</form>", "<main class='menu'>{}</main>"):
+        for article in ("<article class='post has-comments'><p>Text</p></article>", "<article class='share'>Text</article>"):
+            assert html_text.main_text(page.format(article)) == "Text"
+    assert html_text.main_text("<body class='sidebar'><p>Text</p><div class='comments-area'>First!</div></body>") == "Text"
+    assert html_text.main_text("<aside><article>Teaser</article></aside><article>Text</article>") == "Text"
+
+
 def test_odd_pages():
     for html in (None, "", "   ", "<", "<p", "<script>x"):
         assert html_text.main_text(html) in ("", "<", "<p")
