@@ -3,9 +3,9 @@
 What a site repeats on its pages is template: the subtrees of every page are
 hashed, the hashes are counted per host, and subtrees that recur on many pages
 of a host are deleted, whatever their markup. Elements whose tag or class says
-that they are no article text go as well, also on hosts with few pages. The
-content of an ``article`` or ``main`` element is never judged by repetition:
-a passage that many articles quote stays in all of them.
+that they are no article text go as well, also on hosts with few pages. Within
+an ``article`` or ``main`` element only containers are judged by repetition: a
+paragraph that many articles quote stays in all of them.
 """
 
 from __future__ import annotations
@@ -45,6 +45,9 @@ BLOCK_TAGS = frozenset(
     "hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
 MAIN_TAGS = frozenset(("article", "main"))
 PAGE_TAGS = frozenset(("html", "body"))
+# Within an article, these can be template, but not inside of a quoted text.
+CONTAINER_TAGS = frozenset("address center details div dl fieldset figure header hgroup ol section table ul".split())
+QUOTE_TAGS = frozenset("blockquote p pre".split())
 
 
 def _is_telling(name: str) -> bool:
@@ -99,43 +102,59 @@ def _content_roots(root: Node) -> list[Node]:
             or _outermost_main(root, lambda node: node.tag in ("template", "noscript") or "hidden" in node.attrs) or [root])
 
 
-def _subtree_hashes(root: Node, content: list[Node]) -> dict[int, int]:
-    """The hash of each element's subtree by the element's identity: tag, class
-    and text of all that is in it. Content elements and what holds them have none."""
+def _digest(parts: list[bytes]) -> int:
+    return xxhash.xxh64_intdigest(b"\0".join(parts)) - (1 << 63)
+
+
+def _subtree_hashes(content: list[Node]) -> tuple[int, dict[int, int]]:
+    """The hash of a page's content, and those of all subtrees in it that can be
+    template, by the element's identity: tag, class and text of what is in it,
+    without boilerplate. Elements without text have none, nor have articles and
+    what holds them."""
+    in_article = content[0].tag in MAIN_TAGS
     hashes: dict[int, int] = {}
-    kept = {id(node) for node in content}
-    open_parts: list[list[bytes] | None] = []
-    walk = _walk(root)
-    step = next(walk)
-    try:
-        while True:
-            node, entered = step
-            skip = False
-            if isinstance(node, str):
-                if open_parts[-1] is not None:
-                    open_parts[-1].append(" ".join(node.split()).encode("utf-8", "surrogatepass"))
-            elif entered:
-                skip = id(node) in kept
-                open_parts.append(None if skip else [f"<{node.tag} {' '.join(sorted(node.classes))}>".encode("utf-8", "surrogatepass")])
-            else:
-                parts = open_parts.pop()
-                if parts is not None:
-                    hashes[id(node)] = xxhash.xxh64_intdigest(b"\0".join(parts)) - (1 << 63)
-                if open_parts:
-                    if parts is None:
-                        open_parts[-1] = None
-                    elif open_parts[-1] is not None:
-                        open_parts[-1].append(hashes[id(node)].to_bytes(8, "little", signed=True))
-            step = walk.send(skip)
-    except StopIteration:
-        return hashes
+    whole: list[bytes] = []
+    for root in content:
+        parts_of: list[list[bytes]] = [whole]
+        fixed = [False]  # by open element: whether it holds an article
+        filled = [False]  # by open element: whether it holds text
+        quotes = 0
+        walk = _walk(root)
+        step = next(walk)
+        try:
+            while True:
+                node, entered = step
+                skip = False
+                if isinstance(node, str):
+                    text = " ".join(node.split())
+                    parts_of[-1].append(text.encode("utf-8", "surrogatepass"))
+                    filled[-1] |= bool(text)
+                elif entered:
+                    skip = node is not root and _is_boilerplate(node)
+                    parts_of.append([f"<{node.tag} {' '.join(sorted(node.classes))}>".encode("utf-8", "surrogatepass")])
+                    fixed.append(node is root or node.tag in MAIN_TAGS or node.tag in PAGE_TAGS)
+                    filled.append(False)
+                    quotes += node.tag in QUOTE_TAGS
+                else:
+                    quotes -= node.tag in QUOTE_TAGS
+                    parts, is_fixed, is_filled = parts_of.pop(), fixed.pop(), filled.pop()
+                    if is_filled or node is root:
+                        digest = _digest(parts)
+                        parts_of[-1].append(digest.to_bytes(8, "little", signed=True))
+                        if not is_fixed and (not in_article or node.tag in CONTAINER_TAGS and not quotes):
+                            hashes[id(node)] = digest
+                    fixed[-1] |= is_fixed
+                    filled[-1] |= is_filled
+                step = walk.send(skip)
+        except StopIteration:
+            pass
+    return _digest(whole), hashes
 
 
-def page_subtrees(html: str | None) -> list[int]:
-    """The distinct hashes of a page's subtrees outside its content."""
-    root = parse_html(html or "")
-    content = _content_roots(root)
-    return sorted(set(_subtree_hashes(root, [] if content == [root] else content).values()))
+def page_subtrees(html: str | None) -> tuple[int, list[int]]:
+    """The hash of a page's content and the distinct hashes of subtrees in it."""
+    content, hashes = _subtree_hashes(_content_roots(parse_html(html or "")))
+    return content, sorted(set(hashes.values()))
 
 
 def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
@@ -143,7 +162,7 @@ def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
     subtrees. White space within a block becomes one space."""
     root = parse_html(html or "")
     content = _content_roots(root)
-    hashes = _subtree_hashes(root, []) if content == [root] and template else {}
+    hashes = _subtree_hashes(content)[1] if template else {}
     blocks: list[str] = []
     parts: list[str] = []
 
@@ -180,13 +199,15 @@ def site_templates(pages: DataFrame) -> DataFrame:
     """``template_host, template``: per host, the hashes of subtrees on many pages.
 
     No list outgrows a few times the number of subtrees of a page, since each
-    hash in it is on a fixed share of the host's pages.
+    hash in it is on a fixed share of the host's pages. Pages with the same
+    content count once: an article under many addresses is no template.
     """
-    @F.pandas_udf("array<bigint>")
-    def subtrees(htmls: pd.Series) -> pd.Series:
-        return pd.Series([page_subtrees(html) for html in htmls], dtype=object)
+    @F.pandas_udf("content bigint, subtrees array<bigint>")
+    def subtrees(htmls: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([page_subtrees(html) for html in htmls], columns=["content", "subtrees"])
 
-    hashed = stage(pages.select(page_host(F.col("url")).alias("host"), subtrees("html").alias("subtrees")), "page-subtrees")
+    found = pages.select(page_host(F.col("url")).alias("host"), subtrees("html").alias("found")).select("host", "found.*")
+    hashed = stage(found.dropDuplicates(["host", "content"]), "page-subtrees")
     sizes = hashed.groupBy("host").agg(F.count("*").alias("pages"))
     counts = hashed.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").agg(F.count("*").alias("found"))
     common = counts.filter(F.col("found") >= LEAST_PAGES).join(sizes, "host").filter(F.col("found") >= LEAST_SHARE * F.col("pages"))

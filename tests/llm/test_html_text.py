@@ -48,6 +48,15 @@ def test_templates_go_and_quotes_stay(spark):
     assert html_text.extract_main_text(df.limit(0)).count() == 0
 
 
+def test_template_within_articles(spark):
+    """Containers that recur in a site's articles go; quotes, and articles found under many addresses, stay."""
+    page = ("<body><article><div class='x1'><p>Story {0}</p><blockquote><div>A quote</div></blockquote></div><p>The licence line</p>"
+            "<div class='x2'><b>Jo Roe</b><p>Jo writes here</p></div></article><p>Visit {1}</p></body>")
+    rows = [(i, "http://a.test/x", page.format(min(i, 10), i)) for i in range(30)]
+    texts = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {row["page_id"]: row["text"] for row in texts} == {i: f"Story {min(i, 10)}\nA quote\nThe licence line" for i in range(30)}
+
+
 def test_job(spark, odd_dir):
     rows = jobs.extract_page_text(spark, odd_dir).collect()
     assert len(rows) == spark.read.parquet(f"{odd_dir}/pages.parquet").count()
