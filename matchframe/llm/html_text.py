@@ -20,9 +20,13 @@ from pyspark.sql import functions as F
 from matchframe.functions.html_tree import Node, parse_html
 from matchframe.sources.staging import stage
 
-# A subtree is template if it is on so many pages of a host, and on this share.
+# A subtree is template if it is on so many pages of a host, however large that is.
+MANY_PAGES = 20
+# On fewer pages it must be on this share of them; so must one with fewer words
+# and elements than LONG_SUBTREE, since short sentences recur by chance.
 LEAST_PAGES = 5
 LEAST_SHARE = 0.2
+LONG_SUBTREE = 8
 
 # Elements that hold no article text.
 SKIPPED_TAGS = frozenset(
@@ -110,14 +114,14 @@ def _subtree_hashes(content: list[Node]) -> tuple[int, dict[int, int]]:
     """The hash of a page's content, and those of all subtrees in it that can be
     template, by the element's identity: tag, class and text of what is in it,
     without boilerplate. Elements without text have none, nor have articles and
-    what holds them."""
+    what holds them. The hashes of long subtrees are odd, those of others even."""
     in_article = content[0].tag in MAIN_TAGS
     hashes: dict[int, int] = {}
     whole: list[bytes] = []
     for root in content:
         parts_of: list[list[bytes]] = [whole]
         fixed = [False]  # by open element: whether it holds an article
-        filled = [False]  # by open element: whether it holds text
+        sizes = [0]  # by open element: the words in it, and the elements with words
         quotes = 0
         walk = _walk(root)
         step = next(walk)
@@ -126,25 +130,25 @@ def _subtree_hashes(content: list[Node]) -> tuple[int, dict[int, int]]:
                 node, entered = step
                 skip = False
                 if isinstance(node, str):
-                    text = " ".join(node.split())
-                    parts_of[-1].append(text.encode("utf-8", "surrogatepass"))
-                    filled[-1] |= bool(text)
+                    words = node.split()
+                    parts_of[-1].append(" ".join(words).encode("utf-8", "surrogatepass"))
+                    sizes[-1] += len(words)
                 elif entered:
                     skip = node is not root and _is_boilerplate(node)
                     parts_of.append([f"<{node.tag} {' '.join(sorted(node.classes))}>".encode("utf-8", "surrogatepass")])
                     fixed.append(node is root or node.tag in MAIN_TAGS or node.tag in PAGE_TAGS)
-                    filled.append(False)
+                    sizes.append(0)
                     quotes += node.tag in QUOTE_TAGS
                 else:
                     quotes -= node.tag in QUOTE_TAGS
-                    parts, is_fixed, is_filled = parts_of.pop(), fixed.pop(), filled.pop()
-                    if is_filled or node is root:
+                    parts, is_fixed, size = parts_of.pop(), fixed.pop(), sizes.pop()
+                    if size or node is root:
                         digest = _digest(parts)
                         parts_of[-1].append(digest.to_bytes(8, "little", signed=True))
                         if not is_fixed and (not in_article or node.tag in CONTAINER_TAGS and not quotes):
-                            hashes[id(node)] = digest
+                            hashes[id(node)] = digest & ~1 | (size >= LONG_SUBTREE)
                     fixed[-1] |= is_fixed
-                    filled[-1] |= is_filled
+                    sizes[-1] += size + (size > 0)
                 step = walk.send(skip)
         except StopIteration:
             pass
@@ -195,23 +199,28 @@ def page_host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
-def site_templates(pages: DataFrame) -> DataFrame:
-    """``template_host, template``: per host, the hashes of subtrees on many pages.
+def page_templates(pages: DataFrame) -> DataFrame:
+    """``template_host, template_page, template``: for each distinct page with
+    template subtrees, by host and hash of its HTML, the hashes of these.
 
-    No list outgrows a few times the number of subtrees of a page, since each
-    hash in it is on a fixed share of the host's pages. Pages with the same
-    content count once: an article under many addresses is no template.
+    Pages with the same content count once: an article under many addresses is
+    no template.
     """
     @F.pandas_udf("content bigint, subtrees array<bigint>")
     def subtrees(htmls: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([page_subtrees(html) for html in htmls], columns=["content", "subtrees"])
 
-    found = pages.select(page_host(F.col("url")).alias("host"), subtrees("html").alias("found")).select("host", "found.*")
-    hashed = stage(found.dropDuplicates(["host", "content"]), "page-subtrees")
-    sizes = hashed.groupBy("host").agg(F.count("*").alias("pages"))
-    counts = hashed.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").agg(F.count("*").alias("found"))
-    common = counts.filter(F.col("found") >= LEAST_PAGES).join(sizes, "host").filter(F.col("found") >= LEAST_SHARE * F.col("pages"))
-    return common.groupBy(F.col("host").alias("template_host")).agg(F.collect_list("subtree").alias("template"))
+    found = pages.select(page_host(F.col("url")).alias("host"), F.xxhash64("html").alias("page"), subtrees("html").alias("found"))
+    hashed = stage(found.select("host", "page", "found.*").dropDuplicates(["host", "page"]), "page-subtrees")
+    contents = hashed.dropDuplicates(["host", "content"])
+    sizes = contents.groupBy("host").agg(F.count("*").alias("pages"))
+    counts = contents.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").agg(F.count("*").alias("found"))
+    is_long = F.col("subtree").bitwiseAND(F.lit(1)) == 1
+    common = counts.filter(F.col("found") >= LEAST_PAGES).join(sizes, "host").filter(
+        (F.col("found") >= LEAST_SHARE * F.col("pages")) | is_long & (F.col("found") >= MANY_PAGES))
+    own = hashed.select("host", "page", F.explode("subtrees").alias("subtree")).join(common, ["host", "subtree"])
+    return own.groupBy(F.col("host").alias("template_host"), F.col("page").alias("template_page")).agg(
+        F.collect_list("subtree").alias("template"))
 
 
 def extract_main_text(pages: DataFrame, column: str = "text") -> DataFrame:
@@ -222,17 +231,12 @@ def extract_main_text(pages: DataFrame, column: str = "text") -> DataFrame:
     """
     @F.pandas_udf("string")
     def extract(htmls: pd.Series, templates: pd.Series) -> pd.Series:
-        sets: dict[bytes, frozenset[int]] = {}
-        texts = []
-        for html, template in zip(htmls, templates):
-            key = b"" if template is None else template.tobytes()
-            if key not in sets:
-                sets[key] = frozenset(() if template is None else template.tolist())
-            texts.append(main_text(html, sets[key]))
-        return pd.Series(texts, dtype=object)
-
-    templates = stage(site_templates(pages), "site-templates")
+        return pd.Series([main_text(html, frozenset(() if template is None else template.tolist()))
+                          for html, template in zip(htmls, templates)], dtype=object)
+
+    templates = stage(page_templates(pages), "page-templates")
     kept = [name for name in pages.columns if name.lower() != column.lower()]
-    packed = pages.select(F.struct(*kept).alias("page"), page_host(F.col("url")).alias("host"))
-    return packed.join(templates, F.col("host") == F.col("template_host"), "left").select(
+    packed = pages.select(F.struct(*kept).alias("page"), page_host(F.col("url")).alias("host"), F.xxhash64("html").alias("html_hash"))
+    same = (F.col("host") == F.col("template_host")) & (F.col("html_hash") == F.col("template_page"))
+    return packed.join(templates, same, "left").select(
         "page.*", extract("page.html", "template").alias(column))

@@ -57,6 +57,14 @@ def test_template_within_articles(spark):
     assert {row["page_id"]: row["text"] for row in texts} == {i: f"Story {min(i, 10)}\nA quote\nThe licence line" for i in range(30)}
 
 
+def test_templates_of_many_sections(spark):
+    """The menu of one section goes, though it is on few of a host's pages; short sentences stay."""
+    page = "<div><a>News {0}</a><a>Archive {0}</a><a>Team {0}</a><a>Contact {0}</a></div><div>Story {1}</div><div>Thank you {0}.</div>"
+    rows = [(i, "http://a.test/x", page.format(i % 10, i)) for i in range(300)]
+    texts = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {row["page_id"]: row["text"] for row in texts} == {i: f"Story {i}\nThank you {i % 10}." for i in range(300)}
+
+
 def test_job(spark, odd_dir):
     rows = jobs.extract_page_text(spark, odd_dir).collect()
     assert len(rows) == spark.read.parquet(f"{odd_dir}/pages.parquet").count()
