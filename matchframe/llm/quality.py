@@ -2,22 +2,22 @@
 
 Beside plain counts (words, symbols, repeated lines and passages), a text is
 compared with its language: how its characters divide into classes, and how
-often it uses the language's most common words. The references are the medians
-over all distinct texts of the language, so a corpus sets its own standard and
-one page copied a million times doesn't move it.
+often it uses the language's most common words. The references are fixed, so a
+text gets the same verdict in every corpus. A text in a language without a
+reference is judged by the plain counts alone.
 """
 
 from __future__ import annotations
 
 import itertools
+from collections import Counter
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.sources.staging import stage
-
 LEAST_WORDS = 10
 REPEAT_WINDOW = 5
 MOST_REPEATED_PERCENT = 20
@@ -26,8 +26,8 @@ SYMBOLS = "#*$%&|<>"
 # Texts with fewer characters or words than these are too short to compare.
 LEAST_CLASS_CHARS = 100
 LEAST_COMMON_WORDS = 100
-# A language with fewer texts to learn from is compared with the whole corpus.
-LEAST_REFERENCE_TEXTS = 100
+# A text of unknown language is taken for one whose common words make up this share.
+LEAST_COMMON_SHARE = 0.1
 # Jensen-Shannon distances (0 to 1) above which a text is rejected.
 MOST_CLASS_DISTANCE = 0.16
 MOST_WORD_DISTANCE = 0.35
@@ -35,6 +35,17 @@ MOST_WORD_DISTANCE = 0.35
 # Digits count as lower case: a phone number in a short text is no sign of junk.
 CLASSES = ("space", "symbol", "lower", "upper", "other")
 
+# Rough shares of the classes in prose, near enough to texts without capitals or punctuation.
+CLASS_SHARES = {
+    "en": (0.17, 0.0, 0.79, 0.015, 0.025),
+    "de": (0.15, 0.0, 0.81, 0.02, 0.02),
+    "fr": (0.165, 0.0, 0.795, 0.015, 0.025),
+    "es": (0.17, 0.0, 0.79, 0.015, 0.025),
+}
+
+# The most common words, the first ones first. By Zipf's law, the share of a word
+# is that of the first one divided by its rank.
+FIRST_WORD_SHARE = 0.06
 COMMON_WORDS = {
     "en": "the of and to in is that on for with as are be this it a was by an at from or have not",
     "de": "der die und den in von zu das mit sich auf für ist im dem nicht ein eine als auch es an",
@@ -43,7 +54,7 @@ COMMON_WORDS = {
 }
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-            "classes array<double>, common array<double>")
+            "classes array<double>, common array<double>, language string")
 
 
 def _class_table() -> np.ndarray:
@@ -87,7 +98,7 @@ def repeated_words(ids: np.ndarray, window: int = REPEAT_WINDOW) -> int:
 
 
 def measure_text(text: str | None, common_words: tuple[str, ...] = ()) -> tuple:
-    """The values of MEASURES; null is the empty text.
+    """The values of MEASURES but for the language; null is the empty text.
 
     ``classes`` are the shares of the character classes, ``common`` those of the
     common words and of all other words.
@@ -109,6 +120,14 @@ def measure_text(text: str | None, common_words: tuple[str, ...] = ()) -> tuple:
             repeated_words(ids), (classes / max(len(points), 1)).tolist(), common)
 
 
+def likely_language(text: str | None) -> str | None:
+    """The language whose common words a text uses most, if it uses them enough."""
+    words = Counter((text or "").lower().split())
+    found = {lang: sum(words[word] for word in common.split()) for lang, common in COMMON_WORDS.items()}
+    best = max(found, key=found.get)
+    return best if found[best] > LEAST_COMMON_SHARE * words.total() else None
+
+
 def measures(text: Column, lang: Column) -> Column:
     """A struct of MEASURES."""
     common = {lang: tuple(words.split()) for lang, words in COMMON_WORDS.items()}
@@ -116,7 +135,8 @@ def measures(text: Column, lang: Column) -> Column:
 
     @F.pandas_udf(MEASURES)
     def measure(texts: pd.Series, langs: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([measure_text(text, common.get(lang, ())) for text, lang in zip(texts, langs)], columns=names)
+        languages = [likely_language(text) if lang is None else lang for text, lang in zip(texts, langs)]
+        return pd.DataFrame([(*measure_text(text, common.get(lang, ())), lang) for text, lang in zip(texts, languages)], columns=names)
 
     return measure(text, lang)
 
@@ -126,28 +146,10 @@ def base_failed(measured: Column) -> Column:
             | (100 * measured["n_repeat_words"] > MOST_REPEATED_PERCENT * measured["n_words"]))
 
 
-def _median_shares(shares: str, size: int) -> Column:
-    """The median of each share, scaled to add up to one."""
-    medians = F.array(*[F.percentile_approx(F.get(shares, F.lit(i)), 0.5, 1000) for i in range(size)])
-    total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
-    return F.get(F.transform(F.array(medians), lambda m: F.transform(m, lambda share: F.try_divide(share, total(m)))), F.lit(0))
-
-
-def language_references(measured: DataFrame) -> DataFrame:
-    """Reference histograms per ``lang``, and for lang null those of all texts.
-
-    ``measured`` has ``lang, text_hash, measured`` for every document. Equal
-    texts count once; texts that fail the plain rules don't count.
-    """
-    distinct = measured.filter(~base_failed(F.col("measured"))).dropDuplicates(["lang", "text_hash"])
-    distinct = distinct.select("lang", "measured.classes", "measured.common")
-    everything = distinct.agg(F.count("*").alias("texts"), _median_shares("classes", len(CLASSES)).alias("classes"))
-    by_language = distinct.filter("lang is not null").groupBy("lang").agg(
-        F.count("*").alias("texts"), _median_shares("classes", len(CLASSES)).alias("classes"),
-        *[_median_shares("common", len(words.split()) + 1).alias(f"common_{lang}") for lang, words in COMMON_WORDS.items()])
-    common = F.coalesce(*[F.when(F.col("lang") == lang, F.col(f"common_{lang}")) for lang in COMMON_WORDS])
-    return by_language.filter(F.col("texts") >= LEAST_REFERENCE_TEXTS).select("lang", "classes", common.alias("common")).unionByName(
-        everything.select(F.lit(None).cast("string").alias("lang"), "classes", F.lit(None).cast("array<double>").alias("common")))
+def word_shares(lang: str) -> list[float]:
+    """The usual shares of a language's common words and of all other words."""
+    shares = [FIRST_WORD_SHARE / rank for rank in range(1, len(COMMON_WORDS[lang].split()) + 1)]
+    return [*shares, 1 - sum(shares)]
 
 
 def jensen_shannon(p: Column, q: Column) -> Column:
@@ -159,34 +161,28 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) / 2, F.lit(0.0)))
 
 
-def judge(documents: DataFrame, references: DataFrame) -> DataFrame:
+def judge(documents: DataFrame) -> DataFrame:
     """Add ``base_failed``, ``class_distance``, ``word_distance`` and ``kept`` to
-    rows of ``lang, measured``. A distance that can't be told is null, and no
-    reason to reject."""
-    own = references.filter("lang is not null").select(
-        F.col("lang").alias("reference_lang"), F.col("classes").alias("own_classes"), F.col("common").alias("own_common"))
-    general = references.filter("lang is null").select(F.col("classes").alias("all_classes"))
-    joined = documents.join(F.broadcast(own), F.col("lang") == F.col("reference_lang"), "left").join(F.broadcast(general), how="left")
-    chars = F.col("measured.word_chars")
-    classes = F.when(chars >= LEAST_CLASS_CHARS, jensen_shannon(F.col("measured.classes"), F.coalesce("own_classes", "all_classes")))
-    common = F.when(F.col("measured.n_words") >= LEAST_COMMON_WORDS, jensen_shannon(F.col("measured.common"), F.col("own_common")))
-    judged = joined.withColumn("base_failed", base_failed(F.col("measured"))).withColumn("class_distance", classes).withColumn("word_distance", common)
+    rows with ``measured``. A distance that can't be told is null, and no reason
+    to reject."""
+    def distance(measure: str, references: dict[str, Sequence[float]]) -> Column:
+        own = F.coalesce(*[F.when(F.col("measured.language") == lang, F.array(*map(F.lit, shares))) for lang, shares in references.items()])
+        return jensen_shannon(F.col(f"measured.{measure}"), own)
+
+    classes = F.when(F.col("measured.word_chars") >= LEAST_CLASS_CHARS, distance("classes", CLASS_SHARES))
+    common = F.when(F.col("measured.n_words") >= LEAST_COMMON_WORDS, distance("common", {lang: word_shares(lang) for lang in COMMON_WORDS}))
+    judged = documents.withColumn("base_failed", base_failed(F.col("measured"))).withColumn("class_distance", classes).withColumn("word_distance", common)
     far = (F.coalesce("class_distance", F.lit(0.0)) > MOST_CLASS_DISTANCE) | (F.coalesce("word_distance", F.lit(0.0)) > MOST_WORD_DISTANCE)
-    return judged.withColumn("kept", ~F.col("base_failed") & ~far).drop("reference_lang", "own_classes", "own_common", "all_classes")
+    return judged.withColumn("kept", ~F.col("base_failed") & ~far)
 
 
 def quality_report(documents: DataFrame) -> DataFrame:
     """``doc_id, lang, measured`` and the verdict for every row of ``doc_id, text,
     lang``. Null texts are empty and fail; so do texts without words."""
-    rows = stage(documents.select("doc_id", "lang", F.xxhash64("text").alias("text_hash"),
-                                  measures(F.col("text"), F.col("lang")).alias("measured")), "text-measures")
-    return judge(rows, stage(language_references(rows), "language-references"))
+    return judge(documents.select("doc_id", "lang", measures(F.col("text"), F.col("lang")).alias("measured")))
 
 
 def keep_good_documents(documents: DataFrame) -> DataFrame:
     """The documents that pass all rules, with their columns as they were."""
-    measured = measures(F.col("text"), F.col("lang"))
-    rows = stage(documents.select("lang", F.xxhash64("text").alias("text_hash"), measured.alias("measured")), "text-measures")
-    references = stage(language_references(rows), "language-references")
-    packed = documents.select(F.struct("*").alias("document"), "lang", measured.alias("measured"))
-    return judge(packed, references).filter("kept").select("document.*")
+    packed = documents.select(F.struct("*").alias("document"), measures(F.col("text"), F.col("lang")).alias("measured"))
+    return judge(packed).filter("kept").select("document.*")

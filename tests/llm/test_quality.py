@@ -59,6 +59,21 @@ def test_junk_goes_and_prose_stays(make_documents, odd_rows):
     assert {row["doc_id"] for row in report if row["kept"]} == set(range(150))
 
 
+def test_verdicts_do_not_depend_on_the_table(spark):
+    """Clean texts without a reference stay, junk goes, alone as among many. All texts are made up."""
+    draw = random.Random(5)
+    chinese = " ".join("".join(chr(draw.randrange(0x4E00, 0x9FA5)) for _ in range(30)) for _ in range(40))
+    common = "der der der die die und und den in von zu das mit sich auf für ist im dem nicht ein eine".split()
+    german = " ".join(draw.choice(common) if draw.random() < 0.3 else f"wort{chr(97 + draw.randrange(26))}{chr(97 + draw.randrange(26))}" for _ in range(300))
+    strange = " ".join(draw.choice(["als", "auch", "es", "an", "eine", "ein", f"wort{draw.randrange(999)}"]) for _ in range(300))
+    few = [(1, chinese, "zh"), (2, chinese, None), (3, german, "de"), (4, german, None), (5, strange, "de"),
+           (6, prose(draw, 90).replace(" ", " | "), None)]
+    many = few + [(100 + i, prose(draw), "en") for i in range(150)]
+    for rows in (few, many):
+        report = quality.quality_report(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+        assert {row["doc_id"] for row in report.filter("kept and doc_id < 100").collect()} == {1, 2, 3, 4}
+
+
 def test_empty_table(make_documents):
     assert quality.quality_report(make_documents([])).count() == 0
     assert quality.keep_good_documents(make_documents([])).count() == 0
