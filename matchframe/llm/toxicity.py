@@ -54,6 +54,19 @@ def gram_buckets(text: str) -> Iterator[np.ndarray]:
             yield np.concatenate(found)
 
 
+def text_bag(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct buckets of a text, in order, and the share of each. However
+    long the text, there are no more of them than buckets."""
+    ids, counts = np.zeros(0, np.int32), np.zeros(0, np.int64)
+    for piece in gram_buckets(text or ""):
+        found, times = np.unique(piece, return_counts=True)
+        both, places = np.unique(np.concatenate([ids, found]), return_inverse=True)
+        sums = np.zeros(len(both), np.int64)
+        np.add.at(sums, places, np.concatenate([counts, times]))
+        ids, counts = both, sums
+    return ids, (counts / max(counts.sum(), 1)).astype(np.float32)
+
+
 @dataclass(frozen=True)
 class SubwordModel:
     """``weights`` holds, per bucket, what its vector adds to the log odds."""
@@ -71,7 +84,12 @@ class SubwordModel:
         return float(1 / (1 + np.exp(-np.clip(total / max(count, 1) + self.bias, -30, 30))))
 
 
-def fit(texts: list[str | None], labels: list[int], dimensions: int = 4, epochs: int = 6,
+def fit(texts: list[str | None], labels: list[int], **options: float) -> SubwordModel:
+    """Train on texts; see ``fit_bags``."""
+    return fit_bags([text_bag(text) for text in texts], labels, **options)
+
+
+def fit_bags(bags: list[tuple[np.ndarray, np.ndarray]], labels: list[int], dimensions: int = 4, epochs: int = 6,
         rate: float = 100.0, seed: int = 0) -> SubwordModel:
     """Train vectors and softmax together by gradient descent, text by text.
 
@@ -83,11 +101,6 @@ def fit(texts: list[str | None], labels: list[int], dimensions: int = 4, epochs:
     if len(set(labels.tolist())) < 2:
         share = np.clip(labels.mean() if len(labels) else 0.5, 1e-6, 1 - 1e-6)
         return SubwordModel(np.zeros(buckets, np.float32), float(np.log(share / (1 - share))))
-    bags = []
-    for text in texts:
-        pieces = list(gram_buckets(text or ""))
-        ids, counts = np.unique(np.concatenate(pieces) if pieces else np.zeros(0, np.int32), return_counts=True)
-        bags.append((ids, (counts / max(counts.sum(), 1)).astype(np.float32)))
     random = np.random.default_rng(seed)
     vectors = np.zeros((buckets, dimensions), np.float32)
     softmax = random.normal(0, 1, (dimensions, 2)).astype(np.float32)
@@ -112,13 +125,20 @@ def fit_on_labels(documents: DataFrame, labels: DataFrame, most: int = TRAINING_
     """Fit a model on a random sample of at most ``most`` labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); rows with a null in either
-    are left out. Which rows are drawn depends on their ids alone.
+    are left out. Which rows are drawn depends on their ids alone. Texts are
+    counted where they are; only their bags are collected.
     """
+    @F.pandas_udf("ids binary, shares binary")
+    def bag(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([[part.tobytes() for part in text_bag(text)] for text in texts], columns=["ids", "shares"])
+
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna().distinct()
     drawn = stage(known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most), "toxicity-sample")
-    rows = drawn.join(documents.select("doc_id", "text"), "doc_id").limit(most).collect()
-    rows.sort(key=lambda row: (row["doc_id"], row["toxic"], row["text"] or ""))
-    return fit([row["text"] for row in rows], [row["toxic"] for row in rows])
+    bags = drawn.join(documents.select("doc_id", "text"), "doc_id").select("doc_id", "toxic", bag("text").alias("bag"))
+    rows = stage(bags.select("doc_id", "toxic", "bag.*"), "toxicity-bags").limit(most).collect()
+    rows.sort(key=lambda row: (row["doc_id"], row["toxic"], bytes(row["ids"]), bytes(row["shares"])))
+    return fit_bags([(np.frombuffer(row["ids"], np.int32), np.frombuffer(row["shares"], np.float32)) for row in rows],
+                    [row["toxic"] for row in rows])
 
 
 def score_documents(documents: DataFrame, model: SubwordModel, column: str = "score") -> DataFrame:

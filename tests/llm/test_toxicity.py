@@ -31,6 +31,22 @@ def test_pieces_of_long_texts_add_up(monkeypatch):
     assert sorted(b for piece in pieces for b in piece.tolist()) == whole
 
 
+def test_only_bags_are_collected(spark, make_documents):
+    """What is collected of long texts is small, and gives the same model as the texts."""
+    draw = random.Random(1)
+    texts = [" ".join([sentence(draw, ["stupid"] if i % 2 else ())] * 3000) for i in range(6)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(6)], "doc_id long, toxic int")
+    collected = []
+    fit_bags = toxicity.fit_bags
+    try:
+        toxicity.fit_bags = lambda bags, known: collected.extend(bags) or fit_bags(bags, known)
+        model = toxicity.fit_on_labels(make_documents(list(enumerate(texts))), labels)
+    finally:
+        toxicity.fit_bags = fit_bags
+    assert sum(ids.nbytes + shares.nbytes for ids, shares in collected) < sum(map(len, texts)) / 100
+    assert (model.weights == toxicity.fit(texts, [i % 2 for i in range(6)]).weights).all()
+
+
 def test_odd_input(spark, make_documents, odd_rows):
     labels = spark.createDataFrame([(1, 1), (1, 0), (2, None), (None, 1), (3, 0), (5, 1)], "doc_id long, toxic int")
     documents = make_documents(odd_rows)
