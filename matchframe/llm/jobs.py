@@ -7,12 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.llm import decontamination, html_text, mixing, pii, quality, secrets, sharding, simhash, toxicity
+from matchframe.llm import (
+    centroids, decontamination, html_text, mixing, pii, quality, runs, secrets, sharding, simhash, toxicity,
+)
 from matchframe.llm.words import spaced_word_count, whole_text
 from matchframe.sources.staging import stage
 
 SHARDS = 16
 TOXIC_SCORE = 0.3
+EMBEDDING_SIZE = 64
+CLUSTERS = 8
+CLUSTER_ROUNDS = 10
+CLUSTER_SEED = 3
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -106,3 +112,40 @@ def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     extracted = html_text.extract_main_text(read_table(spark, tables_dir, "pages"))
     return extracted.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Per document, the number of its periodic runs, the longest of them (the
+    first of equals), and digests of all runs and of the text without repeats."""
+    found = runs.find_runs(documents.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(
+        run["length"].alias("length"), (-run["start"]).alias("before"), (-run["period"]).alias("repeats"))))
+    listed = F.array_join(F.transform("runs", lambda run: F.concat(
+        F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))), "")
+    found = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"),
+                         F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    length, period = F.col("longest.length"), -F.col("longest.repeats")
+    return found.select("doc_id", "n_runs", (-F.col("longest.before")).alias("start"), length.alias("length"), period.alias("period"),
+                        F.floor(1000 * length / period).alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every whole embedding, its distance to the centroid, and how
+    tight the clusters are.
+
+    Embeddings of another length, or with a null or infinite component, are left
+    out. Components count in 1024ths.
+    """
+    embeddings = read_table(spark, tables_dir, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = embeddings.filter((F.size("embedding") == EMBEDDING_SIZE) & finite).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector"))
+    drawn = F.sha2(F.concat(F.lit(f"{CLUSTER_SEED}:"), F.col("vec_id").cast("string")), 256)
+    start = [row["vector"] for row in vectors.orderBy(drawn, "vector").limit(CLUSTERS).collect()]
+    clustered, found = centroids.cluster_vectors(vectors, start, CLUSTER_ROUNDS)
+    clustered = stage(clustered.drop("vector"), "clustered-embeddings")
+    sums = dict(clustered.groupBy("cluster").agg(F.sum("distance")).collect())  # a row per cluster
+    named = [(number, sums.get(number, 0), sum(sums.values()), ",".join(map(str, centroid))) for number, centroid in enumerate(found)]
+    named = spark.createDataFrame(named, "cluster int, cluster_inertia bigint, inertia bigint, centroid string")
+    return clustered.join(F.broadcast(named), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("centroid", 256).alias("centroid_sha256"))
