@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ BUCKET_BITS = 19
 PIECE_CHARS = 1 << 18
 # The model is fitted on at most so many labelled documents.
 TRAINING_DOCUMENTS = 8000
+# The softmax takes so much smaller steps than the vectors.
+SOFTMAX_STEP = 0.0005
 
 
 def gram_buckets(text: str) -> Iterator[np.ndarray]:
@@ -84,49 +87,69 @@ class SubwordModel:
         return float(1 / (1 + np.exp(-np.clip(total / max(count, 1) + self.bias, -30, 30))))
 
 
-def fit(texts: list[str | None], labels: list[int], **options: float) -> SubwordModel:
-    """Train on texts; see ``fit_bags``."""
-    return fit_bags([text_bag(text) for text in texts], labels, **options)
+@dataclass
+class Training:
+    """Bucket vectors and the softmax above them, trained together."""
 
+    vectors: np.ndarray
+    softmax: np.ndarray
+    bias: np.ndarray
 
-def fit_bags(bags: list[tuple[np.ndarray, np.ndarray]], labels: list[int], dimensions: int = 4, epochs: int = 6,
-        rate: float = 100.0, seed: int = 0) -> SubwordModel:
-    """Train vectors and softmax together by gradient descent, text by text.
+    @classmethod
+    def begin(cls, dimensions: int, seed: int) -> Training:
+        random = np.random.default_rng(seed)
+        return cls(np.zeros((1 << BUCKET_BITS, dimensions), np.float32),
+                   random.normal(0, 1, (dimensions, 2)).astype(np.float32), np.zeros(2, np.float32))
 
-    One class alone, or no text at all, gives a
-    model that always answers with the share of label 1 (one half without any).
+    def learn(self, ids: np.ndarray, shares: np.ndarray, label: int, step: float) -> None:
+        """One step of gradient descent on the bag of one text."""
+        mean = shares @ self.vectors[ids]
+        logits = mean @ self.softmax + self.bias
+        error = np.exp(logits - logits.max())
+        error /= error.sum()
+        error[label] -= 1
+        self.vectors[ids] -= step * shares[:, None] * (self.softmax @ error)
+        self.softmax -= step * SOFTMAX_STEP * np.outer(mean, error)
+        self.bias -= step * SOFTMAX_STEP * error
+
+    def model(self) -> SubwordModel:
+        odds = self.softmax[:, 1] - self.softmax[:, 0]
+        return SubwordModel(self.vectors @ odds, float(self.bias[1] - self.bias[0]))
+
+
+def _epoch(bags: DataFrame, before: Training, epoch: int, step: float) -> Training:
+    """Show every bag to the model once, in an order of this epoch's own.
+
+    One task reads the stored bags as a stream, so its memory depends neither on
+    their number nor on the length of the texts; only the model comes back.
     """
-    labels = np.asarray(labels, dtype=np.int64)
-    buckets = 1 << BUCKET_BITS
-    if len(set(labels.tolist())) < 2:
-        share = np.clip(labels.mean() if len(labels) else 0.5, 1e-6, 1 - 1e-6)
-        return SubwordModel(np.zeros(buckets, np.float32), float(np.log(share / (1 - share))))
-    random = np.random.default_rng(seed)
-    vectors = np.zeros((buckets, dimensions), np.float32)
-    softmax = random.normal(0, 1, (dimensions, 2)).astype(np.float32)
-    bias = np.zeros(2, np.float32)
-    for epoch in range(epochs):
-        step = rate * (1 - epoch / epochs)
-        for i in random.permutation(len(bags)):
-            ids, shares = bags[i]
-            mean = shares @ vectors[ids]
-            logits = mean @ softmax + bias
-            error = np.exp(logits - logits.max())
-            error /= error.sum()
-            error[labels[i]] -= 1
-            vectors[ids] -= step * shares[:, None] * (softmax @ error)
-            softmax -= step / rate * 0.05 * np.outer(mean, error)
-            bias -= step / rate * 0.05 * error
-    odds = softmax[:, 1] - softmax[:, 0]
-    return SubwordModel(vectors @ odds, float(bias[1] - bias[0]))
-
-
-def fit_on_labels(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> SubwordModel:
+    shared = bags.sparkSession.sparkContext.broadcast(before)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        training = Training(shared.value.vectors.copy(), shared.value.softmax.copy(), shared.value.bias.copy())
+        for batch in batches:
+            for ids, shares, label in zip(*(batch.column(name) for name in ("ids", "shares", "toxic"))):
+                training.learn(np.frombuffer(ids.as_buffer(), np.int32), np.frombuffer(shares.as_buffer(), np.float32), label.as_py(), step)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([part.tobytes()]) for part in (training.vectors, training.softmax, training.bias)], ["vectors", "softmax", "bias"])
+
+    ordered = bags.repartition(1).sortWithinPartitions(F.xxhash64(F.lit(epoch), "doc_id", "toxic", "ids"), "doc_id", "toxic", "ids", "shares")
+    learned = ordered.select("ids", "shares", "toxic").mapInArrow(learn, "vectors binary, softmax binary, bias binary").first()
+    shared.destroy()
+    return Training(np.frombuffer(learned["vectors"], np.float32).reshape(before.vectors.shape),
+                    np.frombuffer(learned["softmax"], np.float32).reshape(before.softmax.shape),
+                    np.frombuffer(learned["bias"], np.float32))
+
+
+def fit_on_labels(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS, dimensions: int = 4,
+                  epochs: int = 6, rate: float = 100.0, seed: int = 0) -> SubwordModel:
     """Fit a model on a random sample of at most ``most`` labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); rows with a null in either
-    are left out. Which rows are drawn depends on their ids alone. Texts are
-    counted where they are; only their bags are collected.
+    are left out, and repeated ones count once. Which are drawn depends on their
+    ids alone. A repeated document is learned as often as it is there, but no more
+    than ``most`` texts are. One class alone, or no text at all, gives a model
+    that always answers with the share of label 1 (one half without any).
     """
     @F.pandas_udf("ids binary, shares binary")
     def bag(texts: pd.Series) -> pd.DataFrame:
@@ -135,10 +158,15 @@ def fit_on_labels(documents: DataFrame, labels: DataFrame, most: int = TRAINING_
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna().distinct()
     drawn = stage(known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most), "toxicity-sample")
     bags = drawn.join(documents.select("doc_id", "text"), "doc_id").select("doc_id", "toxic", bag("text").alias("bag"))
-    rows = stage(bags.select("doc_id", "toxic", "bag.*"), "toxicity-bags").limit(most).collect()
-    rows.sort(key=lambda row: (row["doc_id"], row["toxic"], bytes(row["ids"]), bytes(row["shares"])))
-    return fit_bags([(np.frombuffer(row["ids"], np.int32), np.frombuffer(row["shares"], np.float32)) for row in rows],
-                    [row["toxic"] for row in rows])
+    bags = stage(bags.select("doc_id", "toxic", "bag.*").limit(most), "toxicity-bags")
+    counts = dict(bags.groupBy("toxic").agg(F.count("*")).collect())
+    if len(counts) < 2:
+        share = np.clip(next(iter(counts), 0.5), 1e-6, 1 - 1e-6)
+        return SubwordModel(np.zeros(1 << BUCKET_BITS, np.float32), float(np.log(share / (1 - share))))
+    training = Training.begin(dimensions, seed)
+    for epoch in range(epochs):
+        training = _epoch(bags, training, epoch, rate * (1 - epoch / epochs))
+    return training.model()
 
 
 def score_documents(documents: DataFrame, model: SubwordModel, column: str = "score") -> DataFrame:
