@@ -117,8 +117,8 @@ class Training:
         return SubwordModel(self.vectors @ odds, float(self.bias[1] - self.bias[0]))
 
 
-def _epoch(bags: DataFrame, before: Training, epoch: int, step: float) -> Training:
-    """Show every bag to the model once, in an order of this epoch's own.
+def _epoch(bags: DataFrame, before: Training, step: float) -> Training:
+    """Show every bag to the model once, in stored order.
 
     One task reads the stored bags as a stream, so its memory depends neither on
     their number nor on the length of the texts; only the model comes back.
@@ -133,8 +133,7 @@ def _epoch(bags: DataFrame, before: Training, epoch: int, step: float) -> Traini
         yield pa.RecordBatch.from_arrays(
             [pa.array([part.tobytes()]) for part in (training.vectors, training.softmax, training.bias)], ["vectors", "softmax", "bias"])
 
-    ordered = bags.repartition(1).sortWithinPartitions(F.xxhash64(F.lit(epoch), "doc_id", "toxic", "ids"), "doc_id", "toxic", "ids", "shares")
-    learned = ordered.select("ids", "shares", "toxic").mapInArrow(learn, "vectors binary, softmax binary, bias binary").first()
+    learned = bags.coalesce(1).mapInArrow(learn, "vectors binary, softmax binary, bias binary").first()
     shared.destroy()
     return Training(np.frombuffer(learned["vectors"], np.float32).reshape(before.vectors.shape),
                     np.frombuffer(learned["softmax"], np.float32).reshape(before.softmax.shape),
@@ -158,14 +157,16 @@ def fit_on_labels(documents: DataFrame, labels: DataFrame, most: int = TRAINING_
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna().distinct()
     drawn = stage(known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most), "toxicity-sample")
     bags = drawn.join(documents.select("doc_id", "text"), "doc_id").select("doc_id", "toxic", bag("text").alias("bag"))
-    bags = stage(bags.select("doc_id", "toxic", "bag.*").limit(most), "toxicity-bags")
+    mixed = bags.select("doc_id", "toxic", "bag.*").limit(most).repartition(1).sortWithinPartitions(
+        F.xxhash64("doc_id", "toxic", "ids"), "doc_id", "toxic", "ids", "shares")
+    bags = stage(mixed.select("ids", "shares", "toxic"), "toxicity-bags")
     counts = dict(bags.groupBy("toxic").agg(F.count("*")).collect())
     if len(counts) < 2:
         share = np.clip(next(iter(counts), 0.5), 1e-6, 1 - 1e-6)
         return SubwordModel(np.zeros(1 << BUCKET_BITS, np.float32), float(np.log(share / (1 - share))))
     training = Training.begin(dimensions, seed)
     for epoch in range(epochs):
-        training = _epoch(bags, training, epoch, rate * (1 - epoch / epochs))
+        training = _epoch(bags, training, rate * (1 - epoch / epochs))
     return training.model()
 
 
