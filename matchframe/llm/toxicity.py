@@ -117,8 +117,9 @@ class Training:
         return SubwordModel(self.vectors @ odds, float(self.bias[1] - self.bias[0]))
 
 
-def _epoch(bags: DataFrame, before: Training, step: float) -> Training:
-    """Show every bag to the model once, in stored order.
+def _epoch(bags: DataFrame, before: Training, epoch: int, step: float) -> Training:
+    """Show every bag to the model once. They are stored in random order, and each
+    batch of them is mixed anew.
 
     One task reads the stored bags as a stream, so its memory depends neither on
     their number nor on the length of the texts; only the model comes back.
@@ -127,9 +128,12 @@ def _epoch(bags: DataFrame, before: Training, step: float) -> Training:
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         training = Training(shared.value.vectors.copy(), shared.value.softmax.copy(), shared.value.bias.copy())
+        random = np.random.default_rng(epoch)
         for batch in batches:
-            for ids, shares, label in zip(*(batch.column(name) for name in ("ids", "shares", "toxic"))):
-                training.learn(np.frombuffer(ids.as_buffer(), np.int32), np.frombuffer(shares.as_buffer(), np.float32), label.as_py(), step)
+            ids, shares, toxic = (batch.column(name) for name in ("ids", "shares", "toxic"))
+            for i in random.permutation(batch.num_rows).tolist():
+                training.learn(np.frombuffer(ids[i].as_buffer(), np.int32), np.frombuffer(shares[i].as_buffer(), np.float32),
+                               toxic[i].as_py(), step)
         yield pa.RecordBatch.from_arrays(
             [pa.array([part.tobytes()]) for part in (training.vectors, training.softmax, training.bias)], ["vectors", "softmax", "bias"])
 
@@ -166,7 +170,7 @@ def fit_on_labels(documents: DataFrame, labels: DataFrame, most: int = TRAINING_
         return SubwordModel(np.zeros(1 << BUCKET_BITS, np.float32), float(np.log(share / (1 - share))))
     training = Training.begin(dimensions, seed)
     for epoch in range(epochs):
-        training = _epoch(bags, training, rate * (1 - epoch / epochs))
+        training = _epoch(bags, training, epoch, rate * (1 - epoch / epochs))
     return training.model()
 
 
