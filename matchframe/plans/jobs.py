@@ -18,11 +18,12 @@ from matchframe import __version__
 from matchframe.operators import clean as clean_ops
 from matchframe.operators import (
     cache, crawl, features, limiters, lineage, matches, model, past_features, ratings, reports, request_log, requests,
-    search, spellings, stats,
+    revisions, rivalries, search, spellings, stats, visits,
 )
 from matchframe.plans import backtest, forest, ingest, pipeline, serving
 from matchframe.session import scratch_path, stable_path
 from matchframe.sources import log_store, pages, store, tables
+from matchframe.sources.staging import stage
 
 # ---------------------------------------------------------------- match history
 
@@ -217,6 +218,12 @@ def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.parse_api_requests(tables.read_api_requests(spark, tables_dir))
 
 
+def _stored_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The parsed requests, written first: joins on their fields would otherwise
+    parse each body again for every condition."""
+    return stage(_parsed(spark, tables_dir), "parsed-requests")
+
+
 def parse_api_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every API call with its JSON body parsed into typed request fields;
     calls with an invalid body are also written to a quarantine table."""
@@ -240,7 +247,7 @@ def format_player_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resolve_player(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requested names resolved to player ids."""
     players = _release(spark, tables_dir).players
-    return requests.resolve_player(_parsed(spark, tables_dir), players)
+    return requests.resolve_player(_stored_requests(spark, tables_dir), players)
 
 
 def resolve_surface(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,13 +258,13 @@ def resolve_surface(spark: SparkSession, tables_dir: str) -> DataFrame:
 def head_to_head_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request-time head-to-head of every resolved prediction request."""
     mt = _release(spark, tables_dir)
-    return requests.head_to_head_pair(_parsed(spark, tables_dir), mt.players, mt.model)
+    return requests.head_to_head_pair(_stored_requests(spark, tables_dir), mt.players, mt.model)
 
 
 def matchup_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model rows between the two players of every resolved prediction request."""
     mt = _release(spark, tables_dir)
-    return requests.matchup_history(_parsed(spark, tables_dir), mt.players, mt.model)
+    return requests.matchup_history(_stored_requests(spark, tables_dir), mt.players, mt.model)
 
 
 def answer_stats_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -454,7 +461,7 @@ def predict_matchups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def answer_prediction_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The API's answer to every logged winner-prediction request."""
     release = forest.ensure_release(spark, tables_dir)
-    return forest.answer_prediction_requests(_parsed(spark, tables_dir), release)
+    return forest.answer_prediction_requests(_stored_requests(spark, tables_dir), release)
 
 
 def player_surface_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -492,9 +499,74 @@ def past_only_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return past_features.past_only_features(release.clean, release.players)
 
 
+def _backtest(spark: SparkSession, tables_dir: str) -> backtest.Backtest:
+    """The backtest of these inputs; the first job that needs it runs and saves it."""
+    root = stable_path(spark, f"backtests/{__version__}-{tables.input_fingerprint(spark, tables_dir)}")
+    path, finished = serving.find_release(spark, root, "scores")
+    return backtest.load_backtest(spark, path) if finished else backtest.run_backtest(past_only_features(spark, tables_dir), path)
+
+
 def backtest_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many winners of the latest seasons a forest fitted on earlier ones names."""
-    return backtest.backtest_forest(past_only_features(spark, tables_dir))
+    return backtest.season_accuracy(_backtest(spark, tables_dir))
+
+
+def calibrated_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chances to win in the latest season that match how often players with such
+    scores won in the seasons before."""
+    return backtest.calibrated_predictions(_backtest(spark, tables_dir))
+
+
+def requests_after_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The search that came before each player-stats request, to judge the search box."""
+    return visits.requests_after_search(_stored_requests(spark, tables_dir), tables.read_player_searches(spark, tables_dir),
+                                        _release(spark, tables_dir).players)
+
+
+def match_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each version of a match on refetched pages, and how long it stood."""
+    fetched = tables.read_result_pages(spark, tables_dir).select("page_seq", "fetched_at")
+    return revisions.match_revisions(extract_matches(spark, tables_dir).join(fetched, "page_seq"))
+
+
+def requests_in_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests in progress while their endpoint kept failing."""
+    return visits.requests_in_outages(tables.read_api_requests(spark, tables_dir))
+
+
+def players_searched_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every player, the others that the same browsers look up."""
+    parsed = _stored_requests(spark, tables_dir)
+    found = requests.resolve_player(parsed, _release(spark, tables_dir).players).select("request_id", "player_id")
+    return visits.players_searched_together(parsed.select("request_id", "browser_id").join(found, "request_id").select("browser_id", "player_id"))
+
+
+def returning_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, how many clients come back within a week, from stored daily
+    summaries. A new batch of the log only adds summaries of its own days."""
+    path = scratch_path(spark, "client_summaries")
+    visits.summarise_clients(tables.read_api_requests(spark, tables_dir)).write.mode("append").parquet(path)
+    return visits.returning_clients(spark.read.parquet(path))
+
+
+def win_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every player's longest and current run of wins without a loss."""
+    release = _release(spark, tables_dir)
+    return rivalries.win_streaks(release.clean, release.players)
+
+
+def dominance_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of three players where each leads the next."""
+    release = _release(spark, tables_dir)
+    return rivalries.dominance_cycles(rivalries.pair_results(release.clean, release.players))
+
+
+def expected_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who would probably win between requested players who never met."""
+    release = _release(spark, tables_dir)
+    pairs = stage(rivalries.pair_results(release.clean, release.players), "pair-results")
+    asked = requests.resolved_predictions(_stored_requests(spark, tables_dir), release.players)
+    return rivalries.expected_results(asked, pairs, rivalries.player_strengths(pairs, release.players))
 
 
 def rate_players(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -513,7 +585,7 @@ def crawl_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def correct_player_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The player most likely meant by each requested name that matches none."""
     players = _release(spark, tables_dir).players
-    return spellings.correct_player_names(requests.resolve_player(_parsed(spark, tables_dir), players), players)
+    return spellings.correct_player_names(requests.resolve_player(_stored_requests(spark, tables_dir), players), players)
 
 
 def unify_player_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,12 +49,13 @@ def load_release(spark: SparkSession, path: str) -> Release:
                    model=store.read_model_rows(spark, f"{path}/exports/model_rows"))
 
 
-def find_release(spark: SparkSession, root: str) -> tuple[str, bool]:
+def find_release(spark: SparkSession, root: str, last: str = "exports/model_rows") -> tuple[str, bool]:
     """The folder under ``root`` of the first finished release, and True; or a
-    new folder for one, and False. What a broken run has left is passed over."""
+    new folder for one, and False. What a broken run has left is passed over.
+    ``last`` is the table that is written last."""
     for number in itertools.count():
         path = f"{root}/{number}"
-        if store.table_exists(spark, f"{path}/exports/model_rows/_SUCCESS"):
+        if store.table_exists(spark, f"{path}/{last}/_SUCCESS"):
             return path, True
         if not store.table_exists(spark, path):
             return path, False

@@ -7,6 +7,7 @@ import pytest
 
 from matchframe.operators import crawl, ratings, spellings
 from matchframe.plans import analysis_sql, backtest, jobs
+from matchframe.session import scratch_path
 from tests.compare import assert_same, duck
 
 
@@ -88,8 +89,16 @@ def test_backtest_learns_from_earlier_seasons_only(spark):
             for year in range(2018, 2024) for i in range(40)]
     features = spark.createDataFrame(rows, "match_id string, match_day date, player1_id long, player2_id long, target int, "
                                            "wins_player1 long, wins_player2 long, head_to_head long, surface_id int")
-    got = {row["season"]: tuple(row)[1:] for row in backtest.backtest_forest(features, num_trees=5).collect()}
+    def run(chosen):
+        return backtest.run_backtest(chosen, scratch_path(spark, "test-backtest"), num_trees=5)
+
+    got = {row["season"]: tuple(row)[1:] for row in backtest.season_accuracy(run(features)).collect()}
     assert got == {2022: (160, 40, 40, 1.0), 2023: (160, 40, 0, 0.0)}
-    alone = backtest.backtest_forest(features.filter("year(match_day) = 2020"), num_trees=5).collect()
-    assert [tuple(row) for row in alone] == [(2020, 0, 40, None, None)]
-    assert backtest.backtest_forest(features.limit(0)).count() == 0
+    calibrated = backtest.calibrated_predictions(run(features)).collect()
+    assert {row["season"] for row in calibrated} == {2023} and len(calibrated) == 40
+    assert all(row["probability"] == pytest.approx(float(row["score"] > 0.5), abs=0.01) for row in calibrated)
+    alone = run(features.filter("year(match_day) = 2020"))
+    assert [tuple(row) for row in backtest.season_accuracy(alone).collect()] == [(2020, 0, 40, None, None)]
+    assert {tuple(row)[1:] for row in backtest.calibrated_predictions(alone).collect()} == {(2020, None, None)}
+    nothing = run(features.limit(0))
+    assert backtest.season_accuracy(nothing).count() == 0 == backtest.calibrated_predictions(nothing).count()
