@@ -7,6 +7,8 @@ document order. Character references are decoded by the parser.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections import Counter
 from html.parser import HTMLParser
 
 # Elements that never have content or an end tag.
@@ -46,20 +48,28 @@ class Node:
             yield node
             stack.extend(reversed([c for c in node.children if isinstance(c, Node)]))
 
-    def first(self, css_class: str) -> "Node | None":
-        """First descendant carrying a class token."""
-        for node in self.iter():
-            if css_class in node.classes:
-                return node
-        return None
 
-    def has_ancestor(self, predicate) -> "Node | None":
-        node = self.parent
-        while node is not None:
-            if predicate(node):
-                return node
-            node = node.parent
-        return None
+class ElementsWithin:
+    """Finds the first element with a class within another one, in a time that
+    doesn't depend on how much there is within."""
+
+    def __init__(self, root: Node):
+        self.nodes = list(root.iter())
+        self.place = {id(node): i for i, node in enumerate(self.nodes)}
+        self.last = list(range(len(self.nodes)))  # the place of the last element within each
+        self.with_class: dict[str, list[int]] = {}
+        for i in range(len(self.nodes) - 1, -1, -1):
+            above = self.place.get(id(self.nodes[i].parent))
+            if above is not None:
+                self.last[above] = max(self.last[above], self.last[i])
+        for i, node in enumerate(self.nodes):
+            for css_class in node.classes:
+                self.with_class.setdefault(css_class, []).append(i)
+
+    def first(self, node: Node, css_class: str) -> Node | None:
+        at, places = self.place[id(node)], self.with_class.get(css_class, [])
+        following = bisect_right(places, at)
+        return self.nodes[places[following]] if following < len(places) and places[following] <= self.last[at] else None
 
 
 class _TreeBuilder(HTMLParser):
@@ -67,6 +77,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("#document", {}, None)
         self.open = [self.root]
+        self.open_tags: Counter[str] = Counter()
 
     def handle_starttag(self, tag, attrs):
         attributes = {}
@@ -76,6 +87,7 @@ class _TreeBuilder(HTMLParser):
         self.open[-1].children.append(node)
         if tag not in VOID_ELEMENTS:
             self.open.append(node)
+            self.open_tags[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         attributes = {}
@@ -84,9 +96,11 @@ class _TreeBuilder(HTMLParser):
         self.open[-1].children.append(Node(tag, attributes, self.open[-1]))
 
     def handle_endtag(self, tag):
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag == tag:
-                del self.open[depth:]
+        # Ends the innermost such element and all within; a stray end tag ends nothing.
+        while self.open_tags[tag]:
+            closed = self.open.pop()
+            self.open_tags[closed.tag] -= 1
+            if closed.tag == tag:
                 return
 
     def handle_data(self, data):
