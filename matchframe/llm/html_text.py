@@ -1,9 +1,10 @@
 """Main text of web pages, with each site's template removed.
 
-What a site repeats on its pages is template: the subtrees of every page are
-hashed, the hashes are counted per host, and subtrees that recur on many pages
-of a host are deleted, whatever their markup. Elements whose tag or class says
-that they are no article text go as well, also on hosts with few pages. Within
+What a site repeats on its pages is template: all subtrees of every page, menus
+and footers included, are hashed, the hashes are counted per host, and subtrees
+that recur on many pages of a host are deleted, whatever their markup. Elements
+whose tag or class says that they are no article text go as well, also on hosts
+with few pages. Within
 an ``article`` or ``main`` element only containers are judged by repetition: a
 paragraph that many articles quote stays in all of them.
 """
@@ -28,20 +29,26 @@ LEAST_PAGES = 5
 LEAST_SHARE = 0.2
 LONG_SUBTREE = 8
 
+# Elements that are never shown as text.
+UNSEEN_TAGS = frozenset("head title script style noscript template".split())
 # Elements that hold no article text.
-SKIPPED_TAGS = frozenset(
-    "head title script style noscript template nav aside footer form button select textarea iframe object svg canvas "
-    "audio video dialog menu".split())
+SKIPPED_TAGS = UNSEEN_TAGS | frozenset(
+    "nav aside footer form button select textarea iframe object svg canvas audio video dialog menu".split())
 # Classes and ids that mark an element as no article text.
 SKIPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement banner cookie cookies consent notice notices popup modal newsletter subscribe "
-    "promo sponsored sidebar menu nav navbar navigation breadcrumb breadcrumbs footer comment comments related share "
+    "promo sponsored sidebar menu nav navbar navigation breadcrumb breadcrumbs footer comment comments disqus related share "
     "social".split())
+# An article's header has its title, but a page's header is none of the article.
+HEADER_NAMES = frozenset(("header", "masthead"))
+# Comments are often marked as articles within the article.
+COMMENT_NAMES = frozenset(("comment", "comments"))
 # Parts that such a name can have besides, as in "comments-area"; others, as in
 # "no-sidebar" or "has-comments", describe an element that is not the thing itself.
 NEUTRAL_PARTS = frozenset(
-    "area bar block box buttons container form inner item items links list outer posts section site slot top unit widget "
-    "wrap wrapper".split())
+    "area articles bar block bottom box buttons container content form global google inner item items left links list main outer "
+    "page posts primary reader readers right secondary section signup site slot stories thread top unit user users widget wrap "
+    "wrapper".split())
 SKIPPED_ROLES = frozenset("navigation banner contentinfo complementary search form alert dialog".split())
 # Elements that begin and end a block of text.
 BLOCK_TAGS = frozenset(
@@ -54,19 +61,26 @@ CONTAINER_TAGS = frozenset("address center details div dl fieldset figure header
 QUOTE_TAGS = frozenset("blockquote p pre".split())
 
 
-def _is_telling(name: str) -> bool:
-    """Whether a class or id says that an element is no article text."""
+def _is_telling(name: str, telling: frozenset[str]) -> bool:
+    """Whether a class or id says that an element is one of the things in ``telling``."""
     parts = name.replace("_", "-").split("-")
-    return not SKIPPED_NAMES.isdisjoint(parts) and all(part in SKIPPED_NAMES or part in NEUTRAL_PARTS for part in parts)
+    return not telling.isdisjoint(parts) and all(part in telling or part in NEUTRAL_PARTS for part in parts)
 
 
-def _is_boilerplate(node: Node) -> bool:
+def _is_boilerplate(node: Node, in_article: bool = False) -> bool:
+    """Whether tag, role or names say that an element is no article text."""
     if node.tag in PAGE_TAGS:
         return False
     if node.tag in SKIPPED_TAGS or node.attrs.get("role", "").lower() in SKIPPED_ROLES or "hidden" in node.attrs:
         return True
+    if node.tag == "header" and not in_article:
+        return True
+    if node.tag in MAIN_TAGS:
+        telling = COMMENT_NAMES if in_article else frozenset()
+    else:
+        telling = SKIPPED_NAMES if in_article else SKIPPED_NAMES | HEADER_NAMES
     names = f"{node.attrs.get('class') or ''} {node.attrs.get('id') or ''}".lower()
-    return node.tag not in MAIN_TAGS and any(map(_is_telling, names.split()))
+    return any(_is_telling(name, telling) for name in names.split())
 
 
 def _walk(root: Node) -> Iterator[tuple[object, bool]]:
@@ -110,63 +124,69 @@ def _digest(parts: list[bytes]) -> int:
     return xxhash.xxh64_intdigest(b"\0".join(parts)) - (1 << 63)
 
 
-def _subtree_hashes(content: list[Node]) -> tuple[int, dict[int, int]]:
-    """The hash of a page's content, and those of all subtrees in it that can be
-    template, by the element's identity: tag, class and text of what is in it,
-    without boilerplate. Elements without text have none, nor have articles and
-    what holds them. The hashes of long subtrees are odd, those of others even."""
-    in_article = content[0].tag in MAIN_TAGS
-    hashes: dict[int, int] = {}
-    whole: list[bytes] = []
-    for root in content:
-        parts_of: list[list[bytes]] = [whole]
-        fixed = [False]  # by open element: whether it holds an article
-        sizes = [0]  # by open element: the words in it, and the elements with words
-        quotes = 0
-        walk = _walk(root)
-        step = next(walk)
-        try:
-            while True:
-                node, entered = step
-                skip = False
-                if isinstance(node, str):
-                    words = node.split()
-                    parts_of[-1].append(" ".join(words).encode("utf-8", "surrogatepass"))
-                    sizes[-1] += len(words)
-                elif entered:
-                    skip = node is not root and _is_boilerplate(node)
-                    parts_of.append([f"<{node.tag} {' '.join(sorted(node.classes))}>".encode("utf-8", "surrogatepass")])
-                    fixed.append(node is root or node.tag in MAIN_TAGS or node.tag in PAGE_TAGS)
-                    sizes.append(0)
-                    quotes += node.tag in QUOTE_TAGS
-                else:
-                    quotes -= node.tag in QUOTE_TAGS
-                    parts, is_fixed, size = parts_of.pop(), fixed.pop(), sizes.pop()
-                    if size or node is root:
-                        digest = _digest(parts)
+def _subtree_hashes(root: Node) -> dict[int, tuple[int, bool]]:
+    """Of every element with text, by its identity: the hash of its tag, class and
+    content, and whether it can be template. Articles and what holds them can't.
+
+    The whole page is hashed, menus and footers included. What looks like
+    boilerplate has a hash of its own, but is left out of those around it. The
+    hashes of long subtrees are odd, those of others even."""
+    hashes: dict[int, tuple[int, bool]] = {}
+    parts_of: list[list[bytes]] = [[]]
+    fixed = [False]  # by open element: whether it holds an article
+    sizes = [0]  # by open element: the words in it, and the elements with words
+    skipped: list[bool] = []
+    quotes = articles = 0
+    walk = _walk(root)
+    step = next(walk)
+    try:
+        while True:
+            node, entered = step
+            unseen = False
+            if isinstance(node, str):
+                words = node.split()
+                parts_of[-1].append(" ".join(words).encode("utf-8", "surrogatepass"))
+                sizes[-1] += len(words)
+            elif entered:
+                unseen = node.tag in UNSEEN_TAGS
+                skipped.append(unseen or _is_boilerplate(node, articles > 0))
+                parts_of.append([f"<{node.tag} {' '.join(sorted(node.classes))}>".encode("utf-8", "surrogatepass")])
+                fixed.append(node is root or node.tag in MAIN_TAGS or node.tag in PAGE_TAGS)
+                sizes.append(0)
+                quotes += node.tag in QUOTE_TAGS
+                articles += node.tag in MAIN_TAGS
+            else:
+                quotes -= node.tag in QUOTE_TAGS
+                articles -= node.tag in MAIN_TAGS
+                parts, is_fixed, size, is_skipped = parts_of.pop(), fixed.pop(), sizes.pop(), skipped.pop()
+                if size:
+                    digest = _digest(parts)
+                    can_be_template = not is_fixed and (not articles or node.tag in CONTAINER_TAGS and not quotes)
+                    hashes[id(node)] = digest & ~1 | (size >= LONG_SUBTREE), can_be_template
+                    if not is_skipped:
                         parts_of[-1].append(digest.to_bytes(8, "little", signed=True))
-                        if not is_fixed and (not in_article or node.tag in CONTAINER_TAGS and not quotes):
-                            hashes[id(node)] = digest & ~1 | (size >= LONG_SUBTREE)
-                    fixed[-1] |= is_fixed
-                    sizes[-1] += size + (size > 0)
-                step = walk.send(skip)
-        except StopIteration:
-            pass
-    return _digest(whole), hashes
+                        sizes[-1] += size + 1
+                fixed[-1] |= is_fixed
+            step = walk.send(unseen)
+    except StopIteration:
+        return hashes
 
 
 def page_subtrees(html: str | None) -> tuple[int, list[int]]:
-    """The hash of a page's content and the distinct hashes of subtrees in it."""
-    content, hashes = _subtree_hashes(_content_roots(parse_html(html or "")))
-    return content, sorted(set(hashes.values()))
+    """The hash of a page's content, and the distinct hashes of all subtrees of the
+    page that can be template."""
+    root = parse_html(html or "")
+    hashes = _subtree_hashes(root)
+    content = [hashes[id(node)][0].to_bytes(8, "little", signed=True) for node in _content_roots(root) if id(node) in hashes]
+    return _digest(content), sorted({digest for digest, can_be_template in hashes.values() if can_be_template})
 
 
 def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
     """The text of a page's content, a line per block, without ``template``
     subtrees. White space within a block becomes one space."""
     root = parse_html(html or "")
-    content = _content_roots(root)
-    hashes = _subtree_hashes(content)[1] if template else {}
+    hashes = _subtree_hashes(root) if template else {}
+    deleted = {node for node, (digest, can_be_template) in hashes.items() if can_be_template and digest in template}
     blocks: list[str] = []
     parts: list[str] = []
 
@@ -175,7 +195,8 @@ def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
             blocks.append(block)
         parts.clear()
 
-    for node in content:
+    for node in _content_roots(root):
+        in_article = node.tag in MAIN_TAGS
         walk = _walk(node)
         step = next(walk)
         try:
@@ -185,7 +206,7 @@ def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
                 if isinstance(at, str):
                     parts.append(at)
                 else:
-                    skip = entered and at is not node and (_is_boilerplate(at) or hashes.get(id(at)) in template)
+                    skip = entered and at is not node and (id(at) in deleted or _is_boilerplate(at, in_article))
                     if skip or at.tag in BLOCK_TAGS:
                         close()
                 step = walk.send(skip)

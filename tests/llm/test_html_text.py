@@ -20,6 +20,25 @@ def test_names_that_only_mention_boilerplate():
     assert html_text.main_text("<aside><article>Teaser</article></aside><article>Text</article>") == "Text"
 
 
+def test_parts_that_are_no_article_text():
+    assert html_text.main_text("<header>Site name</header><p>Text</p>") == "Text"
+    assert html_text.main_text("<article><header><h1>Title</h1></header><p>Text</p><article class='comment'>First!</article></article>") == "Title\nText"
+    for names in ("class='user-comments'", "class='newsletter-signup'", "id='disqus_thread'", "class='google-ads'", "class='related-articles'"):
+        assert html_text.main_text(f"<article><p>Text</p><div {names}>Other</div></article>") == "Text"
+    for name in ("site-header", "main-nav", "sidebar-right", "masthead"):
+        assert html_text.main_text(f"<div class='{name}'>Other</div><p>Text</p>") == "Text"
+
+
+def test_counting_alone_finds_the_template(spark):
+    """Menus, headers and footers of a site go, also where no tag or name tells what they are."""
+    page = "<x-top>Our site</x-top><x-list><i>Home</i> <i>News</i></x-list><x-text>Story {0}</x-text><x-end>All rights kept</x-end>"
+    rows = [(i, "http://a.test/x", page.format(i)) for i in range(30)]
+    texts = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {row["page_id"]: row["text"] for row in texts} == {i: f"Story {i}" for i in range(30)}
+    templates = html_text.page_subtrees("<nav>Menu</nav><article>Text</article><footer>End</footer>")[1]
+    assert len(templates) == 2
+
+
 def test_odd_pages():
     for html in (None, "", "   ", "<", "<p", "<script>x"):
         assert html_text.main_text(html) in ("", "<", "<p")
