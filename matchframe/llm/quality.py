@@ -12,6 +12,7 @@ from __future__ import annotations
 import itertools
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -28,9 +29,10 @@ LEAST_CLASS_CHARS = 100
 LEAST_COMMON_WORDS = 100
 # A text of unknown language is taken for one whose common words make up this share.
 LEAST_COMMON_SHARE = 0.1
-# Jensen-Shannon distances (0 to 1) above which a text is rejected.
+# Jensen-Shannon distances (0 to 1) above which a text is rejected. A text without
+# any common word is at a word distance of 0.347 or more.
 MOST_CLASS_DISTANCE = 0.16
-MOST_WORD_DISTANCE = 0.35
+MOST_WORD_DISTANCE = 0.31
 
 # Digits count as lower case: a phone number in a short text is no sign of junk.
 CLASSES = ("space", "symbol", "lower", "upper", "other")
@@ -101,7 +103,7 @@ def measure_text(text: str | None, common_words: tuple[str, ...] = ()) -> tuple:
     """The values of MEASURES but for the language; null is the empty text.
 
     ``classes`` are the shares of the character classes, ``common`` those of the
-    common words and of all other words.
+    common words, also with capitals, and of all other words.
     """
     text = text or ""
     raw = text.encode("utf-8", "surrogatepass")
@@ -114,7 +116,8 @@ def measure_text(text: str | None, common_words: tuple[str, ...] = ()) -> tuple:
     common = []
     if common_words and words:
         counts = np.bincount(ids)
-        common = [counts[numbers[word]] if (word := name.encode()) in numbers else 0 for name in common_words]
+        spelled = [{form.encode() for form in (name, name.capitalize(), name.upper())} for name in common_words]
+        common = [sum(counts[numbers[form]] for form in forms if form in numbers) for forms in spelled]
         common = [count / len(words) for count in (*common, len(words) - sum(common))]
     return (len(words), len(points) - int(classes[0]), int(classes[1]), len(lines) - len(set(lines)),
             repeated_words(ids), (classes / max(len(points), 1)).tolist(), common)
@@ -146,10 +149,35 @@ def base_failed(measured: Column) -> Column:
             | (100 * measured["n_repeat_words"] > MOST_REPEATED_PERCENT * measured["n_words"]))
 
 
-def word_shares(lang: str) -> list[float]:
-    """The usual shares of a language's common words and of all other words."""
-    shares = [FIRST_WORD_SHARE / rank for rank in range(1, len(COMMON_WORDS[lang].split()) + 1)]
-    return [*shares, 1 - sum(shares)]
+@dataclass(frozen=True)
+class Reference:
+    """What is usual in a language: the shares of the character classes, and those
+    of its common words and of all other words."""
+
+    classes: Sequence[float]
+    common: Sequence[float]
+
+
+def rough_references() -> dict[str, Reference]:
+    """References from general knowledge of the languages, by CLASS_SHARES and
+    Zipf's law. ``measure_references`` gives closer ones from trusted texts."""
+    shares = {lang: [FIRST_WORD_SHARE / rank for rank in range(1, len(words.split()) + 1)] for lang, words in COMMON_WORDS.items()}
+    return {lang: Reference(CLASS_SHARES[lang], [*common, 1 - sum(common)]) for lang, common in shares.items()}
+
+
+def measure_references(trusted: DataFrame) -> dict[str, Reference]:
+    """References measured over all texts of a table that holds good prose alone,
+    for the languages of COMMON_WORDS that it has. Every character and word counts once."""
+    measured = trusted.select(measures(F.col("text"), F.col("lang")).alias("measured")).select("measured.*")
+    weights = {"classes": F.col("word_chars") / (1 - F.col("classes")[0]), "common": F.col("n_words")}
+    found: dict[str, dict[str, list[float]]] = {}
+    for name, weight in weights.items():
+        shares = measured.filter(F.col("language").isin(list(COMMON_WORDS)) & (F.col("word_chars") > 0)).select(
+            "language", weight.alias("weight"), F.posexplode(name).alias("place", "share"))
+        means = shares.groupBy("language", "place").agg((F.sum(F.col("weight") * F.col("share")) / F.sum("weight")).alias("mean"))
+        for row in means.orderBy("language", "place").collect():  # a row for each of a language's shares
+            found.setdefault(row["language"], {}).setdefault(name, []).append(row["mean"])
+    return {lang: Reference(**shares) for lang, shares in found.items()}
 
 
 def jensen_shannon(p: Column, q: Column) -> Column:
@@ -158,31 +186,34 @@ def jensen_shannon(p: Column, q: Column) -> Column:
         return F.when(a > 0, a * F.log2(2 * a / (a + b))).otherwise(0.0)
 
     terms = F.zip_with(p, q, lambda a, b: part(a, b) + part(b, a))
-    return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) / 2, F.lit(0.0)))
+    # Rounding can leave a sum just below 0.
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term, lambda total: F.sqrt(F.when(total > 0, total / 2).otherwise(0.0)))
 
 
-def judge(documents: DataFrame) -> DataFrame:
+def judge(documents: DataFrame, references: dict[str, Reference] | None = None) -> DataFrame:
     """Add ``base_failed``, ``class_distance``, ``word_distance`` and ``kept`` to
     rows with ``measured``. A distance that can't be told is null, and no reason
     to reject."""
-    def distance(measure: str, references: dict[str, Sequence[float]]) -> Column:
-        own = F.coalesce(*[F.when(F.col("measured.language") == lang, F.array(*map(F.lit, shares))) for lang, shares in references.items()])
-        return jensen_shannon(F.col(f"measured.{measure}"), own)
+    usual = rough_references() if references is None else references
+
+    def distance(measure: str) -> Column:
+        own = [F.when(F.col("measured.language") == lang, F.array(*map(F.lit, getattr(reference, measure)))) for lang, reference in usual.items()]
+        return jensen_shannon(F.col(f"measured.{measure}"), F.coalesce(*own, F.lit(None).cast("array<double>")))
 
-    classes = F.when(F.col("measured.word_chars") >= LEAST_CLASS_CHARS, distance("classes", CLASS_SHARES))
-    common = F.when(F.col("measured.n_words") >= LEAST_COMMON_WORDS, distance("common", {lang: word_shares(lang) for lang in COMMON_WORDS}))
+    classes = F.when(F.col("measured.word_chars") >= LEAST_CLASS_CHARS, distance("classes"))
+    common = F.when(F.col("measured.n_words") >= LEAST_COMMON_WORDS, distance("common"))
     judged = documents.withColumn("base_failed", base_failed(F.col("measured"))).withColumn("class_distance", classes).withColumn("word_distance", common)
     far = (F.coalesce("class_distance", F.lit(0.0)) > MOST_CLASS_DISTANCE) | (F.coalesce("word_distance", F.lit(0.0)) > MOST_WORD_DISTANCE)
     return judged.withColumn("kept", ~F.col("base_failed") & ~far)
 
 
-def quality_report(documents: DataFrame) -> DataFrame:
+def quality_report(documents: DataFrame, references: dict[str, Reference] | None = None) -> DataFrame:
     """``doc_id, lang, measured`` and the verdict for every row of ``doc_id, text,
     lang``. Null texts are empty and fail; so do texts without words."""
-    return judge(documents.select("doc_id", "lang", measures(F.col("text"), F.col("lang")).alias("measured")))
+    return judge(documents.select("doc_id", "lang", measures(F.col("text"), F.col("lang")).alias("measured")), references)
 
 
-def keep_good_documents(documents: DataFrame) -> DataFrame:
+def keep_good_documents(documents: DataFrame, references: dict[str, Reference] | None = None) -> DataFrame:
     """The documents that pass all rules, with their columns as they were."""
     packed = documents.select(F.struct("*").alias("document"), measures(F.col("text"), F.col("lang")).alias("measured"))
-    return judge(packed).filter("kept").select("document.*")
+    return judge(packed, references).filter("kept").select("document.*")

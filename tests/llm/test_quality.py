@@ -86,3 +86,31 @@ def test_job(spark, odd_dir):
     for row in got:
         assert row["base_failed"] == (row["n_words"] < 10 or 100 * row["n_repeat_words"] > 20 * row["n_words"])
         assert not (row["kept"] and row["base_failed"])
+
+
+def test_gibberish_and_numbers_go(spark):
+    draw = random.Random(6)
+    rows = [(i, kind, lang) for lang in ("en", "de", "fr", "es") for i, kind in enumerate((
+        " ".join("".join(draw.choice("bcdfghjklmnp") for _ in range(6)) for _ in range(300)),
+        " ".join(str(draw.randrange(10 ** 6)) for _ in range(300))))]
+    assert quality.quality_report(spark.createDataFrame(rows, "doc_id long, text string, lang string")).filter("kept").count() == 0
+
+
+def test_measured_references(spark):
+    """Shares over all texts together, capitals included; a text like them is near, others are not."""
+    texts = ["The river and the stone", "the " * 20 + "END", None, ""]
+    rows = [(i, text, "en") for i, text in enumerate(texts)] + [(9, "no reference", "xx")]
+    measured = quality.measure_references(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert measured.keys() == {"en"}
+    common = dict(zip(quality.COMMON_WORDS["en"].split(), measured["en"].common))
+    assert common["the"] == pytest.approx(22 / 26) and common["and"] == pytest.approx(1 / 26)
+    letters = "".join(text or "" for text in texts)
+    assert measured["en"].classes[quality.CLASSES.index("upper")] == pytest.approx(4 / len(letters))
+    assert sum(measured["en"].classes) == pytest.approx(1) == sum(measured["en"].common)
+    draw = random.Random(7)
+    trusted = spark.createDataFrame([(i, prose(draw), "en") for i in range(50)], "doc_id long, text string, lang string")
+    own = quality.measure_references(trusted)
+    fresh = spark.createDataFrame([(1, prose(draw, 300), "en"), (2, "der die das " + "wort " * 300, "de")], "doc_id long, text string, lang string")
+    near, unknown = quality.quality_report(fresh, own).orderBy("doc_id").collect()
+    assert near["class_distance"] < 0.05 and near["word_distance"] < 0.15
+    assert unknown["class_distance"] is None and unknown["word_distance"] is None
