@@ -9,6 +9,7 @@ found in the rewritten text is reported at its place in the original.
 
 from __future__ import annotations
 
+import itertools
 import re
 import unicodedata
 from bisect import bisect_right
@@ -31,9 +32,13 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NOT_DIGITS = re.compile(r"[^0-9]+")
 
-# Cyrillic and Greek letters that look like Latin ones, and what they look like.
-LOOKALIKES = dict(zip("аеорсухіјѕкмтвнАЕОРСУХІЈЅКМТВНαονρικτΑΒΕΗΙΚΜΝΟΡΤΥΧΖ",
-                      "aeopcyxijskmtbhAEOPCYXIJSKMTBHaovpiktABEHIKMNOPTYXZ"))
+# Cyrillic, Greek, Armenian and phonetic letters that look like Latin ones, and what they look like.
+LOOKALIKES = dict(zip("аеорсухіјѕкмтвнһԁԛԝӏАЕОРСУХІЈЅКМТВНαονρικτΑΒΕΗΙΚΜΝΟΡΤΥΧΖոսօհɡɑɩ",
+                      "aeopcyxijskmtbhhdqwlAEOPCYXIJSKMTBHaovpiktABEHIKMNOPTYXZnuohgai"))
+# Letter-like signs, circled, mathematical and full-width characters. Unicode says which letters they stand for.
+STYLED_RANGES = ((0x2100, 0x2150), (0x2460, 0x2500), (0x1D400, 0x1D800), (0xFF01, 0xFF5F))
+# Characters without width, which part what a reader sees as one.
+UNSEEN = "\u200b\u200c\u200d\u2060\ufeff"
 
 # The digits 0 to 9 in English, German, French and Spanish.
 DIGIT_WORDS = (
@@ -55,16 +60,27 @@ SPELLED_PART = re.compile(rf"{_DIGIT_WORD}|[0-9]++", re.IGNORECASE)
 # Lower-cases ASCII and turns its punctuation into spaces.
 PLAIN_WORDS = bytes(ord(chr(i).lower()) if chr(i).isalnum() or i > 127 else 32 for i in range(128)) + bytes(range(128, 256))
 SPELLED_BYTES = frozenset(form.encode().translate(PLAIN_WORDS) for word in DIGIT_OF for form in (word, word.upper()))
-BRACKETED_AT = re.compile(r"[\[({<]\s?at", re.IGNORECASE)
-AT = re.compile(r"\s?[\[({<]\s?at\s?[\])}>]\s?|\s+at\s+(?=[a-z0-9-]+(?:\s+dot\s+|\s?[\[({<]\s?dot\s?[\])}>]\s?)[a-z])", re.IGNORECASE)
-DOT = re.compile(r"\s?[\[({<]\s?dot\s?[\])}>]\s?|\s+dot\s+(?=[a-z0-9])", re.IGNORECASE)
+# Signs and words in brackets stand for the sign wherever they are; a word alone only where the rest is like an address.
+SIGNS_IN_BRACKETS = tuple(f"{left}{sign}{right}" for sign in ".@" for left, right in ("[]", "()", "{}", "<>"))
+BRACKETED_AT = re.compile(r"[\[({<]\s?(?:at|arroba|arobase)", re.IGNORECASE)
+_BRACKETED_DOT = r"\s?[\[({<]\s?(?:dot|punto|point|punkt|\.)\s?[\])}>]\s?"
+AT = re.compile(
+    r"\s?[\[({<]\s?(?:at|arroba|arobase|@)\s?[\])}>]\s?"
+    rf"|\s+at\s+(?=[a-z0-9-]+(?:\s+(?:dot|punkt)\s+|{_BRACKETED_DOT})[a-z])"
+    rf"|\s+(?:arroba|arobase)\s+(?=[a-z0-9-]+(?:\s+(?:dot|punto|point)\s+|{_BRACKETED_DOT}|\.)[a-z])", re.IGNORECASE)
+DOT = re.compile(rf"{_BRACKETED_DOT}|\s+dot\s+(?=[a-z0-9])", re.IGNORECASE)
+# "Point" and the like are common words: they are signs only in texts that spell the at sign in their language.
+FOREIGN_DOT = re.compile(rf"{_BRACKETED_DOT}|\s+(?:dot|punto|point|punkt)\s+(?=[a-z0-9])", re.IGNORECASE)
 
 
 def _lookalike_table() -> dict[int, str]:
-    """Single characters to rewrite: lookalikes, full-width ASCII, other digits."""
-    table = {ord(char): latin for char, latin in LOOKALIKES.items()}
-    table |= {0xFEE0 + point: chr(point) for point in range(0x21, 0x7F)}
-    for point in (*range(0x660, 0x1000), *range(0x1D7CE, 0x1D800)):
+    """Single characters to rewrite: lookalikes, styled ASCII, other digits, and those without width."""
+    table = {ord(char): latin for char, latin in LOOKALIKES.items()} | dict.fromkeys(map(ord, UNSEEN), "")
+    for point in itertools.chain.from_iterable(itertools.starmap(range, STYLED_RANGES)):
+        plain = unicodedata.normalize("NFKC", chr(point))
+        if len(plain) == 1 and "!" <= plain <= "~":
+            table[point] = plain
+    for point in range(0x660, 0x1000):
         if unicodedata.category(chr(point)) == "Nd":
             table[point] = str(unicodedata.decimal(chr(point)))
     return table
@@ -147,11 +163,12 @@ def rewrites(text: str) -> list[tuple[int, int, str]]:
             found += [(m.start(), m.end(), LOOKALIKE_TABLE[ord(m[0])]) for m in LOOKALIKE.finditer(text)]
     # The patterns are slow; these looks at the plain words tell where one can match.
     plain = text.encode("utf-8", "surrogatepass").translate(PLAIN_WORDS)
-    dot = b" dot " in plain
-    if b" at " in plain and (dot or BRACKETED_AT.search(text)):
+    dot, signs = b" dot " in plain, any(sign in text for sign in SIGNS_IN_BRACKETS)
+    foreign = b" arroba " in plain or b" arobase " in plain or b" at " in plain and b" punkt " in plain
+    if signs or foreign or b" at " in plain and (dot or BRACKETED_AT.search(text)):
         found += [(m.start(), m.end(), "@") for m in AT.finditer(text)]
-    if dot:
-        found += [(m.start(), m.end(), ".") for m in DOT.finditer(text)]
+    if signs or foreign or dot:
+        found += [(m.start(), m.end(), ".") for m in (FOREIGN_DOT if foreign else DOT).finditer(text)]
     if _has_spelled_number(plain.split()):
         for run in SPELLED.finditer(text):
             found += _spelled_digits(text, run.start(), run.end())
@@ -183,7 +200,7 @@ def disguised_spans(text: str) -> list[tuple[int, int, int]]:
     spans = []
     for start, kind, end in plain_spans("".join(pieces)):
         first, last = bisect_right(starts, start) - 1, bisect_right(starts, end - 1) - 1
-        if any(place[3] for place in places[first:last + 1]):
+        if last > first or places[first][3]:  # two pieces of the source have a change between them
             at, begin, _, changed = places[first]
             source_start = begin if changed else begin + start - at
             at, begin, upto, changed = places[last]
@@ -209,7 +226,8 @@ def personal_spans(text: str | None) -> list[list[int]]:
 
 def find_personal_data(text: Column) -> Column:
     """Array of ``start, kind, end`` (code points, end exclusive) and
-    ``disguised``, for each text."""
+    ``disguised``, for each text, in order of start and kind. A null, empty or clean
+    text has an empty array; every row is judged by itself."""
     @F.pandas_udf("array<array<bigint>>")
     def find(texts: pd.Series) -> pd.Series:
         return pd.Series([personal_spans(text) for text in texts], dtype=object)

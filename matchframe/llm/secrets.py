@@ -96,11 +96,12 @@ def scan_versions(versions: DataFrame, ledger_path: str | None = None, rules: tu
 
 
 def read_ledger(spark, ledger_path: str, rules_version: str = RULES_VERSION) -> DataFrame:
-    """``blob, findings`` of all blobs scanned with one version of the rules.
+    """``blob, findings`` of all blobs scanned with one version of the rules, once
+    each, also if runs at the same time have scanned the same blob.
 
     The folder may be missing or empty: then no blob has been scanned."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(ledger_path)
     exists = folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
     ledger = (spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path) if exists
               else spark.createDataFrame([], LEDGER_SCHEMA))
-    return ledger.filter(F.col("rules") == rules_version).select("blob", "findings")
+    return ledger.filter(F.col("rules") == rules_version).select("blob", "findings").dropDuplicates(["blob"])

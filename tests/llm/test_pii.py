@@ -57,6 +57,16 @@ def test_long_runs_take_linear_time():
     ("ip 192.168.zero.one there", "192.168.zero.one", "ip"),
     ("ip acht [dot] acht [dot] vier [dot] 4 da", "acht [dot] acht [dot] vier [dot] 4", "ip"),
     ("ip ١٠.0.0.1 there", "١٠.0.0.1", "ip"),
+    ("ip 192[.]168[.]0[.]1 there", "192[.]168[.]0[.]1", "ip"),
+    ("ask jo[@]example[.]com today", "jo[@]example[.]com", "email"),
+    ("a jo arroba example punto com ya", "jo arroba example punto com", "email"),
+    ("a jo arobase example point fr, merci", "jo arobase example point fr", "email"),
+    ("an jo at example punkt de, bitte", "jo at example punkt de", "email"),
+    ("an jo (at) example (punkt) de, bitte", "jo (at) example (punkt) de", "email"),
+    ("ask 𝐣𝐨@𝐞𝐱𝐚𝐦𝐩𝐥𝐞.𝐜𝐨𝐦 today", "𝐣𝐨@𝐞𝐱𝐚𝐦𝐩𝐥𝐞.𝐜𝐨𝐦", "email"),
+    ("ask jo@exam\u200bple.com today", "jo@exam\u200bple.com", "email"),
+    ("ask jo@\u200b\u200bexample\u2060.com today", "jo@\u200b\u200bexample\u2060.com", "email"),
+    ("ask һelp@ɡood.com today", "һelp@ɡood.com", "email"),
 ])
 def test_disguises_are_found_in_place(text, found, kind):
     (start, number, end, disguised), = pii.personal_spans(text)
@@ -64,7 +74,8 @@ def test_disguises_are_found_in_place(text, found, kind):
 
 
 def test_clean_texts_have_none():
-    for text in (None, "", "Look at the dot.", "one two three", "Привет, как дела?", "un deux trois quatre cinq", "one of 20 000 000 000 000", "plus 1 000 000 000 euros", "version one dot two dot three", "1.2.3 and 4-5"):
+    for text in (None, "", "Look at the dot.", "one two three", "Привет, как дела?", "un deux trois quatre cinq", "one of 20 000 000 000 000", "plus 1 000 000 000 euros", "version one dot two dot three", "1.2.3 and 4-5",
+                 "We met at that point in time.", "Look at example.com (etc.)", "Le point de vue, at last", "Der Punkt ist: at home", "می\u200cخواهم 🧑\u200d💻"):
         assert pii.personal_spans(text) == []
 
 
