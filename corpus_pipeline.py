@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, sf_dir) and returns a DataFrame, which is written
 as Parquet and read again as the next stage's ``docs``. All but the last return
 the columns of ``documents``.
+
+Stages keep further columns and work on empty tables. A null text counts as the
+empty text, which the quality rules reject. Repeated rows are near duplicates of
+each other, so one of them stays; among equals the smallest doc_id stays, null last.
 """
 
 from __future__ import annotations
