@@ -1,13 +1,17 @@
-"""The matchup forest on a planted signal: it learns, explains itself,
-names one of the two players and survives a save and reload."""
+"""The matchup forest on a planted signal: it learns, explains itself, names one
+of the two players and answers requests, always from its saved parts."""
 
+import datetime
 import random
 
-from pyspark.ml import PipelineModel
+import pytest
 from pyspark.sql import functions as F
 
-from matchframe.operators import model
-from matchframe.schemas import MODEL_ROWS, PLAYERS
+from matchframe.operators import model, requests
+from matchframe.plans import forest, jobs
+from matchframe.schemas import API_REQUESTS, MODEL_ROWS, PLAYERS
+from matchframe.sources.staging import stage
+from matchframe.streaming import request_streams
 
 
 def _planted(spark, n=3000, seed=7):
@@ -22,28 +26,6 @@ def _planted(spark, n=3000, seed=7):
     return spark.createDataFrame(rows, MODEL_ROWS)
 
 
-def test_forest_learns_and_reloads(spark, tmp_path):
-    rows = _planted(spark).withColumn("split", model.split_column())
-    train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
-    fitted = model.fit_forest(train, num_trees=20)
-    acc = model.holdout_accuracy(fitted, test).first()
-    majority = test.groupBy("target").count().agg(F.max("count")).first()[0] / acc.test_rows
-    assert acc.accuracy > majority + 0.1
-    importances = model.feature_importance(fitted)
-    assert [name for _, name, _ in importances] == model.FEATURES
-    assert abs(sum(v for _, _, v in importances) - 1.0) < 1e-9 and all(v >= 0 for _, _, v in importances)
-    players = spark.createDataFrame([(f"P{i}", i, i) for i in range(1, 61)], PLAYERS)
-    matchups = rows.select("player1_id", "player2_id", "surface_id").distinct()
-    scored = model.predict_matchups(fitted, matchups, players, rows)
-    assert scored.filter(~F.col("winner_id").isin(F.col("player1_id"), F.col("player2_id"))).count() == 0
-    assert scored.filter((F.col("prediction") == 1) != (F.col("probability") > 0.5)).count() == 0
-    path = str(tmp_path / "forest")
-    fitted.write().overwrite().save(path)
-    again = model.predict_matchups(PipelineModel.load(path), matchups, players, rows)
-    cols = ["player1_id", "player2_id", "surface_id", "prediction", "probability"]
-    assert sorted(map(tuple, scored.select(cols).collect())) == sorted(map(tuple, again.select(cols).collect()))
-
-
 def test_split_is_repeatable_and_near_eighty_twenty(spark):
     rows = spark.range(20000).select(F.concat(F.lit("k"), F.col("id").cast("string")).alias("match_id"))
     a = model.split_train_test(rows)
@@ -59,19 +41,86 @@ def test_class_weights_balance(spark):
     assert weights == {1: (30, 40 / 60), 0: (10, 40 / 20)}
 
 
-def test_forest_in_parts(spark, tmp_path):
+@pytest.fixture(scope="module")
+def release(spark, tmp_path_factory):
+    """A small forest in parts, with the tables it was trained on."""
+    rows = _planted(spark).withColumn("split", model.split_column())
+    path = str(tmp_path_factory.mktemp("forest"))
+    parts = model.fit_forest_parts(rows.filter(F.col("split") == "train"), path, num_trees=12, per_part=4)
+    players = spark.createDataFrame([(f"P{i} A.", i, i) for i in range(1, 61)], PLAYERS)
+    return forest.ForestRelease(path, parts, players, stage(rows, "model-rows"))
+
+
+def test_forest_in_parts(spark, release):
     assert model.part_sizes(500, 43) == [25] * 20 and model.part_sizes(500, 500) == [500]
     assert sum(model.part_sizes(500, 7)) == 500
-    rows = _planted(spark, n=1500).withColumn("split", model.split_column())
-    train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
-    parts = model.fit_forest_parts(train, str(tmp_path / "forest"), num_trees=12, per_part=4)
-    assert len(parts) == 3
-    acc = model.holdout_accuracy_parts(parts, test, str(tmp_path / "scores")).first()
+    assert len(release.parts) == 3
+    test = release.model_rows.filter(F.col("split") == "test")
+    acc = forest.holdout(spark, release).first()
     majority = test.groupBy("target").count().agg(F.max("count")).first()[0] / acc.test_rows
-    assert acc.accuracy > majority
-    importances = model.part_importances(parts)
-    assert abs(sum(v for _, _, v in importances) - 1.0) < 1e-9
-    players = spark.createDataFrame([(f"P{i}", i, i) for i in range(1, 61)], PLAYERS)
-    scored = model.predict_matchups_parts(parts, rows, players, rows, str(tmp_path / "matchups"))
+    assert acc.accuracy > majority + 0.1
+    importances = model.part_importances(release.parts)
+    assert [name for _, name, _ in importances] == model.FEATURES
+    assert abs(sum(v for _, _, v in importances) - 1.0) < 1e-9 and all(v >= 0 for _, _, v in importances)
+    matchups = release.model_rows.select("player1_id", "player2_id", "surface_id").distinct()
+    scored, again = (model.predict_matchups_parts(release.parts, matchups, release.players, release.model_rows, release.scratch(spark, "test"))
+                     for _ in range(2))
+    assert scored.count() == matchups.count()
     assert scored.filter(~F.col("winner_id").isin(F.col("player1_id"), F.col("player2_id"))).count() == 0
+    assert scored.filter((F.col("prediction") == 1) != (F.col("probability") > 0.5)).count() == 0
     assert scored.filter((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+    keyed = ["player1_id", "player2_id", "surface_id", "prediction"]
+    assert sorted(map(tuple, scored.select(keyed).collect())) == sorted(map(tuple, again.select(keyed).collect()))
+
+
+# Request bodies made up for the test, each with the status and text it gets; None stands for a predicted winner.
+BODIES = [
+    ('{"player1": "P1 A.", "player2": " p2 a.", "court_surface": "Clay"}', 200, None),
+    ('{"player1": "P9 A.", "player2": "P9 A.", "court_surface": "Grass"}', 200, "Predicted Winner: P9 A."),
+    ('{"player1": "Who?", "player2": "Nobody", "court_surface": "Mud"}', 400, "Who?"),
+    ('{"player1": "P1 A.", "player2": "Nobody", "court_surface": "Mud"}', 400, "Nobody"),
+    ('{"player1": "P1 A.", "player2": "P2 A.", "court_surface": "Mud"}', 400, "Mud"),
+    ('{"player1": "P1 A.", "player2": 2, "court_surface": "Clay"}', 422, None),
+    ('{"player1": "P1 A."', 422, None),
+    (None, 422, None),
+]
+
+
+def test_prediction_requests_are_answered(spark, release, tmp_path):
+    """The log as a table and as a stream, whose second half repeats matchups."""
+    rows = []
+    for i, (body, _, _) in enumerate(BODIES * 2):
+        values = {"request_id": i, "received_at": datetime.datetime(2026, 1, 1), "client_ip": "192.0.2.1", "method": "POST",
+                  "path": "/predict_winner", "body": body}
+        rows.append(tuple(values.get(name) for name in API_REQUESTS.fieldNames()))
+    api = spark.createDataFrame(rows, API_REQUESTS)
+    answers = {row["request_id"]: tuple(row)[1:] for row in
+               forest.answer_prediction_requests(requests.parse_api_requests(api), release).collect()}
+    assert len(answers) == len(rows)
+    for i, (_, status, text) in enumerate(BODIES * 2):
+        assert answers[i][0] == status
+        if status == 400:
+            assert answers[i][1] == requests.NO_MATCH_TEMPLATE % text
+        elif status == 422 or text:
+            assert answers[i][1] == text
+        else:
+            assert answers[i][1] in ("Predicted Winner: P1 A.", "Predicted Winner: P2 A.")
+    source, sink = str(tmp_path / "log"), str(tmp_path / "answers")
+    for half in ("request_id < 8", "request_id >= 8"):
+        api.filter(half).coalesce(1).write.mode("append").parquet(source)
+        request_streams.start_prediction_answers(spark, source, release, sink, str(tmp_path / "checkpoint")).awaitTermination()
+    assert {row["request_id"]: tuple(row)[1:] for row in request_streams.read_answers(spark, sink).collect()} == answers
+
+
+def test_features_in_order(spark):
+    """Every vector against the columns of its row, one by one."""
+    rows = _planted(spark, n=50)
+    plain = {row["match_id"]: ([float(row[name]) for name in (
+        "player1_id", "player2_id", "total_wins_player1", "total_wins_player2", "head_to_head", "surface_id")], row["target"]) for row in rows.collect()}
+    assert {row["match_id"]: (row["features"], row["label"]) for row in model.assemble_features(rows).collect()} == plain
+
+
+def test_players_as_the_web_app_loads_them(spark, small_dir):
+    players = jobs._release(spark, small_dir).players.collect()
+    got = sorted(map(tuple, jobs.read_model_tables(spark, small_dir).select("player_id", "player", "total_wins", "search_name").collect()))
+    assert got == sorted((row["player_id"], row["player"].strip(), row["total_wins"], row["player"].strip().lower()) for row in players)
