@@ -52,18 +52,18 @@ def distinct_event_names(df: DataFrame) -> DataFrame:
             .filter(F.col("event_name").isNotNull()).distinct())
 
 
-def _title_candidates(titles: DataFrame) -> DataFrame:
-    """Every text following an 'ATP ' of a title (ASCII case ignored), as
-    (event_id, candidate): the keys an event name must equal to match."""
-    lowered = ascii_lower(F.col("event_id"))
-    starts = F.filter(F.sequence(F.lit(1), F.greatest(F.length(lowered), F.lit(1))),
-                      lambda p: F.substring(lowered, p, 4) == F.lit("atp "))
-    return (titles.select("event_id", lowered.alias("_low"), starts.alias("_starts"))
+def _title_candidates(titles: DataFrame, names: DataFrame) -> DataFrame:
+    """The texts following an 'ATP ' of a title (ASCII case ignored) that are as
+    long as some event name, as (event_id, candidate): the keys an event name must
+    equal to match."""
+    lengths = names.agg(F.collect_set(F.length("event_name"))).scalar()
+    starts = F.filter(F.sequence(F.lit(1), F.greatest(F.length("_low"), F.lit(1))),
+                      lambda p: F.substring("_low", p, 4) == F.lit("atp "))
+    return (titles.select("event_id", ascii_lower(F.col("event_id")).alias("_low"))
+            .select("event_id", "_low", starts.alias("_starts"))
             .select("event_id", "_low", F.explode("_starts").alias("_p"))
-            .select("event_id", F.explode(F.transform(
-                F.sequence(F.col("_p") + 4, F.greatest(F.length("_low"), F.col("_p") + 4)),
-                lambda e: F.substring(F.col("_low"), F.col("_p") + 4, e - F.col("_p") - 3),
-            )).alias("candidate"))
+            .select("event_id", F.substring("_low", F.col("_p") + 4, F.length("_low")).alias("_rest"), lengths.alias("_lengths"))
+            .select("event_id", F.explode(F.transform("_lengths", lambda n: F.substring(F.col("_rest"), F.lit(1), n))).alias("candidate"))
             .filter(F.col("candidate") != "")
             .distinct())
 
@@ -73,12 +73,12 @@ def assign_event_name(df: DataFrame, names: DataFrame) -> DataFrame:
     'ATP ' + n (ASCII case ignored), ties to the greatest name; else null.
 
     Instead of testing every (title, name) pair, each distinct title expands
-    into the texts that follow its 'ATP ' prefixes, and those are equi-joined
-    with the lower-cased names.
+    into the texts that follow its 'ATP ' prefixes and have the length of a name,
+    and those are equi-joined with the lower-cased names.
     """
     titles = df.select("event_id").distinct()
     keyed_names = names.select("event_name", ascii_lower(F.col("event_name")).alias("candidate"))
-    best = (_title_candidates(titles)
+    best = (_title_candidates(titles, names)
             .join(keyed_names, "candidate")
             .groupBy("event_id")
             .agg(F.max(F.struct(F.length("event_name").alias("len"),

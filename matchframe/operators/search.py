@@ -1,15 +1,15 @@
 """Player search suggestions and the weekly most-suggested report.
 
 A suggestion is "the first five players by id whose name contains the
-term". Rather than testing every (term, player) pair, every substring of a
-name is looked up among the distinct terms typed. The first players of each
-term are kept by a window group limit, which Spark applies before the
-shuffle, so a term that most names contain costs no more than another.
+term". Rather than testing every (term, player) pair, the substrings of a name
+that are as long as some term are looked up among the distinct terms typed. The
+first players of each term are kept by a window group limit, which Spark applies
+before the shuffle, so a term that most names contain costs no more than another.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchframe.functions.text import js_trim
@@ -26,13 +26,12 @@ def search_names(players: DataFrame) -> DataFrame:
                           "total_wins")
 
 
-def _substrings(name: F.Column) -> F.Column:
-    """All distinct substrings of a name that are long enough to be searched for."""
-    def of_length(length: F.Column) -> F.Column:
+def _substrings(name: Column, lengths: Column) -> Column:
+    """All distinct substrings of a name that have one of these lengths."""
+    def of_length(length: Column) -> Column:
         return F.transform(F.sequence(F.lit(1), F.length(name) - length + 1),
                            lambda start: F.substring(name, start, length))
-    lengths = F.sequence(F.lit(LEAST_TERM), F.length(name))
-    return F.when(F.length(name) >= LEAST_TERM, F.array_distinct(F.flatten(F.transform(lengths, of_length))))
+    return F.array_distinct(F.flatten(F.transform(F.filter(lengths, lambda length: length <= F.length(name)), of_length)))
 
 
 def suggestions_per_term(terms: DataFrame, players: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
@@ -41,7 +40,9 @@ def suggestions_per_term(terms: DataFrame, players: DataFrame, k: int = SUGGESTI
     two characters)."""
     names = search_names(players)
     typed = terms.filter(F.length("term") >= LEAST_TERM).select("term", F.lower("term").alias("lowered")).distinct()
-    parts = names.select("player_id", F.explode(_substrings(F.col("search_name"))).alias("lowered"))
+    lengths = typed.agg(F.collect_set(F.length("lowered"))).scalar()
+    parts = names.select("player_id", "search_name", lengths.alias("lengths")).select(
+        "player_id", F.explode(_substrings(F.col("search_name"), F.col("lengths"))).alias("lowered"))
     found = parts.join(typed.select("lowered").distinct(), "lowered", "left_semi")
     rank = F.row_number().over(Window.partitionBy("lowered").orderBy("player_id"))
     first = found.withColumn("rank", rank).filter(F.col("rank") <= k)

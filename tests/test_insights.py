@@ -6,8 +6,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from matchframe.operators import revisions, rivalries, visits
+from matchframe.operators import clean, revisions, rivalries, search, visits
 from matchframe.plans import insight_sql, jobs
 from tests.compare import assert_same, duck, rows_of
 
@@ -135,3 +136,14 @@ def test_strengths_of_one_result_and_of_none(spark):
         assert max(abs(got[i] - exact[i]) for i in got) < 1e-4
     nobody = rivalries.player_strengths(pairs.limit(0), players).collect()
     assert {row["strength"] for row in nobody} == {0.0} and rows_of(rivalries.dominance_cycles(pairs)) == []
+
+
+def test_long_names_and_titles(spark):
+    """Names and titles of 10,000 characters, made up for the test."""
+    players = spark.createDataFrame([("x" * 10_000 + "Novak", 1, 0), ("Novak J.", 2, 5)], "player string, player_id long, total_wins long")
+    terms = spark.createDataFrame([("novak",), ("xn",), ("j" * 12_000,)], "term string")
+    got = {(row["term"], row["player_id"]) for row in search.suggestions_per_term(terms, players).collect()}
+    assert got == {("novak", 1), ("novak", 2), ("xn", 1)}
+    titles = spark.createDataFrame([("ATP Rome " * 1000 + "ATP Paris Masters 2020",), ("ATP Paris",), ("Rome",)], "event_id string")
+    names = spark.createDataFrame([("Paris",), ("Paris Masters",), ("Rome",)], "event_name string")
+    assert [row["event_name"] for row in clean.assign_event_name(titles, names).orderBy(F.length("event_id").desc()).collect()] == ["Paris Masters", "Paris", None]
