@@ -110,6 +110,16 @@ def build_match_history(raw: DataFrame, mapping: dict | None = None) -> DataFram
     return first_copies(match_rows(raw, mapping)).select(*MATCH_COLUMNS)
 
 
+def corrected_history(raw: DataFrame) -> DataFrame:
+    """The match table as it would be if later copies of a match corrected the
+    first one: players, winner and loser come from the last valid copy, all else,
+    the seq included, from the first."""
+    shown = ["player1", "player2", "winner", "loser"]
+    rows = match_rows(raw).select(*MATCH_COLUMNS)
+    last = rows.groupBy("match_id").agg(F.max_by(F.struct(*shown), "seq").alias("last"))
+    return first_copies(rows).drop(*shown).join(last, "match_id").select("*", "last.*").select(*MATCH_COLUMNS)
+
+
 def dedupe_matches(raw: DataFrame) -> DataFrame:
     """Per valid raw row: its key, whether it is the kept copy and the kept seq.
 

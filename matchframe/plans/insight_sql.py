@@ -3,7 +3,7 @@ input tables registered as views under their own names. They compare rows with
 each other directly, where the jobs avoid it.
 """
 
-from matchframe.plans.history_sql import _MODEL
+from matchframe.plans.history_sql import _MODEL, PLAYER_STATS_SQL
 from matchframe.plans.request_sql import _RESOLVED, SUGGEST_PLAYERS_SQL
 
 _NORM = r"lower(trim({}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)))"
@@ -92,3 +92,15 @@ DOMINANCE_CYCLES_SQL = f"""WITH {_MODEL}, met AS (
 )
 SELECT p.x AS a_id, q.x AS b_id, r.x AS c_id, p.matches + q.matches + r.matches AS matches, least(p.lead, q.lead, r.lead) AS smallest_lead
 FROM leads p JOIN leads q ON q.x = p.y JOIN leads r ON r.x = q.y AND r.y = p.x WHERE p.x < q.x AND p.x < r.x"""
+
+# Players whose statistics change when the last copy of a match corrects the first.
+_FIRST_COPIES = "FROM (SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY seq) AS rn FROM match_rows)"
+_CORRECTED_COPIES = """FROM (SELECT * REPLACE (
+    last(player1) OVER w AS player1, last(player2) OVER w AS player2, last(winner) OVER w AS winner, last(loser) OVER w AS loser),
+    row_number() OVER w AS rn FROM match_rows
+  WINDOW w AS (PARTITION BY match_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))"""
+CORRECTION_IMPACT_SQL = f"""WITH stored AS ({PLAYER_STATS_SQL}), corrected AS ({PLAYER_STATS_SQL.replace(_FIRST_COPIES, _CORRECTED_COPIES)})
+SELECT coalesce(s.player, c.player) AS player, s.total_wins, c.total_wins AS corrected_total_wins, s.nemesis, c.nemesis AS corrected_nemesis,
+       s.favorite_surface, c.favorite_surface AS corrected_favorite_surface
+FROM stored s FULL JOIN corrected c ON c.player = s.player
+WHERE s.player IS NULL OR c.player IS NULL OR (s.total_wins, s.nemesis, s.favorite_surface) IS DISTINCT FROM (c.total_wins, c.nemesis, c.favorite_surface)"""

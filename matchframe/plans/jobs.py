@@ -592,3 +592,10 @@ def unify_player_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of players over all spellings of their names."""
     release = _release(spark, tables_dir)
     return spellings.unify_player_records(release.clean, release.players)
+
+
+def correction_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players whose statistics would change if later copies of a match corrected the first."""
+    corrected = pipeline.model_tables(spark, tables_dir, stage(
+        matches.corrected_history(tables.read_raw_matches(spark, tables_dir)), "corrected-history"))
+    return stats.changed_stats(player_stats(spark, tables_dir), stats.player_stats(corrected.model, corrected.players), "corrected_")

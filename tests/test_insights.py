@@ -19,6 +19,7 @@ from tests.compare import assert_same, duck, rows_of
     (jobs.players_searched_together, insight_sql.PLAYERS_SEARCHED_TOGETHER_SQL),
     (jobs.returning_clients, insight_sql.RETURNING_CLIENTS_SQL),
     (jobs.win_streaks, insight_sql.WIN_STREAKS_SQL),
+    (jobs.correction_impact, insight_sql.CORRECTION_IMPACT_SQL),
     (jobs.dominance_cycles, insight_sql.DOMINANCE_CYCLES_SQL),
 ])
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
