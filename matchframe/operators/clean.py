@@ -68,18 +68,22 @@ def _title_candidates(titles: DataFrame, names: DataFrame) -> DataFrame:
             .distinct())
 
 
-def assign_event_name(df: DataFrame, names: DataFrame) -> DataFrame:
-    """Add ``event_name``: the longest name n such that the title contains
-    'ATP ' + n (ASCII case ignored), ties to the greatest name; else null.
+def matching_names(titles: DataFrame, names: DataFrame) -> DataFrame:
+    """``event_id, event_name`` for each name n of which the title contains 'ATP ' + n
+    (ASCII case ignored).
 
     Instead of testing every (title, name) pair, each distinct title expands
     into the texts that follow its 'ATP ' prefixes and have the length of a name,
     and those are equi-joined with the lower-cased names.
     """
-    titles = df.select("event_id").distinct()
     keyed_names = names.select("event_name", ascii_lower(F.col("event_name")).alias("candidate"))
-    best = (_title_candidates(titles, names)
-            .join(keyed_names, "candidate")
+    return _title_candidates(titles, names).join(keyed_names, "candidate").select("event_id", "event_name")
+
+
+def assign_event_name(df: DataFrame, names: DataFrame) -> DataFrame:
+    """Add ``event_name``: the longest of the title's matching names, ties to the
+    greatest name; else null."""
+    best = (matching_names(df.select("event_id").distinct(), names)
             .groupBy("event_id")
             .agg(F.max(F.struct(F.length("event_name").alias("len"),
                                 F.col("event_name").alias("name"))).alias("_best"))

@@ -18,7 +18,7 @@ from matchframe import __version__
 from matchframe.operators import clean as clean_ops
 from matchframe.operators import (
     cache, crawl, features, limiters, lineage, matches, model, past_features, ratings, reports, request_log, requests,
-    revisions, rivalries, search, spellings, stats, visits,
+    revisions, rivalries, search, spellings, stats, stats_changes, visits,
 )
 from matchframe.plans import backtest, forest, ingest, pipeline, serving
 from matchframe.session import scratch_path, stable_path
@@ -599,3 +599,14 @@ def correction_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     corrected = pipeline.model_tables(spark, tables_dir, stage(
         matches.corrected_history(tables.read_raw_matches(spark, tables_dir)), "corrected-history"))
     return stats.changed_stats(player_stats(spark, tables_dir), stats.player_stats(corrected.model, corrected.players), "corrected_")
+
+
+def stats_changes_by_run(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
+    """Whose statistics each nightly load changed. The state after the last run is
+    stored in ``state_path`` (a new folder by default); the next load compares its
+    statistics with it by ``stats_changes.changes_of_load``."""
+    runs = spark.read.parquet(tables.table_path(tables_dir, "ingest_runs"))
+    changes = stage(stats_changes.changes_by_run(pipeline.match_history(spark, tables_dir),
+                                                 tables.read_surface_lookup(spark, tables_dir), runs), "stats-changes")
+    stats_changes.state_after(changes).write.parquet(state_path or scratch_path(spark, "stats-state"))
+    return changes
