@@ -14,14 +14,13 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe import __version__
 from matchframe.operators import clean as clean_ops
 from matchframe.operators import (
     cache, crawl, features, limiters, lineage, matches, model, past_features, ratings, reports, request_log, requests,
     revisions, rivalries, search, spellings, stats, stats_changes, visits,
 )
 from matchframe.plans import backtest, forest, ingest, pipeline, serving
-from matchframe.session import scratch_path, stable_path
+from matchframe.session import code_fingerprint, scratch_path, stable_path
 from matchframe.sources import log_store, pages, store, tables
 from matchframe.sources.staging import stage
 
@@ -155,7 +154,7 @@ def head_to_head_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _release(spark: SparkSession, tables_dir: str) -> serving.Release:
     """The published clean, players and model tables of these inputs. They are
     published on first use; later jobs load them."""
-    root = stable_path(spark, f"releases/{__version__}-{tables.input_fingerprint(spark, tables_dir)}")
+    root = stable_path(spark, f"releases/{code_fingerprint()}-{tables.input_fingerprint(spark, tables_dir)}")
     path, finished = serving.find_release(spark, root)
     if finished:
         return serving.load_release(spark, path)
@@ -501,7 +500,7 @@ def past_only_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _backtest(spark: SparkSession, tables_dir: str) -> backtest.Backtest:
     """The backtest of these inputs; the first job that needs it runs and saves it."""
-    root = stable_path(spark, f"backtests/{__version__}-{tables.input_fingerprint(spark, tables_dir)}")
+    root = stable_path(spark, f"backtests/{code_fingerprint()}-{tables.input_fingerprint(spark, tables_dir)}")
     path, finished = serving.find_release(spark, root, "scores")
     return backtest.load_backtest(spark, path) if finished else backtest.run_backtest(past_only_features(spark, tables_dir), path)
 

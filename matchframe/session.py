@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import hashlib
 import tempfile
 import uuid
 import zipfile
@@ -53,6 +55,17 @@ def ship_package(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(str(archive))
 
 
+@functools.cache
+def code_fingerprint() -> str:
+    """Identity of the code that makes published tables. Changed code publishes anew
+    instead of serving what older code has made."""
+    package = Path(__file__).resolve().parent
+    digest = hashlib.sha256()
+    for module in sorted(path for folder in ("functions", "operators", "plans", "sources") for path in (package / folder).glob("*.py")):
+        digest.update(module.relative_to(package).as_posix().encode() + b"\0" + module.read_bytes() + b"\0")
+    return digest.hexdigest()[:16]
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

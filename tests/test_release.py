@@ -25,6 +25,13 @@ def test_inputs_have_releases_of_their_own(spark, small_dir, odd_dir):
     assert sorted(map(tuple, jobs._release(spark, small_dir).players.collect())) == before
 
 
+def test_changed_code_publishes_anew(spark, odd_dir, monkeypatch):
+    before = jobs._release(spark, odd_dir).path
+    monkeypatch.setattr(jobs, "code_fingerprint", lambda: "changed")
+    changed = jobs._release(spark, odd_dir)
+    assert changed.path != before and changed.players.count() > 0
+
+
 def test_exports_keep_overwrite_or_refuse(spark, tmp_path, small_dir):
     release = jobs._release(spark, small_dir)
     players, surfaces = str(tmp_path / "players"), str(tmp_path / "surfaces")
