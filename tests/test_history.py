@@ -2,8 +2,10 @@
 
 import pytest
 
+from matchframe.operators import clean, matches
 from matchframe.plans import jobs
 from matchframe.plans import history_sql as ref
+from matchframe.sources import tables
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -41,3 +43,11 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql):
     tables_dir = request.getfixturevalue(which)
     assert_same(job(spark, tables_dir), duck(tables_dir), sql)
+
+
+def test_titles_read_the_history_once(spark, small_dir):
+    """What depends on the titles alone is made from stored titles, not from every match again."""
+    raw = tables.read_raw_matches(spark, small_dir)
+    titles = clean.title_dimension(matches.build_match_history(raw), tables.read_surface_lookup(spark, small_dir))
+    assert titles.count() > 100
+    assert not set(raw.inputFiles()) & set(titles.inputFiles())
