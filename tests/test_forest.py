@@ -73,6 +73,18 @@ def test_forest_in_parts(spark, release):
     assert sorted(map(tuple, scored.select(keyed).collect())) == sorted(map(tuple, again.select(keyed).collect()))
 
 
+def test_trees_grow_side_by_side(spark, tmp_path):
+    """More trees take no more jobs, and the forest does not depend on how rows are laid out."""
+    rows = _planted(spark, n=500)
+    spark.sparkContext.setJobGroup("forest", "many small trees")
+    parts = model.fit_forest_parts(rows, str(tmp_path), num_trees=60, max_depth=3, per_part=5)
+    assert len(parts) == 12
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("forest")) < 20
+    again = model.fit_forest_parts(rows.repartition(5, "seq"), str(tmp_path), num_trees=60, max_depth=3, per_part=5)
+    first, second = (sorted(map(tuple, spark.read.parquet(*paths).select("tree", "feature", "cut", "chance").collect())) for paths in (parts, again))
+    assert len(first) == 60 and first == second
+
+
 # Request bodies made up for the test, each with the status and text it gets; None stands for a predicted winner.
 BODIES = [
     ('{"player1": "P1 A.", "player2": " p2 a.", "court_surface": "Clay"}', 200, None),
