@@ -32,17 +32,34 @@ def _blocks(bits: int) -> Column:
     return F.array_compact(F.array(*blocks))
 
 
+# How an aggregate of some facts and that of others make the aggregate of both.
+_BOTH = {F.sum: lambda one, other: F.coalesce(one + other, one, other), F.min: F.least, F.max: F.greatest}
+
+
 def states_by_night(facts: DataFrame, by: list[str], bits: int, **aggregates) -> DataFrame:
     """For each key and each night in which one of its facts begins or ends: the
     aggregates (column and function, such as ``wins=F.sum``) of the facts that hold
     from then on. They hold for the nights ``since``..``until``. Without any fact
-    all aggregates are null. There are fewer than 2 ** ``bits`` nights."""
+    all aggregates are null. There are fewer than 2 ** ``bits`` nights.
+
+    Most facts hold to the end, so a running aggregate counts them. Only those that
+    end before are cut into blocks of nights."""
     values = [function(name).alias(name) for name, function in aggregates.items()]
-    parts = facts.withColumn("block", F.explode(_blocks(bits))).groupBy(*by, "block").agg(*values)
-    nights = facts.select(*by, F.explode(F.array("since", "until")).alias("since")).filter(F.col("since") < (1 << bits)).distinct()
+    lasts = F.col("until") >= (1 << bits)
+    begun = F.struct("since", *[F.when(lasts, F.col(name)).alias(name) for name in aggregates])
+    ended = F.struct(F.col("until").alias("since"), *[F.when(F.lit(False), F.col(name)).alias(name) for name in aggregates])
+    nights = facts.select(*by, F.inline(F.when(lasts, F.array(begun)).otherwise(F.array(begun, ended)))).groupBy(*by, "since").agg(*values)
+    in_order = Window.partitionBy(*by).orderBy("since")
+    lasting = nights.select(*by, "since", F.lead("since", 1, 1 << bits).over(in_order).alias("until"),
+                            *[function(name).over(in_order).alias(name) for name, function in aggregates.items()])
+
+    passing = facts.filter(~lasts)
+    parts = passing.withColumn("block", F.explode(_blocks(bits))).groupBy(*by, "block").agg(*values)
     around = F.array(*[F.shiftright(F.col("since") + (1 << bits), level) for level in range(bits + 1)])
-    states = nights.withColumn("block", F.explode(around)).join(parts, [*by, "block"], "left").groupBy(*by, "since").agg(*values)
-    return states.withColumn("until", F.lead("since", 1, 1 << bits).over(Window.partitionBy(*by).orderBy("since")))
+    passed = (nights.select(*by, "since").join(passing.select(*by).distinct(), by, "left_semi").withColumn("block", F.explode(around))
+              .join(parts, [*by, "block"]).groupBy(*by, "since").agg(*[function(name).alias(f"passing_{name}") for name, function in aggregates.items()]))
+    return lasting.join(passed, [*by, "since"], "left").select(*by, "since", "until", *[
+        _BOTH[function](F.col(name), F.col(f"passing_{name}")).alias(name) for name, function in aggregates.items()])
 
 
 def _nights(runs: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchframe.operators import stats_changes
 from matchframe.plans import jobs
@@ -92,3 +93,17 @@ def test_made_up_loads(spark, made_up):
 def test_no_runs(spark, made_up):
     spark.createDataFrame([], "run_id long, last_seq long").write.parquet(f"{made_up}/ingest_runs.parquet")
     assert jobs.stats_changes_by_run(spark, made_up).count() == 0
+
+
+def test_lasting_facts_are_not_cut_into_nights(spark, monkeypatch):
+    """Made-up facts, some of which end: every state against a plain count. Those that hold to the end need no blocks."""
+    facts = [("a", 1, 16, 5), ("a", 3, 7, 2), ("a", 3, 16, 9), ("b", 2, 4, 1), ("c", 5, 16, 3), ("c", 5, 16, 4)]
+    table = spark.createDataFrame(facts, "key string, since int, until int, value int").withColumn("least", F.col("value"))
+    states = stats_changes.states_by_night(table, ["key"], 4, value=F.sum, least=F.min).collect()
+    assert {(row["key"], row["since"]) for row in states} == {(key, night) for key, since, until, _ in facts for night in (since, until) if night < 16}
+    for row in states:
+        held = [value for key, since, until, value in facts if key == row["key"] and since <= row["since"] < until]
+        assert (row["value"], row["least"]) == ((sum(held), min(held)) if held else (None, None))
+    monkeypatch.setattr(stats_changes, "_blocks", lambda bits: F.array().cast("array<int>"))
+    lasting = stats_changes.states_by_night(table.filter("until = 16"), ["key"], 4, value=F.sum)
+    assert {(row["key"], row["since"], row["value"]) for row in lasting.collect()} == {("a", 1, 5), ("a", 3, 14), ("c", 5, 7)}
