@@ -4,9 +4,11 @@ of the two players and answers requests, always from its saved parts."""
 import datetime
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from matchframe.functions import trees
 from matchframe.operators import model, requests
 from matchframe.plans import forest, jobs
 from matchframe.schemas import API_REQUESTS, MODEL_ROWS, PLAYERS
@@ -85,6 +87,34 @@ def test_trees_grow_side_by_side(spark, tmp_path):
     assert len(first) == 60 and first == second
 
 
+def test_a_sample_holds_each_kind_of_row_once(spark):
+    """Rows alike count together in a tree's sample, however many there are of them."""
+    rows = spark.range(50_000).select(F.col("id").cast("string").alias("match_id"), (F.col("id") % 2).cast("int").alias("target"),
+                                      (F.col("id") % 5).alias("cell"))
+    pieces = model._deal_samples(rows, num_trees=3, tasks=2, seed=1).collect()
+    for tree in range(3):
+        drawn = np.concatenate([np.frombuffer(piece["rows"], np.int64) for piece in pieces if piece["tree"] == tree])
+        assert len(set(drawn >> 32)) == 10 and len(drawn) < 100
+        assert abs((drawn & 0xFFFFFFFF).sum() / 50_000 - 1) < 0.05
+
+
+def test_rows_alike_grow_the_same_tree():
+    random = np.random.default_rng(3)
+    cells, labels, times = random.integers(0, 1 << 6, 4000), random.integers(0, 2, 4000), random.integers(1, 4, 4000)
+    kinds, place = np.unique(cells << 1 | labels, return_inverse=True)
+    joined = np.bincount(place, times).astype(np.int64)
+    one, other = (trees.grow(*rows, np.array([1.2, 0.8]), features=2, tried=1, max_depth=9, seed=5)
+                  for rows in ((cells, labels, times), (kinds >> 1, kinds & 1, joined)))
+    assert all(np.array_equal(getattr(one, name), getattr(other, name)) for name in ("feature", "cut", "chance", "importance"))
+    # Each cell's chance is that of the leaf found by walking down from the root.
+    first_child = 2 * np.cumsum(one.feature != trees.LEAF) - 1
+    for cell, chance in zip(range(1 << 6), one.ask(np.arange(1 << 6)), strict=True):
+        node = 0
+        while one.feature[node] != trees.LEAF:
+            node = first_child[node] + (cell >> trees.BIN_BITS * int(one.feature[node]) & trees.BINS - 1 > one.cut[node])
+        assert chance == one.chance[node]
+
+
 # Request bodies made up for the test, each with the status and text it gets; None stands for a predicted winner.
 BODIES = [
     ('{"player1": "P1 A.", "player2": " p2 a.", "court_surface": "Clay"}', 200, None),
