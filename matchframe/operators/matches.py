@@ -106,8 +106,17 @@ def first_copies(rows: DataFrame, order_col: str = "seq",
 
 
 def build_match_history(raw: DataFrame, mapping: dict | None = None) -> DataFrame:
-    """The match table: one row per match key, the first scraped copy."""
-    return first_copies(match_rows(raw, mapping)).select(*MATCH_COLUMNS)
+    """The match table: one row per match key, the first scraped copy. Keys are
+    shuffled as bytes, half as long as their hex digits, and winner and loser as
+    whether player 1 won."""
+    home_won = F.col("winner") == F.col("player1")
+    rows = match_rows(raw, mapping).withColumn("match_id", F.unhex("match_id")).withColumn("home_won", home_won)
+    carried = [c for c in MATCH_COLUMNS if c not in ("match_id", "seq", "winner", "loser")]
+    return (first_copies(rows, carry=[*carried, "home_won"])
+            .withColumn("match_id", F.lower(F.hex("match_id")))
+            .withColumn("winner", F.when(F.col("home_won"), F.col("player1")).otherwise(F.col("player2")))
+            .withColumn("loser", F.when(F.col("home_won"), F.col("player2")).otherwise(F.col("player1")))
+            .select(*MATCH_COLUMNS))
 
 
 def corrected_history(raw: DataFrame) -> DataFrame:

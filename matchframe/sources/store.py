@@ -37,9 +37,10 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 def write_clean_matches(clean: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write the clean history as Parquet partitioned by season, so season
-    filters prune whole folders. A large season is written by several tasks."""
-    (clean.select(*CLEAN_MATCHES.fieldNames()).hint("rebalance", F.col("match_year"))
-     .write.mode(mode).partitionBy("match_year").parquet(path))
+    filters prune whole folders. Each task writes its rows of every season, so
+    the history is not shuffled once more."""
+    (clean.select(*CLEAN_MATCHES.fieldNames()).write.mode(mode).option("compression", "zstd")
+     .partitionBy("match_year").parquet(path))
 
 
 def read_clean_matches(spark: SparkSession, path: str) -> DataFrame:

@@ -56,3 +56,14 @@ def test_input_tables_are_spread_only_on_request(spark, small_dir):
         assert sorted(map(tuple, spread.collect()), key=repr) == sorted(map(tuple, own.collect()), key=repr)
     finally:
         spark.conf.unset(tables.INPUT_PARTITIONS)
+
+
+def test_seasons_are_written_without_a_shuffle(spark, small_dir, tmp_path):
+    clean = jobs._release(spark, small_dir).clean
+    spark.sparkContext.setJobGroup("seasons", "write the clean history")
+    store.write_clean_matches(clean, str(tmp_path / "clean"))
+    spark.sparkContext.setJobGroup("other", "")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("seasons") for stage in tracker.getJobInfo(job).stageIds]
+    assert len(stages) == 1
+    assert store.read_clean_matches(spark, str(tmp_path / "clean")).exceptAll(clean).isEmpty()
