@@ -18,6 +18,8 @@ YEAR_RUN_PATTERN = r"([0-9]{4})"
 EVENT_NAME_PATTERN = rf"ATP[{PY_WHITESPACE}](.+?)[{PY_WHITESPACE}]\d{{4}}"
 # A set score after surrounding white space is removed: optional sign, ASCII digits.
 SCORE_PATTERN = r"^[+-]?[0-9]+$"
+# What nearly every score is, and needs no white space removed.
+PLAIN_SCORE_PATTERN = r"^[0-9]\z"
 
 
 def match_key(event_id: Column, source_match_id: Column, match_date: Column) -> Column:
@@ -29,10 +31,23 @@ def match_key(event_id: Column, source_match_id: Column, match_date: Column) ->
     return F.sha2(F.concat(event_id, source_match_id, match_date), 256)
 
 
+def packed_key(match_id: Column) -> Column:
+    """A match key as bytes, half as long as its hex digits, for rows that are
+    shuffled. What isn't lower-case hex stays a text beside them."""
+    digits = F.unhex(match_id)
+    return F.struct(digits.alias("digits"), F.when(~F.lower(F.hex(digits)).eqNullSafe(match_id), match_id).alias("text"))
+
+
+def unpacked_key(packed: Column) -> Column:
+    """The match key that :func:`packed_key` was made from."""
+    return F.coalesce(packed["text"], F.lower(F.hex(packed["digits"])))
+
+
 def score_value(score: Column) -> Column:
     """Integer value of a set score, or null when it is not a valid score."""
     text = strip_chars(score, PY_WHITESPACE)
-    return F.when(text.rlike(SCORE_PATTERN), text.try_cast("int"))
+    return (F.when(score.rlike(PLAIN_SCORE_PATTERN), score.try_cast("int"))
+            .when(text.rlike(SCORE_PATTERN), text.try_cast("int")))
 
 
 def title_year(event_id: Column) -> Column:
@@ -51,7 +66,12 @@ def complete_match_date(event_id: Column, match_date: Column) -> Column:
     Always derived from the stored raw date, so running it again never adds a
     second prefix.
     """
-    dated = F.concat(title_year(event_id), F.lit("-"), match_date)
+    return date_in_year(title_year(event_id), match_date)
+
+
+def date_in_year(year: Column, match_date: Column) -> Column:
+    """The raw date, prefixed with a title's year when it lacks one."""
+    dated = F.concat(year, F.lit("-"), match_date)
     return F.when(is_complete_date(match_date), match_date).otherwise(F.coalesce(dated, match_date))
 
 

@@ -133,9 +133,10 @@ def clean_matches(matches: DataFrame, lookup: DataFrame, cutoff: int = DEFAULT_M
     :func:`title_dimension`, stored once and joined back on the exact title
     (as a stored table its size is known, so Spark picks the join by it).
     """
-    titles = stage(title_dimension(matches, lookup, cutoff), "titles")
-    rows = filter_min_year(complete_match_date(matches), cutoff)
-    return rows.join(titles, "event_id").select(
+    titles = title_dimension(matches, lookup, cutoff).withColumn("title_year", keys.title_year(F.col("event_id")))
+    rows = matches.join(stage(titles, "titles"), "event_id").withColumn(
+        "match_date", keys.date_in_year(F.col("title_year"), F.col("match_date")))
+    return filter_min_year(rows, cutoff).select(
         "match_id", "seq", "event_id", "match_date", "player1", "player1_country",
         "player2", "player2_country", "winner", "loser", "match_year", "event_name",
         "court_surface")

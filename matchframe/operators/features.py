@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchframe.functions.keys import matchup_hash as matchup_hash_expr
-from matchframe.functions.keys import surface_id
+from matchframe.functions.keys import packed_key, surface_id, unpacked_key
 
 # Id ranking: seq values per bucket, and buckets per group of the second level.
 RANK_BUCKET_WIDTH = 1 << 16
@@ -94,24 +94,31 @@ def _pair_sign() -> F.Column:
             .when(F.col("player1") > F.col("player2"), -1).otherwise(0).cast("long"))
 
 
-def _with_head_to_head(clean: DataFrame) -> DataFrame:
-    """Add ``target`` and ``head_to_head``: for a match (a, b), wins of a as
-    player 1 against b minus wins of b as player 1 against a, over the whole
-    table. It is one signed sum per unordered pair, joined back on the pair."""
-    signed = (with_target(clean)
-              .withColumn("_lo", F.least("player1", "player2"))
-              .withColumn("_hi", F.greatest("player1", "player2"))
-              .withColumn("_s", _pair_sign()))
-    pair_sums = (signed.groupBy("_lo", "_hi")
-                 .agg(F.sum(F.col("_s") * F.col("target")).alias("_d")))
-    return (signed.join(pair_sums, ["_lo", "_hi"])
-            .withColumn("head_to_head", (F.col("_s") * F.col("_d")).cast("long"))
-            .drop("_lo", "_hi", "_s", "_d"))
+def _by_pair(clean: DataFrame) -> DataFrame:
+    """Cleaned matches with ``low`` and ``high``, the names of both players in
+    order, and ``sign``, which tells who of them is player 1. Keys are packed."""
+    return with_target(clean).withColumn("match_id", packed_key(F.col("match_id"))).withColumn(
+        "low", F.least("player1", "player2")).withColumn("high", F.greatest("player1", "player2")).withColumn("sign", _pair_sign())
+
+
+def _pair_leads(signed: DataFrame) -> DataFrame:
+    """``low, high, lead``: for a match (a, b), ``sign * lead`` is the head-to-head,
+    wins of a as player 1 against b minus wins of b as player 1 against a."""
+    return signed.groupBy("low", "high").agg(F.sum(F.col("sign") * F.col("target")).alias("lead"))
+
+
+def _with_pair_players(pairs: DataFrame, players: DataFrame) -> DataFrame:
+    """Add ``low_player`` and ``high_player``, each with id and win total. There are
+    fewer pairs than matches, so this is cheaper than to look up each match's players."""
+    of = lambda side: players.select(F.col("player").alias(side), F.struct("player_id", "total_wins").alias(f"{side}_player"))
+    return pairs.join(of("low"), "low", "left").join(of("high"), "high", "left")
 
 
 def head_to_head_feature(clean: DataFrame) -> DataFrame:
     """``match_id, head_to_head`` for every cleaned match."""
-    return _with_head_to_head(clean).select("match_id", "head_to_head")
+    signed = _by_pair(clean)
+    return signed.join(_pair_leads(signed), ["low", "high"]).select(
+        unpacked_key(F.col("match_id")).alias("match_id"), (F.col("sign") * F.col("lead")).cast("long").alias("head_to_head"))
 
 
 def _with_player_ids(clean: DataFrame, players: DataFrame) -> DataFrame:
@@ -133,26 +140,25 @@ def matchup_hash(clean: DataFrame, players: DataFrame) -> DataFrame:
                     matchup_hash_expr(F.col("winner_id"), F.col("loser_id")).alias("winner_loser_hash")))
 
 
-MODEL_COLUMNS = [
-    "seq", "match_id", "player1_id", "player2_id", "target", "total_wins_player1",
-    "total_wins_player2", "head_to_head", "surface_id", "winner_loser_hash",
-]
-
-
 def prepare_model_table(clean: DataFrame, players: DataFrame) -> DataFrame:
     """The model table: one row per cleaned match on a known surface.
 
     Ids, totals and head-to-head are computed over every cleaned match before
-    rows with an unknown surface are dropped.
+    rows with an unknown surface are dropped. All are known per pair of players,
+    so a match is shuffled only once, to meet its pair.
     """
-    rows = _with_player_ids(_with_head_to_head(clean), players)
-    home = F.col("target") == 1
-    winner_id = F.when(home, F.col("player1_id")).otherwise(F.col("player2_id"))
-    loser_id = F.when(home, F.col("player2_id")).otherwise(F.col("player1_id"))
-    return (rows.withColumn("surface_id", surface_id(F.col("court_surface")))
-            .filter(F.col("surface_id").isNotNull())
-            .withColumn("winner_loser_hash", matchup_hash_expr(winner_id, loser_id))
-            .select(*MODEL_COLUMNS))
+    signed = _by_pair(clean).withColumn("surface_id", surface_id(F.col("court_surface")))
+    pairs = _with_pair_players(_pair_leads(signed), players)
+    low_first, home = F.col("sign") >= 0, F.col("target") == 1
+    rows = (signed.filter(F.col("surface_id").isNotNull()).join(pairs, ["low", "high"])
+            .withColumn("first", F.when(low_first, F.col("low_player")).otherwise(F.col("high_player")))
+            .withColumn("second", F.when(low_first, F.col("high_player")).otherwise(F.col("low_player"))))
+    first_id, second_id = F.col("first.player_id"), F.col("second.player_id")
+    return rows.select(
+        "seq", unpacked_key(F.col("match_id")).alias("match_id"), first_id.alias("player1_id"), second_id.alias("player2_id"), "target",
+        F.col("first.total_wins").alias("total_wins_player1"), F.col("second.total_wins").alias("total_wins_player2"),
+        (F.col("sign") * F.col("lead")).cast("long").alias("head_to_head"), "surface_id",
+        matchup_hash_expr(F.when(home, first_id).otherwise(second_id), F.when(home, second_id).otherwise(first_id)).alias("winner_loser_hash"))
 
 
 def player_perspective(model: DataFrame) -> DataFrame:

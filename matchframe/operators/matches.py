@@ -106,16 +106,30 @@ def first_copies(rows: DataFrame, order_col: str = "seq",
 
 
 def build_match_history(raw: DataFrame, mapping: dict | None = None) -> DataFrame:
-    """The match table: one row per match key, the first scraped copy. Keys are
-    shuffled as bytes, half as long as their hex digits, and winner and loser as
-    whether player 1 won."""
-    home_won = F.col("winner") == F.col("player1")
-    rows = match_rows(raw, mapping).withColumn("match_id", F.unhex("match_id")).withColumn("home_won", home_won)
-    carried = [c for c in MATCH_COLUMNS if c not in ("match_id", "seq", "winner", "loser")]
-    return (first_copies(rows, carry=[*carried, "home_won"])
-            .withColumn("match_id", F.lower(F.hex("match_id")))
-            .withColumn("winner", F.when(F.col("home_won"), F.col("player1")).otherwise(F.col("player2")))
-            .withColumn("loser", F.when(F.col("home_won"), F.col("player2")).otherwise(F.col("player1")))
+    """The match table: one row per match key, the first scraped copy."""
+    return with_results(first_scraped(raw, mapping))
+
+
+def first_scraped(raw: DataFrame, mapping: dict | None = None) -> DataFrame:
+    """The first scraped copy of every match, without what follows from the rest.
+
+    Copies are told by the text that their key is the hash of: unlike a hash, it
+    repeats what the row holds, so it takes little room when rows are shuffled.
+    """
+    rows = derive_winner_loser(valid_matches(raw), mapping).withColumn("home_won", F.col("winner") == F.col("player1"))
+    carried = ["seq", "event_id", "match_date", "player1", "player1_country", "player2", "player2_country", "home_won"]
+    first = rows.groupBy(F.concat("event_id", "source_match_id", "match_date").alias("text")).agg(
+        F.min(F.struct(*carried)).alias("first")).select("text", "first.*")
+    length = F.length("text") - F.length("event_id") - F.length("match_date")
+    return first.select(*carried, F.substring("text", F.length("event_id") + 1, length).alias("source_match_id"))
+
+
+def with_results(scraped: DataFrame) -> DataFrame:
+    """Rows of :func:`first_scraped` as match rows, with key, winner and loser."""
+    home_won = F.col("home_won")
+    return (with_match_key(scraped)
+            .withColumn("winner", F.when(home_won, F.col("player1")).otherwise(F.col("player2")))
+            .withColumn("loser", F.when(home_won, F.col("player2")).otherwise(F.col("player1")))
             .select(*MATCH_COLUMNS))
 
 

@@ -23,8 +23,8 @@ def match_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def staged_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The match table written once and read back, for plans that read it
-    more than once."""
-    return stage(match_history(spark, tables_dir), "match_history")
+    more than once. Keys, winners and losers follow from the rest and are not stored."""
+    return matches.with_results(stage(matches.first_scraped(tables.read_raw_matches(spark, tables_dir)), "match_history"))
 
 
 def cleaned_history(spark: SparkSession, tables_dir: str, cutoff: int = clean_ops.DEFAULT_MIN_YEAR,

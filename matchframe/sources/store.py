@@ -72,8 +72,9 @@ def read_surfaces(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_model_rows(model: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write the model table; by default an existing table is never replaced."""
-    model.select(*MODEL_ROWS.fieldNames()).write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    """Write the model table as packed CSV; by default an existing table is never
+    replaced."""
+    model.select(*MODEL_ROWS.fieldNames()).write.mode(mode).options(**CSV_OPTIONS).option("compression", "gzip").csv(path)
 
 
 def read_model_rows(spark: SparkSession, path: str) -> DataFrame:
