@@ -54,8 +54,9 @@ def rate_players(clean: DataFrame, players: DataFrame, damping: float = DAMPING,
         # share of c * (1 - least / highest) at most; this is the sum of all steps.
         if state["change"] * state["highest"] / least <= tolerance:
             return ratings.select("player_id", "player", (F.col("rating") / state["total"]).alias("rating"))
-        handed = ratings.withColumnRenamed("player_id", "loser_id").join(shares, "loser_id").groupBy(
+        # A broadcast would take all ratings through the driver in every step.
+        handed = ratings.withColumnRenamed("player_id", "loser_id").hint("shuffle_hash").join(shares, "loser_id").groupBy(
             F.col("winner_id").alias("player_id")).agg(F.sum(F.col("rating") * F.col("share")).alias("handed"))
         rating = least + damping * (F.coalesce("handed", F.lit(0.0)) + state["unbeaten"] / count)
-        ratings = ratings.join(handed, "player_id", "left").select(
+        ratings = ratings.join(handed.hint("shuffle_hash"), "player_id", "left").select(
             "player_id", "player", "lost", rating.alias("rating"), (F.abs(rating - F.col("rating")) / rating).alias("change"))

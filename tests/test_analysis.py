@@ -72,6 +72,22 @@ def test_ratings_of_one_pair_and_of_nobody(spark):
     assert ratings.rate_players(clean.limit(0), players.limit(0)).count() == 0
 
 
+def test_ratings_do_not_pass_through_the_driver(spark):
+    players = spark.createDataFrame([("A", 1, 1), ("B", 2, 0)], "player string, player_id long, total_wins long")
+    plans, stage = [], ratings.stage
+
+    def noted(df, name):
+        if name == "ratings":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stage(df, name)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ratings, "stage", noted)
+        ratings.rate_players(spark.createDataFrame([("A", "B")], "winner string, loser string"), players)
+    # The first step only sets all ratings to the same value.
+    assert len(plans) > 2 and not any("Broadcast" in plan for plan in plans[1:])
+
+
 def test_seasons_by_state_of_their_pages(spark):
     day = lambda n: datetime.datetime(2026, 1, n)
     links = spark.createDataFrame([("a/",), ("a/",), ("b/",), ("c/",)], "season_link string")
